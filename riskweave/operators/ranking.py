@@ -159,6 +159,10 @@ def rank_rows(df: DataFrame, partition_cols, order_cols: list[Column], rank_col:
     return out.withColumn(rank_col, (F.col("_off") + F.col("_lr")).cast("long")).drop("_pid", "_lr", "_off")
 
 
+# Largest tie group ranked inside one task; beyond it the range-partitioned rank is used.
+MAX_TIE_ROWS_PER_TASK = 2_000_000
+
+
 def top_k_capture(
     df: DataFrame,
     group_cols,
@@ -167,15 +171,20 @@ def top_k_capture(
     label: str,
     ks: DataFrame,
     buckets: int = DEFAULT_BUCKETS,
+    max_tie_rows: int = MAX_TIE_ROWS_PER_TASK,
 ) -> DataFrame:
     """Positives among the first k rows of each group, for every requested k.
 
     Rows are ordered by ``score`` descending, then ``tie`` ascending.  ``ks``
-    holds (group..., kid, k).  Returns (group..., kid, k, positives).  Only
-    the tie groups that contain a cut are ranked row by row; everything above
-    a cut is counted from per-score totals.
+    holds (group..., kid, k).  Returns (group..., kid, k, positives).  Rows
+    above a cut are counted from per-score totals; only the tie groups that
+    contain a cut are ranked row by row.  Those cut descriptions (one per
+    requested k) are collected to size the ranking: tie groups up to
+    ``max_tie_rows`` rows are numbered with a window partitioned by the tie
+    group, larger ones with the range-partitioned exact rank.
     """
     g = list(group_cols)
+    spark = df.sparkSession
     pos = F.col(label) == 1
     counts = df.groupBy(*g, score).agg(F.count(F.lit(1)).alias("n"), F.count_if(pos).alias("p"))
     cum = cumulative_counts(counts, g, score, ["n", "p"], descending=True, buckets=buckets)
@@ -184,28 +193,40 @@ def top_k_capture(
     lo = F.size(F.filter("_ks", lambda s: s["k"] <= F.col("n_before")))
     hi = F.size(F.filter("_ks", lambda s: s["k"] <= F.col("n_upto")))
     c = c.withColumn("_lo", lo).withColumn("_hi", hi).where(F.col("_hi") > F.col("_lo"))
-    bound = c.select(
+    bound_df = c.select(
         *g,
         score,
+        "n",
         "n_before",
         "p_before",
         F.explode(F.slice("_ks", F.col("_lo") + 1, F.col("_hi") - F.col("_lo"))).alias("_kk"),
-    ).select(*g, score, F.col("_kk.kid").alias("kid"), F.col("_kk.k").alias("k"), (F.col("_kk.k") - F.col("n_before")).alias("m"), "p_before")
-    tie_groups = bound.select(*g, score).distinct()
-    tied_rows = df.join(F.broadcast(tie_groups), [*g, score]).select(*g, score, tie, label)
-    ranked = rank_rows(tied_rows, [*g, score], [F.col(tie).asc()], rank_col="_r").where(F.col(label) == 1)
-    mlists = bound.groupBy(*g, score).agg(F.array_sort(F.collect_list("m")).alias("_ms"))
-    r = ranked.join(F.broadcast(mlists), [*g, score]).withColumn("_idx", F.size(F.filter("_ms", lambda m: m < F.col("_r"))))
-    per_idx = r.groupBy(*g, score, "_idx").agg(F.count(F.lit(1)).alias("_c"))
-    b = bound.join(F.broadcast(mlists), [*g, score]).withColumn("_pos", F.array_position("_ms", F.col("m")) - 1)
-    joined = b.join(per_idx, [*g, score], "left")
-    hit = F.when(F.col("_idx") <= F.col("_pos"), F.col("_c")).otherwise(F.lit(0))
-    tie_caught = joined.groupBy(*g, "kid", "k", "p_before").agg(F.sum(hit).alias("_tc"))
-    found = tie_caught.select(*g, "kid", "k", (F.col("p_before") + F.coalesce(F.col("_tc"), F.lit(0))).cast("long").alias("positives"))
-    # k = 0 (or k beyond every row) has no straddling tie group.
+    ).select(*g, score, "n", F.col("_kk.kid").alias("kid"), F.col("_kk.k").alias("k"), (F.col("_kk.k") - F.col("n_before")).alias("m"), "p_before")
+    bound_rows = bound_df.collect()
     totals = counts.groupBy(*g).agg(F.sum("n").alias("_N"), F.sum("p").alias("_P"))
-    missing = ks.join(found.select(*g, "kid"), [*g, "kid"], "left_anti").join(F.broadcast(totals), g, "left") if g else (
-        ks.join(found.select("kid"), ["kid"], "left_anti").crossJoin(F.broadcast(totals))
-    )
+    kschema = ks.schema
+    if bound_rows:
+        bound = spark.createDataFrame(bound_rows, bound_df.schema)
+        tie_groups = bound.select(*g, score).distinct()
+        tied = df.join(F.broadcast(tie_groups), [*g, score]).select(*g, score, tie, label)
+        if max(r["n"] for r in bound_rows) <= max_tie_rows:
+            ranked = tied.withColumn("_r", F.row_number().over(Window.partitionBy(*g, score).orderBy(F.col(tie).asc())))
+        else:
+            ranked = rank_rows(tied, [*g, score], [F.col(tie).asc()], rank_col="_r")
+        ranked = ranked.where(F.col(label) == 1)
+        mlists = bound.groupBy(*g, score).agg(F.array_sort(F.collect_list("m")).alias("_ms"))
+        r = ranked.join(F.broadcast(mlists), [*g, score]).withColumn("_idx", F.size(F.filter("_ms", lambda m: m < F.col("_r"))))
+        per_idx = r.groupBy(*g, score, "_idx").agg(F.count(F.lit(1)).alias("_c"))
+        b = bound.join(F.broadcast(mlists), [*g, score]).withColumn("_pos", F.array_position("_ms", F.col("m")) - 1)
+        joined = b.join(per_idx, [*g, score], "left")
+        hit = F.when(F.col("_idx") <= F.col("_pos"), F.col("_c")).otherwise(F.lit(0))
+        tie_caught = joined.groupBy(*g, "kid", "k", "p_before").agg(F.sum(hit).alias("_tc"))
+        found = tie_caught.select(*g, "kid", "k", (F.col("p_before") + F.coalesce(F.col("_tc"), F.lit(0))).cast("long").alias("positives"))
+    else:
+        found = spark.createDataFrame([], ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kschema if f.name in g] + ["kid long", "k long", "positives long"]))
+        found = found.select(*g, F.col("kid").cast(kschema["kid"].dataType), F.col("k").cast(kschema["k"].dataType), "positives")
+    # k = 0 (or k beyond every row) has no straddling tie group.
+    found_keys = found.select(*g, "kid")
+    missing = ks.join(found_keys, [*g, "kid"], "left_anti")
+    missing = missing.join(F.broadcast(totals), g, "left") if g else missing.crossJoin(F.broadcast(totals))
     filler = missing.select(*g, "kid", "k", F.when(F.col("k") <= 0, F.lit(0)).otherwise(F.coalesce(F.col("_P"), F.lit(0))).cast("long").alias("positives"))
-    return found.unionByName(filler)
+    return found.select(*g, "kid", "k", "positives").unionByName(filler)
