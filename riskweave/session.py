@@ -7,10 +7,11 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app: str = "riskweave", shuffle_partitions: int = 8) -> SparkSession:
+def build_session(master: str = "local[*]", app: str = "riskweave", shuffle_partitions: int = 8, driver_memory: str = "8g") -> SparkSession:
     """A session with adaptive execution on and the UI off, for local runs and tests."""
     return (
         SparkSession.builder.master(master)
+        .config("spark.driver.memory", driver_memory)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
