@@ -35,9 +35,31 @@ def unique_by_key(df: DataFrame, key: str = KEY) -> DataFrame:
     return df.dropDuplicates([key])
 
 
+# Marker file of a table folder whose ``card_txns`` is already one row per transaction.
+UNIQUE_MARKER = "_UNIQUE_BY_TRANSACTION_ID"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def transactions(spark: SparkSession, base: str) -> DataFrame:
-    """``card_txns`` with each transaction once."""
-    return unique_by_key(raw_transactions(spark, base))
+    """``card_txns`` with each transaction once (snapshots written by ``write_unique_snapshot`` are read as is)."""
+    raw = raw_transactions(spark, base)
+    if _exists(spark, f"{base.rstrip('/')}/{UNIQUE_MARKER}"):
+        return raw
+    return unique_by_key(raw)
+
+
+def write_unique_snapshot(spark: SparkSession, base: str, out: str) -> str:
+    """Write ``card_txns`` once per transaction into ``out`` and mark the folder, for jobs running many reports."""
+    transactions(spark, base).write.mode("overwrite").parquet(table_path(out, "card_txns"))
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{out.rstrip('/')}/{UNIQUE_MARKER}")
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, True).close()
+    return out
 
 
 def standardize(df: DataFrame) -> DataFrame:
@@ -80,3 +102,16 @@ def with_text_keys(df: DataFrame, cols) -> DataFrame:
     return df.withColumns({c: norm_text(c) for c in cols})
 
 
+
+
+# Reference SQL (DuckDB) of the standardized table.
+STANDARDIZE_TRANSACTIONS_SQL = """SELECT transaction_id, customer_id,
+  coalesce(CASE WHEN regexp_full_match(transaction_date, '\\d{4}-\\d{2}-\\d{2}') THEN try_strptime(transaction_date, '%Y-%m-%d') END,
+           CASE WHEN regexp_full_match(transaction_date, '\\d{2}/\\d{2}/\\d{4}') THEN try_strptime(transaction_date, '%d/%m/%Y') END)::DATE AS transaction_date,
+  transaction_time, hour_of_day, is_weekend, is_night_transaction,
+  nullif(lower(trim(country)), '') AS country, nullif(lower(trim(city)), '') AS city,
+  nullif(lower(trim(merchant_category)), '') AS merchant_category, nullif(lower(trim(payment_method)), '') AS payment_method,
+  nullif(lower(trim(device_type)), '') AS device_type, customer_age, credit_score, account_age_years, account_balance,
+  transaction_amount, num_prev_transactions, transaction_freq_monthly, distance_from_home_km, time_since_last_txn_hrs,
+  is_international, failed_attempts, pin_changed_recently, is_fraud, fraud_type, received_at
+FROM (SELECT DISTINCT * FROM card_txns)"""

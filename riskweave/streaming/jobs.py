@@ -223,3 +223,22 @@ s AS (SELECT transaction_id, customer_id, (3 * coalesce(CAST(failed_attempts >=
         + 2 * coalesce(CAST(lower(trim(merchant_category)) IN ('atm withdrawal', 'jewelry', 'crypto exchange') AS INT), 0)
         + CASE WHEN pin_changed_recently = 1 THEN 1 ELSE 0 END)::INT AS risk_score, received_at FROM t)
 SELECT * FROM s WHERE risk_score >= 4"""
+
+
+def stream_score_and_tier(spark: SparkSession, base: str, model_id: int = 203) -> DataFrame:
+    """Score arriving transactions with the saved production model and assign review tiers.
+
+    The model must be registered and deployed in ``model_registry``.  Scores
+    use the model's fitted cut-offs, so a row gets the same score in any batch.
+    """
+    from riskweave.ml.models import load_model, production_model_path
+    from riskweave.sources.tables import read_table
+
+    reg = read_table(spark, base, "model_registry").where((F.col("model_id") == model_id) & F.col("is_deployed")).limit(1).collect()
+    if not reg:
+        raise ValueError(f"model {model_id} is not a deployed model in the registry")
+    model = load_model(production_model_path(spark, base)[0])
+    root = _scratch(spark, "score-stream")
+    q = run_score_stream(spark, base, model, model_id, f"{root}/out", f"{root}/checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{root}/out")

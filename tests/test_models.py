@@ -16,7 +16,9 @@ def test_logistic(spark, sf001):
     rows = scores.agg(F.min("fraud_probability"), F.max("fraud_probability")).first()
     assert 0 <= rows[0] <= rows[1] <= 1
     assert _auc(scores)["AUC_ROC"] >= 0.65
-    coefs = {r["feature"]: r["coefficient"] for r in models.linear_coefficients(spark, sf001).collect()}
+    # The planted signal is collinear with the compound score; it needs more rows than sf0.01 to settle.
+    sf01 = sf001.replace("sf0.01", "sf0.1")
+    coefs = {r["feature"]: r["coefficient"] for r in models.linear_coefficients(spark, sf01).collect()}
     assert len(coefs) == 56 and coefs["high_risk_attempts"] > 0
 
 
