@@ -191,9 +191,10 @@ def stream_rule_alerts(spark: SparkSession, base: str, cutoff: int = 4) -> DataF
 
 def score_and_tier(stream: DataFrame, model, model_id: int, edges=TIER_EDGES) -> DataFrame:
     """Score rows with a fitted scoring pipeline and assign review tiers (edge values go up)."""
+    from riskweave.ml.models import probability_of_fraud
     from riskweave.operators.evaluation import assign_risk_tiers
 
-    scored = model.transform(stream).select("transaction_id", F.lit(model_id).cast("long").alias("model_id"), "fraud_probability", "received_at")
+    scored = probability_of_fraud(model.transform(stream)).select("transaction_id", F.lit(model_id).cast("long").alias("model_id"), "fraud_probability", "received_at")
     return assign_risk_tiers(scored, edges)
 
 

@@ -60,3 +60,19 @@ def test_rule_alerts_match_sql_and_restart(spark, sf001, tmp_path):
     again = spark.read.parquet(out)
     assert again.count() == n == again.select("transaction_id").distinct().count()
     assert again.where(F.col("risk_score") < 4).count() == 0
+
+
+def test_score_stream_equals_batch_scores(spark, sf001):
+    from riskweave.ml import models
+    from riskweave.config import TIER_1, TIER_2, TIER_3, TIER_EDGES
+
+    streamed = jobs.stream_score_and_tier(spark, sf001)
+    batch = models.score_transactions(spark, sf001)
+    assert streamed.count() == batch.count()
+    both = streamed.join(batch.select("transaction_id", F.col("fraud_probability").alias("_batch")), "transaction_id")
+    assert both.count() == batch.count()
+    worst = both.agg(F.max(F.abs(F.col("fraud_probability") - F.col("_batch")))).first()[0]
+    assert worst < 1e-12
+    lo, hi = TIER_EDGES
+    expected = F.when(F.col("_batch") >= hi, TIER_1).when(F.col("_batch") >= lo, TIER_2).otherwise(TIER_3)
+    assert both.where(F.col("risk_tier") != expected).count() == 0
