@@ -187,29 +187,32 @@ def cramers_v(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _pair_stats(df: DataFrame, cols) -> DataFrame:
-    """One-row aggregate: pairwise-complete covariance and variances for every pair."""
-    aggs = []
-    for a, b in combinations(cols, 2):
-        both = _clean(a).isNotNull() & _clean(b).isNotNull()
-        aggs += [
-            F.covar_samp(_clean(a), _clean(b)).alias(f"_cov__{a}__{b}"),
-            F.var_samp(F.when(both, _clean(a))).alias(f"_va__{a}__{b}"),
-            F.var_samp(F.when(both, _clean(b))).alias(f"_vb__{a}__{b}"),
-        ]
-    aggs += [F.var_samp(_clean(c)).alias(f"_v__{c}") for c in cols]
-    return df.agg(*aggs)
+    """Pairwise-complete covariance and variances: one row per (col_a, col_b) with col_a <= col_b.
+
+    Each row is stacked into one (a, b, x, y) entry per pair and aggregated
+    by pair, so the partial aggregate keeps one small buffer per pair and the
+    shuffle carries only those buffers, whatever the row count.  (One wide
+    aggregate row of every pair's moments is several times slower: its code
+    is too large for whole-stage code generation.)
+    """
+    pairs = [(a, a) for a in cols] + list(combinations(cols, 2))
+    entries = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), _clean(a).alias("_x"), _clean(b).alias("_y")) for a, b in pairs]
+    stacked = df.select(F.inline(F.array(*entries))).where(F.col("_x").isNotNull() & F.col("_y").isNotNull())
+    return stacked.groupBy("col_a", "col_b").agg(
+        F.covar_samp("_x", "_y").alias("_cov"), F.var_samp("_x").alias("_va"), F.var_samp("_y").alias("_vb")
+    )
 
 
 def correlation_matrix(spark: SparkSession, base: str, cols=NUMERIC_COLUMNS) -> DataFrame:
     """Pearson r of every ordered pair of numeric columns (pairwise-complete rows)."""
     a = _pair_stats(transactions(spark, base), cols)
-    entries = []
-    for x, y in combinations(cols, 2):
-        r = _corr(F.col(f"_cov__{x}__{y}"), F.col(f"_va__{x}__{y}"), F.col(f"_vb__{x}__{y}"))
-        entries += [F.struct(F.lit(x).alias("col_a"), F.lit(y).alias("col_b"), r.alias("r")), F.struct(F.lit(y).alias("col_a"), F.lit(x).alias("col_b"), r.alias("r"))]
-    for c in cols:
-        entries.append(F.struct(F.lit(c).alias("col_a"), F.lit(c).alias("col_b"), F.when(F.col(f"_v__{c}") > 0, F.lit(1.0)).alias("r")))
-    return a.select(F.inline(F.array(*entries)))
+    r = F.when(F.col("col_a") == F.col("col_b"), F.when(F.col("_va") > 0, F.lit(1.0))).otherwise(_corr(F.col("_cov"), F.col("_va"), F.col("_vb")))
+    both = F.array(
+        F.struct(F.col("col_a"), F.col("col_b"), r.alias("r")),
+        F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), r.alias("r")),
+    )
+    # Both orders of each off-diagonal pair; the diagonal once.
+    return a.select(F.inline(F.when(F.col("col_a") == F.col("col_b"), F.slice(both, 1, 1)).otherwise(both)))
 
 
 def correlated_pairs(spark: SparkSession, base: str, limit: float = 0.3, cols=NUMERIC_COLUMNS) -> DataFrame:

@@ -198,9 +198,10 @@ def score_and_tier(stream: DataFrame, model, model_id: int, edges=TIER_EDGES) ->
     return assign_risk_tiers(scored, edges)
 
 
-def run_score_stream(spark: SparkSession, base: str, model, model_id: int, out_path: str, checkpoint: str):
+def run_score_stream(spark: SparkSession, base: str, model, model_id: int, out_path: str, checkpoint: str, horizon: str | None = None):
+    """Start the scoring stream; ``horizon`` bounds the de-duplication state by arrival time."""
     reader = spark.readStream.schema(raw_transactions(spark, base).schema)
-    out = score_and_tier(_dedupe(stream_source(spark, reader, table_path(base, "card_txns")), None), model, model_id)
+    out = score_and_tier(_dedupe(stream_source(spark, reader, table_path(base, "card_txns")), horizon), model, model_id)
     return out.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).option("path", out_path).trigger(availableNow=True).start()
 
 
