@@ -78,6 +78,30 @@ def drop_non_features(df: DataFrame, keep_key: bool = True) -> DataFrame:
     return df.drop(*drop)
 
 
+# Narrow storage types: 0/1 flags, counts and hours as tinyint, bounded integers as smallint, measures as float.
+NARROW_TYPES = {
+    "hour_of_day": "tinyint", "is_weekend": "tinyint", "is_night_transaction": "tinyint", "is_international": "tinyint",
+    "failed_attempts": "tinyint", "pin_changed_recently": "tinyint", "is_fraud": "tinyint",
+    "customer_age": "smallint", "credit_score": "smallint", "num_prev_transactions": "smallint", "transaction_freq_monthly": "smallint",
+    "account_age_years": "float", "account_balance": "float", "transaction_amount": "float",
+    "distance_from_home_km": "float", "time_since_last_txn_hrs": "float",
+}
+
+
+def narrow_types(df: DataFrame, types: dict[str, str] = NARROW_TYPES) -> DataFrame:
+    """Cast columns to smaller types and parse the event date.
+
+    Uses Spark's ANSI casts, so a value that overflows its new type fails the
+    job rather than wrapping around.  Columns not named keep their type.
+    """
+    from riskweave.functions.columns import parse_txn_date
+
+    out = df.withColumns({c: F.col(c).cast(t) for c, t in types.items() if c in df.columns})
+    if "transaction_date" in df.columns and dict(df.dtypes)["transaction_date"] != "date":
+        out = out.withColumn("transaction_date", parse_txn_date("transaction_date"))
+    return out
+
+
 def split_balance(splits: DataFrame, tol: float = 0.001) -> DataFrame:
     """Size and fraud rate per split; each rate must be strictly within ``tol`` of the overall rate."""
     g = splits.groupBy("split").agg(F.count(F.lit(1)).alias("rows"), F.avg(F.col("is_fraud").cast("double")).alias("fraud_rate"))

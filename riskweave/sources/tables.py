@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.config import KEY, TEXT_KEY_COLUMNS, TXN_COLUMNS
+from riskweave.config import KEY, TEXT_KEY_COLUMNS, TXN_COLUMNS, TXN_FIELDS
 from riskweave.functions.columns import norm_text, parse_txn_date
 
 
@@ -25,6 +25,28 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Load headed transaction CSV files into the stored schema.
+
+    Every field is read as text and cast by column name, so the files may
+    hold the columns in any order.  A column the files lack (the arrival
+    time, in exports made before it existed) comes back as null; a value that
+    does not fit its type fails the job instead of turning into null.
+    """
+    raw = spark.read.option("header", True).option("inferSchema", False).option("enforceSchema", False).csv(path)
+    present = set(raw.columns)
+    missing = [n for n, _ in TXN_FIELDS[:-1] if n not in present]
+    if missing:
+        raise ValueError(f"transaction CSV lacks columns: {missing}")
+    return raw.select(*[(F.col(f"`{n}`") if n in present else F.lit(None)).cast(t).alias(n) for n, t in TXN_FIELDS])
+
+
+def register_transactions(spark: SparkSession, base: str, name: str = "card_txns") -> str:
+    """Expose the de-duplicated transaction table to ``spark.sql`` under ``name``."""
+    transactions(spark, base).createOrReplaceTempView(name)
+    return name
+
+
 def raw_transactions(spark: SparkSession, base: str) -> DataFrame:
     """``card_txns`` as stored, repeats included."""
     return read_table(spark, base, "card_txns")
