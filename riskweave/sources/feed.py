@@ -97,6 +97,11 @@ def parse_feed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(F.col("_t_received_at").isNull(), F.lit("bad received_at")),
     )
     x = x.withColumn("_reason", reason)
+    # Pass the parsed row through a generator before filtering: a filter is not
+    # pushed below it, so the split, map and casts are computed once per line
+    # instead of being inlined into the filter condition many times over.
+    keep = ["file_name", "line_no", "line", "_reason", *[f"_t_{n}" for n in TXN_COLUMNS]]
+    x = x.select(F.inline(F.array(F.struct(*keep))))
     records = x.where(F.col("_reason").isNull()).select("file_name", "line_no", *[F.col(f"_t_{n}").alias(n) for n in TXN_COLUMNS])
     quarantine = x.where(F.col("_reason").isNotNull()).select("file_name", "line_no", "line", F.col("_reason").alias("reason"))
     return records, quarantine
