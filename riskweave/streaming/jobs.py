@@ -169,12 +169,20 @@ def rule_alerts(stream: DataFrame, cutoff: int = 4, horizon: str | None = None)
 
 
 def run_rule_alerts_stream(
-    spark: SparkSession, base: str, out_path: str, checkpoint: str, cutoff: int = 4, source: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    base: str,
+    out_path: str,
+    checkpoint: str,
+    cutoff: int = 4,
+    source: str | None = None,
+    max_files_per_trigger: int | None = None,
+    horizon: str | None = None,
 ):
+    """Start the rule-alert stream; ``horizon`` bounds the de-duplication state by arrival time."""
     reader = spark.readStream.schema(raw_transactions(spark, base).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    alerts = rule_alerts(stream_source(spark, reader, source or table_path(base, "card_txns")), cutoff)
+    alerts = rule_alerts(stream_source(spark, reader, source or table_path(base, "card_txns")), cutoff, horizon)
     return alerts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).option("path", out_path).trigger(availableNow=True).start()
 
 
