@@ -82,6 +82,34 @@ class _EncoderParams(Params):
         self._setDefault(layout="linear", outputCol="features", amountQuantile=0.95, treeMissing=float("nan"))
 
 
+# Most levels one category column may have before encoding refuses to fit.
+MAX_CATEGORY_LEVELS = 10_000
+
+
+def category_levels(df: DataFrame, cols, null_level: str | None = None, max_levels: int = MAX_CATEGORY_LEVELS) -> dict[str, list[str]]:
+    """Sorted distinct normalized levels of each column, computed on the cluster.
+
+    Levels are de-duplicated by a grouped aggregate; only their per-column
+    counts reach the driver first, and the levels themselves are pulled only
+    after every count is within ``max_levels``.  A missing value is left out,
+    or kept as ``null_level`` when one is given.
+    """
+    def level(c: str):
+        v = norm_text(c)
+        return F.coalesce(v, F.lit(null_level)) if null_level is not None else v
+
+    stacked = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), level(c).alias("level")) for c in cols])))
+    distinct = stacked.where(F.col("level").isNotNull()).groupBy("column_name", "level").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = {r["column_name"]: r["n"] for r in distinct.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    too_many = {c: n for c, n in sizes.items() if n > max_levels}
+    if too_many:
+        raise ValueError(f"category columns with more than {max_levels} levels: {too_many}")
+    out = {c: [] for c in cols}
+    for r in distinct.select("column_name", "level").collect():
+        out[r["column_name"]].append(r["level"])
+    return {c: sorted(v) for c, v in out.items()}
+
+
 class FeatureEncoder(Estimator, _EncoderParams, DefaultParamsReadable, DefaultParamsWritable):
     """Fits the amount cut-off, scaling statistics and category levels."""
 
@@ -92,7 +120,8 @@ class FeatureEncoder(Estimator, _EncoderParams, DefaultParamsReadable, DefaultPa
     def _fit(self, df: DataFrame) -> "FeatureEncoderModel":
         layout = self.getOrDefault(self.layout)
         cut_rows = exact_quantiles(df, ["transaction_amount"], [self.getOrDefault(self.amountQuantile)]).collect()
-        aggs = [F.array_sort(F.collect_set(norm_text(c))).alias(f"levels__{c}") for c in CATEGORY_COLUMNS]
+        levels = category_levels(df, CATEGORY_COLUMNS)
+        aggs = [F.count(F.lit(1)).alias("_rows")]
         if layout == "linear":
             # Scaling statistics need the engineered score, whose cut-off does not matter here.
             df = df.withColumn("compound_risk_score", risk_score())
@@ -105,7 +134,7 @@ class FeatureEncoder(Estimator, _EncoderParams, DefaultParamsReadable, DefaultPa
         row = df.agg(*aggs).collect()[0].asDict()
         stats = {
             "amount_cut": cut_rows[0]["quantile"] if cut_rows else None,
-            "levels": {c: list(row[f"levels__{c}"]) for c in CATEGORY_COLUMNS},
+            "levels": levels,
             "mean": {k.split("__", 1)[1]: v for k, v in row.items() if k.startswith("mean__")},
             "sd": {k.split("__", 1)[1]: v for k, v in row.items() if k.startswith("sd__")},
         }

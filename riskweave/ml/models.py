@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from riskweave.config import CATEGORY_COLUMNS, NUMERIC_COLUMNS
 from riskweave.functions.columns import norm_text
-from riskweave.ml.features import TREE_MISSING, FeatureEncoder
+from riskweave.ml.features import TREE_MISSING, FeatureEncoder, category_levels
 from riskweave.ml.trees import extract_ensemble
 from riskweave.operators.evaluation import ranking_areas
 from riskweave.operators.sampling import assign_splits, stratified_quota_sample
@@ -373,7 +373,7 @@ def forest_importance(spark: SparkSession, base: str, sample: int = 50000, trees
     txns = transactions(spark, base)
     chosen = stratified_quota_sample(txns.select("transaction_id", "is_fraud"), sample, SEED).select("transaction_id")
     rows = txns.join(chosen, "transaction_id")
-    levels = rows.agg(*[F.array_sort(F.collect_set(F.coalesce(norm_text(c), F.lit(NULL_LEVEL)))).alias(c) for c in CATEGORY_COLUMNS]).first()
+    levels = category_levels(rows, CATEGORY_COLUMNS, null_level=NULL_LEVEL)
     enc = {}
     for c in CATEGORY_COLUMNS:
         # Sorted levels become 0..k-1; null sorts last as its own level.

@@ -71,3 +71,18 @@ def test_input_contract_and_bands(spark, sf001, odd):
         checks.check_input_contract(spark, odd, strict=True)
     bands = checks.check_signal_bands(spark, sf001).collect()
     assert {r["feature"] for r in bands} == {"high_risk_attempts", "night_international", "high_risk_merchant"}
+
+
+def test_category_levels_bounded_and_sorted(spark):
+    from riskweave.ml.features import category_levels
+
+    df = spark.createDataFrame(
+        [(" Jewelry", "card"), ("jewelry", None), ("ATM Withdrawal", ""), (None, "wallet")],
+        "merchant_category string, payment_method string",
+    )
+    cols = ["merchant_category", "payment_method"]
+    assert category_levels(df, cols) == {"merchant_category": ["atm withdrawal", "jewelry"], "payment_method": ["card", "wallet"]}
+    with_null = category_levels(df, cols, null_level="\uffff")
+    assert with_null["merchant_category"][-1] == "\uffff" and len(with_null["payment_method"]) == 3
+    with pytest.raises(ValueError):
+        category_levels(df, cols, max_levels=1)
