@@ -45,7 +45,7 @@ def average_path(n: float) -> float:
 def _grow(seed: int, sample_size: int):
     limit = int(math.ceil(math.log2(max(sample_size, 2))))
 
-    def grow(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def grow(key, pdf):
         tree = int(key[0])
         x = np.stack(pdf["features"].to_numpy()).astype(float) if len(pdf) else np.zeros((0, 1))
         rng = np.random.default_rng([seed, tree])
