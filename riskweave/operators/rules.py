@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from riskweave.functions.columns import half_up, high_risk_attempts, high_risk_merchant, hundredths, pct_half_up, risk_score
 from riskweave.operators import sqltext as q
-from riskweave.operators.ranking import floor_rate, top_k_capture
+from riskweave.operators.ranking import cumulative_counts, floor_rate, top_k_capture
 from riskweave.operators.segments import rate_counts
 from riskweave.sources.tables import transactions
 
@@ -223,11 +223,13 @@ def capture_curve(spark: SparkSession, base: str, col: str = "failed_attempts")
     g = rate_counts(df, {col: F.col(col)})
     tot = g.agg(F.sum("total_transactions").alias("_n"), F.sum("fraud_count").alias("_p"))
     present = g.where(F.col(col).isNotNull())
-    # Running sums over the aggregated rows (one per distinct value).
-    up = Window.orderBy(F.desc(col)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    x = present.withColumns({"_cf": F.sum("fraud_count").over(up), "_cn": F.sum("total_transactions").over(up)})
+    # Running sums from the highest value down, over range buckets of the distinct values,
+    # so a continuous column does not funnel every distinct value into one task.
+    x = cumulative_counts(present, [], col, ["fraud_count", "total_transactions"], descending=True)
     return x.crossJoin(F.broadcast(tot)).select(
-        col, (F.col("_cf") * 100.0 / F.col("_p")).alias("pct_fraud_captured"), (F.col("_cn") * 100.0 / F.col("_n")).alias("pct_flagged")
+        col,
+        (F.col("fraud_count_upto") * 100.0 / F.col("_p")).alias("pct_fraud_captured"),
+        (F.col("total_transactions_upto") * 100.0 / F.col("_n")).alias("pct_flagged"),
     ).orderBy(col)
 
 

@@ -23,3 +23,18 @@ CASES = [
 def test_matches_reference_sql(spark, fn, sql, scale):
     base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same_rows(fn(spark, base), sql, base)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_capture_curve_on_a_continuous_column(spark, scale):
+    from riskweave.operators.sqltext import UNIQUE_TXNS
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    brute = f"""WITH {UNIQUE_TXNS},
+o AS (SELECT count(*) AS n, count(*) FILTER (WHERE is_fraud = 1) AS p FROM t),
+g AS (SELECT transaction_amount AS v, count(*) AS c, count(*) FILTER (WHERE is_fraud = 1) AS f
+      FROM t WHERE transaction_amount IS NOT NULL AND NOT isnan(transaction_amount) GROUP BY 1)
+SELECT v AS transaction_amount, sum(f) OVER (ORDER BY v DESC) * 100.0 / p AS pct_fraud_captured,
+       sum(c) OVER (ORDER BY v DESC) * 100.0 / n AS pct_flagged
+FROM g, o"""
+    assert_same_rows(r.capture_curve(spark, base, col="transaction_amount"), brute, base)
