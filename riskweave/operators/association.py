@@ -198,14 +198,22 @@ def _pair_stats(df: DataFrame, cols) -> DataFrame:
     pairs = [(a, a) for a in cols] + list(combinations(cols, 2))
     entries = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), _clean(a).alias("_x"), _clean(b).alias("_y")) for a, b in pairs]
     stacked = df.select(F.inline(F.array(*entries))).where(F.col("_x").isNotNull() & F.col("_y").isNotNull())
-    return stacked.groupBy("col_a", "col_b").agg(
+    stats = stacked.groupBy("col_a", "col_b").agg(
         F.covar_samp("_x", "_y").alias("_cov"), F.var_samp("_x").alias("_va"), F.var_samp("_y").alias("_vb")
     )
+    # Every pair keeps a row (null moments) even when no row has both values.
+    every = df.sparkSession.createDataFrame(pairs, "col_a string, col_b string")
+    return F.broadcast(every).join(stats, ["col_a", "col_b"], "left")
 
 
 def correlation_matrix(spark: SparkSession, base: str, cols=NUMERIC_COLUMNS) -> DataFrame:
     """Pearson r of every ordered pair of numeric columns (pairwise-complete rows)."""
-    a = _pair_stats(transactions(spark, base), cols)
+    return pearson_matrix(transactions(spark, base), cols)
+
+
+def pearson_matrix(df: DataFrame, cols) -> DataFrame:
+    """(col_a, col_b, r) for every ordered pair; r is null without variance or complete rows."""
+    a = _pair_stats(df, cols)
     r = F.when(F.col("col_a") == F.col("col_b"), F.when(F.col("_va") > 0, F.lit(1.0))).otherwise(_corr(F.col("_cov"), F.col("_va"), F.col("_vb")))
     both = F.array(
         F.struct(F.col("col_a"), F.col("col_b"), r.alias("r")),

@@ -117,3 +117,16 @@ def test_approx_counts_within_tolerance(spark, sf001):
             assert approx[c] == e, c
         else:
             assert abs(approx[c] - e) <= 0.05 * e, c
+
+
+def test_pearson_matrix_keeps_pairs_without_data(spark):
+    from riskweave.operators.association import pearson_matrix
+
+    # Made-up rows: c is always null, b is constant, a has a NaN.
+    df = spark.createDataFrame(
+        [(1.0, 2.0, None), (2.0, 2.0, None), (4.0, 2.0, None), (float("nan"), 2.0, None)], "a double, b double, c double"
+    )
+    got = {(r["col_a"], r["col_b"]): r["r"] for r in pearson_matrix(df, ["a", "b", "c"]).collect()}
+    assert len(got) == 9
+    assert got[("a", "a")] == 1.0
+    assert all(got[k] is None for k in got if k != ("a", "a"))
