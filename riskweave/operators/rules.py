@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from riskweave.functions.columns import half_up, high_risk_attempts, high_risk_merchant, hundredths, pct_half_up, risk_score
 from riskweave.operators import sqltext as q
-from riskweave.operators.ranking import cumulative_counts, floor_rate, top_k_capture
+from riskweave.operators.ranking import cumulative_counts, exact_quantiles_long, floor_rate, top_k_capture
 from riskweave.operators.segments import rate_counts
 from riskweave.sources.tables import transactions
 
@@ -62,11 +62,14 @@ def failed_attempts_sweep(spark: SparkSession, base: str) -> DataFrame:
 def percentile_capture(df: DataFrame, value: Column, q90: float = 0.90) -> DataFrame:
     """Flag rows at or above the interpolated percentile of ``value`` (all ties flagged).
 
-    ``percentile`` keeps one counter per distinct value, which is bounded for
-    the small-domain columns this report is meant for (counts and scores).
+    The percentile is exact and computed over range buckets of distinct
+    values, so a continuous column never gathers into one aggregation buffer.
+    With no non-null value the cut is null and no row is flagged.
     """
     x = df.select(value.alias("_v"), "is_fraud")
-    cut = x.agg(F.percentile("_v", q90).alias("_cut"))
+    v = F.col("_v").cast("double")
+    longdf = x.select(F.lit("_v").alias("column_name"), v.alias("value")).where(v.isNotNull() & ~F.isnan(v))
+    cut = exact_quantiles_long(longdf, ["column_name"], [q90]).agg(F.max("quantile").alias("_cut"))
     status = F.when(F.col("_v") >= F.col("_cut"), "Top 10% Flagged").otherwise("Bottom 90% Not Flagged")
     g = rate_counts(x.crossJoin(F.broadcast(cut)), {"flag_status": status})
     tot = g.agg(F.sum("total_transactions").alias("_n"), F.sum("fraud_count").alias("_p"))

@@ -38,3 +38,12 @@ SELECT v AS transaction_amount, sum(f) OVER (ORDER BY v DESC) * 100.0 / p AS pct
        sum(c) OVER (ORDER BY v DESC) * 100.0 / n AS pct_flagged
 FROM g, o"""
     assert_same_rows(r.capture_curve(spark, base, col="transaction_amount"), brute, base)
+
+
+def test_percentile_capture_without_values_flags_nothing(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up rows whose scored column is entirely null.
+    df = spark.createDataFrame([(None, 1), (None, 0), (None, 0)], "s int, is_fraud int")
+    rows = r.percentile_capture(df, F.col("s")).collect()
+    assert [(x["flag_status"], x["total_transactions"], x["fraud_count"]) for x in rows] == [("Bottom 90% Not Flagged", 3, 1)]
