@@ -73,14 +73,15 @@ def _offsets(texts: pa.Array) -> np.ndarray:
     return np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
 
 
-def word_hashes(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, separators: np.ndarray = WHITE_SPACE, stems: tuple[int, ...] = ()) -> tuple[np.ndarray, ...]:
     """Hashes of all words, A-Z lower-cased, and where each text's words begin (one entry more than texts).
 
-    Words are runs of bytes outside ``separators``.  ``texts`` has no nulls.
+    Words are runs of bytes outside ``separators``.  ``texts`` has no nulls.  For each number in
+    ``stems`` follows one more array: the hashes of the words cut to so many UTF-8 bytes.
     """
     offsets = _offsets(texts)
     if offsets[-1] == offsets[0]:
-        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64), *(np.zeros(0, np.uint64) for _ in stems)
     raw = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
     offsets -= offsets[0]
     gap = separators[raw]
@@ -94,7 +95,8 @@ def word_hashes(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> tuple[
     power, inverse = _power_table(len(raw))
     sums = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum((_LOWER[raw].astype(np.uint64) + np.uint64(1)) * power[: len(raw)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts]), np.searchsorted(starts, offsets)
+    words, *cut = (mix((sums[to] - sums[starts]) * inverse[starts]) for to in (ends, *(np.minimum(ends, starts + n) for n in stems)))
+    return words, np.searchsorted(starts, offsets), *cut
 
 
 def window_hashes(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
