@@ -8,7 +8,8 @@
 
 A group of n near copies never becomes n² pairs: every band bucket first compares its members with
 one leader that differs from band to band.  Only classes that this leaves in another component
-than most of their bucket are then compared with the whole bucket, by bit counts inside the join.
+than most of their bucket are then compared with the whole bucket, inside a join that returns
+only confirmed links.
 """
 
 from __future__ import annotations
@@ -82,21 +83,13 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [s.tobytes() for s in shingle_sets(batch.column(1))]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
+        sets = [s.view(np.int64) for s in shingle_sets(batch.column(1))]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
 
 
-def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keep = []
-        for a, b in zip(batch.column("of_a"), batch.column("of_b")):
-            x, y = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-            if len(x) > len(y):
-                x, y = y, x
-            at = np.minimum(np.searchsorted(y, x), len(y) - 1)
-            common = int((y[at] == x).sum())
-            keep.append(100 * common >= SIMILAR_PERCENT * (len(x) + len(y) - common))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+def _similar(x: Column, y: Column) -> Column:
+    """Whether two full shingle sets reach the threshold: common >= t * (|x| + |y| - common)."""
+    return (100 + SIMILAR_PERCENT) * F.size(F.array_intersect(x, y)) >= SIMILAR_PERCENT * (F.size(x) + F.size(y))
 
 
 def _equal_minima(x: str, y: str) -> Column:
@@ -123,11 +116,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = materialize(banded.join(shared, "key").join(classes.select("id", *_BITS), "id"), "buckets")
 
     needed = members.select("id").distinct()
-    full = materialize(source.join(needed, "id").dropDuplicates(["id"]).mapInArrow(_full_sets, f"id {kind}, shingles binary"), "shingles")
+    full = materialize(source.join(needed, "id").dropDuplicates(["id"]).mapInArrow(_full_sets, f"id {kind}, shingles array<long>"), "shingles")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         a, b = full.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), full.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
-        return materialize(pairs.select("a", "b").join(a, "a").join(b, "b").mapInArrow(_confirm, f"a {kind}, b {kind}"), "near")
+        return materialize(pairs.join(a, "a").join(b, "b").where(_similar(F.col("of_a"), F.col("of_b"))).select("a", "b"), "near")
 
     # one leader a bucket, another one in each band
     leaders = members.groupBy("key").agg(F.min(F.struct(F.xxhash64("id", "key").alias("draw"), "id", *_BITS)).alias("y"))
@@ -147,11 +140,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     found = connected_components(links)
     placed = materialize(members.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id")), "placed")
     main = placed.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1").select("key", "main")
-    rest = placed.join(main, "key").where(F.col("component") != F.col("main")).select("key", "main", F.struct("id", "component", *_BITS).alias("x"))
-    whole = placed.select("key", F.struct("id", "component", *_BITS).alias("y"))
+    opened = materialize(placed.join(main, "key").join(full, "id").join(classes.select("id", "keys"), "id"), "open")
+    side = F.struct("id", "component", *_BITS, "shingles", "keys")
+    rest = opened.where("component != main").select("key", "main", side.alias("x"))
     once = (F.col("y.component") == F.col("main")) | (F.col("x.id") < F.col("y.id"))
-    late = rest.join(whole, "key").where((F.col("x.component") != F.col("y.component")) & once & (_equal_minima("x", "y") >= MIN_EQUAL_MINIMA))
-    links = links.unionByName(confirmed(late.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()))
+    first = F.element_at(F.array_intersect("x.keys", "y.keys"), 1) == F.col("key")  # of the buckets that hold both
+    near = (_equal_minima("x", "y") >= MIN_EQUAL_MINIMA) & first & _similar(F.col("x.shingles"), F.col("y.shingles"))
+    late = rest.join(opened.select("key", side.alias("y")), "key").where((F.col("x.component") != F.col("y.component")) & once & near)
+    links = links.unionByName(late.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
 
     found = connected_components(links)
     groups = sets.join(found.withColumnRenamed("node", "class"), "class", "left").select("set_a", "set_b", F.coalesce("component", "class").alias("component"))
