@@ -9,6 +9,7 @@ Each group trains a model of its own in one task, and the models are averaged.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
@@ -30,27 +31,22 @@ STEM_BYTES = (4, 5, 6)
 ALPHA, BETA, L1, L2 = 1.0, 1.0, 6.0, 0.1
 
 
-def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(text number, bucket) of every word, its stems, pair of neighbours and pair with one word between.
+def features(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Chunk by chunk (first text, number of texts, text of each feature, its bucket); a text has each bucket once.
 
+    Features are every word, its stems, every pair of neighbours and every pair with one word between.
     Stems, the first bytes of a word, let inflected forms share what was learnt from one of them.
     """
-    row, bucket = [], []
     for start, part in ngrams.chunks(texts):
         words, first, *stems = ngrams.word_hashes(part, ngrams.PUNCTUATION, STEM_BYTES)
-        counts = np.diff(first)
-        of = np.repeat(np.arange(start, start + len(part)), counts)
-        for n, stem in zip(STEM_BYTES, stems):
-            row.append(of)
-            bucket.append((ngrams.mix(stem + np.uint64(n)) % np.uint64(BUCKETS - 1)).astype(np.int32))
-        for gap, salt in ((0, 0), (1, 0x51ED270B), (2, 0x2545F491)):
-            left, right = words[: len(words) - gap], words[gap:]
-            inside = of[: len(words) - gap] == of[gap:]
-            gram = ngrams.mix(left * np.uint64(3) + right + np.uint64(salt))[inside] if gap else words
-            row.append(of[: len(words) - gap][inside])
-            bucket.append((gram % np.uint64(BUCKETS - 1)).astype(np.int32))
-    empty = np.zeros(0, np.int64)
-    return np.concatenate(row or [empty]), np.concatenate(bucket or [empty])
+        of = np.repeat(np.arange(len(part)), np.diff(first))
+        found = [(of, words), *((of, ngrams.mix(stem + np.uint64(n))) for n, stem in zip(STEM_BYTES, stems))]
+        for gap, salt in ((1, 0x51ED270B), (2, 0x2545F491)):
+            inside = of[: len(of) - gap] == of[gap:]
+            pairs = ngrams.mix(words[: len(words) - gap] * np.uint64(3) + words[gap:] + np.uint64(salt))
+            found.append((of[: len(of) - gap][inside], pairs[inside]))
+        once = np.unique(np.concatenate([row * BUCKETS + (gram % np.uint64(BUCKETS - 1)).astype(np.int64) for row, gram in found]))
+        yield start, len(part), once // BUCKETS, (once % BUCKETS).astype(np.int32)
 
 
 def train(texts: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> np.ndarray:
@@ -76,9 +72,9 @@ def train(texts: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> np.ndar
 
 def _train_group(rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows.sort_values("draw")
-    of, bucket = features(pa.array(rows["text"], pa.string()))
-    pairs = np.unique(of * BUCKETS + bucket)
-    texts = np.split(pairs % BUCKETS, np.searchsorted(pairs // BUCKETS, np.arange(1, len(rows))))
+    texts = []
+    for _, n, of, bucket in features(pa.array(rows["text"], pa.string())):
+        texts += map(np.copy, np.split(bucket, np.searchsorted(of, np.arange(1, n))))
     weights = train(texts, rows["label"].to_numpy(float))
     used = np.flatnonzero(weights)
     return pd.DataFrame({"bucket": used, "weight": weights[used]})
@@ -110,14 +106,11 @@ def score(docs: DataFrame, weights: np.ndarray | None) -> DataFrame:
     A null or empty text gets the score of the constant term alone.  Without weights all scores are 0.
     """
     def scores(texts: pa.Array) -> dict[str, pa.Array]:
-        if weights is None:
-            value = np.zeros(len(texts))
-        else:
-            of, bucket = features(texts)
-            matters = weights[bucket] != 0
-            pairs = np.unique(of[matters] * BUCKETS + bucket[matters])
-            total = np.bincount(pairs // BUCKETS, weights[pairs % BUCKETS], len(texts)) + weights[-1]
-            value = 1 / (1 + np.exp(-np.clip(total, -500, 500)))
+        value = np.zeros(len(texts))
+        if weights is not None:
+            for start, n, of, bucket in features(texts):
+                total = np.bincount(of, weights[bucket], n) + weights[-1]
+                value[start : start + n] = 1 / (1 + np.exp(-np.clip(total, -500, 500)))
         return {"score": pa.array(value), "predicted": pa.array((value >= 0.5).astype(np.int32))}
 
     return append_columns(docs, "text", scores, "score double, predicted int")
