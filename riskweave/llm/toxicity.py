@@ -31,11 +31,12 @@ STEM_BYTES = (4, 5, 6)
 ALPHA, BETA, L1, L2 = 1.0, 1.0, 6.0, 0.1
 
 
-def features(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def features(texts: pa.Array, wanted: np.ndarray | None = None) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Chunk by chunk (first text, number of texts, text of each feature, its bucket); a text has each bucket once.
 
     Features are every word, its stems, every pair of neighbours and every pair with one word between.
     Stems, the first bytes of a word, let inflected forms share what was learnt from one of them.
+    ``wanted`` masks the buckets to return; others are left out before anything is sorted.
     """
     for start, part in ngrams.chunks(texts):
         words, first, *stems = ngrams.word_hashes(part, ngrams.PUNCTUATION, STEM_BYTES)
@@ -45,7 +46,11 @@ def features(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray
             inside = of[: len(of) - gap] == of[gap:]
             pairs = ngrams.mix(words[: len(words) - gap] * np.uint64(3) + words[gap:] + np.uint64(salt))
             found.append((of[: len(of) - gap][inside], pairs[inside]))
-        once = np.unique(np.concatenate([row * BUCKETS + (gram % np.uint64(BUCKETS - 1)).astype(np.int64) for row, gram in found]))
+        rows, buckets = np.concatenate([row for row, _ in found]), np.concatenate([gram % np.uint64(BUCKETS - 1) for _, gram in found]).astype(np.int64)
+        if wanted is not None:
+            some = wanted[buckets]
+            rows, buckets = rows[some], buckets[some]
+        once = np.unique(rows * BUCKETS + buckets)
         yield start, len(part), once // BUCKETS, (once % BUCKETS).astype(np.int32)
 
 
@@ -108,7 +113,7 @@ def score(docs: DataFrame, weights: np.ndarray | None) -> DataFrame:
     def scores(texts: pa.Array) -> dict[str, pa.Array]:
         value = np.zeros(len(texts))
         if weights is not None:
-            for start, n, of, bucket in features(texts):
+            for start, n, of, bucket in features(texts, weights != 0):
                 total = np.bincount(of, weights[bucket], n) + weights[-1]
                 value[start : start + n] = 1 / (1 + np.exp(-np.clip(total, -500, 500)))
         return {"score": pa.array(value), "predicted": pa.array((value >= 0.5).astype(np.int32))}
