@@ -17,9 +17,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _floor_div(x: Column, y: Column) -> Column:
-    """Exact floor division of non-negative longs (as a long)."""
-    return ((x - F.pmod(x, y)) / y).cast("long")
+def _whole(c) -> Column:
+    """A count, an amount in cents or a product of them, in a type that such products can't overflow."""
+    return _col(c).cast("decimal(38,0)")
+
+
+def product(a: str, b: str) -> Column:
+    """Two counts multiplied without overflow, for ``half_up``."""
+    return F.col(a).cast("decimal(19,0)") * F.col(b).cast("decimal(19,0)")
 
 
 def half_up(num, den, places: int = 2, scale: int = 1) -> Column:
@@ -28,12 +33,11 @@ def half_up(num, den, places: int = 2, scale: int = 1) -> Column:
     ``num`` and ``den`` are integer columns (counts or cents).  The result is a
     double; it is null when ``den`` is zero or null.
     """
-    num = _col(num).cast("long")
-    den = _col(den).cast("long")
+    num, den = _whole(num), _whole(den)
+    den = F.when(den > 0, den)
     factor = 10**places
-    mag = _floor_div(F.abs(num) * (2 * scale * factor) + den, den * 2)
-    value = F.signum(num) * mag / float(factor)
-    return F.when(den > 0, value + F.lit(0.0))
+    mag = F.call_function("div", F.abs(num) * (2 * scale * factor) + den, den * 2)
+    return F.signum(num) * mag / float(factor) + F.lit(0.0)
 
 
 def pct_half_up(num, den, places: int = 2) -> Column:
@@ -43,9 +47,9 @@ def pct_half_up(num, den, places: int = 2) -> Column:
 
 def hundredths(num, den) -> Column:
     """``100 * num / den`` in hundredths of a percent, as a long (half-up)."""
-    num = _col(num).cast("long")
-    den = _col(den).cast("long")
-    return F.when(den > 0, _floor_div(num * 20000 + den, den * 2))
+    num, den = _whole(num), _whole(den)
+    den = F.when(den > 0, den)
+    return F.call_function("div", num * 20000 + den, den * 2)
 
 
 def zero_if_null(c) -> Column:
@@ -53,8 +57,8 @@ def zero_if_null(c) -> Column:
 
 
 def norm_text(c) -> Column:
-    """Trim surrounding spaces and lower-case; an empty result becomes null."""
-    t = F.lower(F.trim(_col(c)))
+    """Trim surrounding white space and lower-case; an empty result becomes null."""
+    t = F.lower(F.trim(_col(c), F.lit(" \t\n\x0b\x0c\r")))
     return F.when(t != "", t)
 
 

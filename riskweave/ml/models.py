@@ -23,6 +23,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -158,18 +159,24 @@ def gbt(max_iter: int, step: float, depth: int = 6, subsample: float = 1.0, feat
     return GBTClassifier(
         featuresCol="features", labelCol="label", weightCol="weight", maxIter=max_iter, stepSize=step, maxDepth=depth,
         subsamplingRate=subsample, featureSubsetStrategy=features, minInstancesPerNode=min_instances, seed=seed,
-        cacheNodeIds=True, checkpointInterval=10, maxBins=64,
+        maxBins=64,
     )
 
 
+#: Every tree level is a job of its own; with fewer rows a task costs more to start than to run.
+ROWS_PER_BOOSTING_TASK = 5_000
+
+
 def fit_boosted(train: DataFrame, layout: str, classifier: GBTClassifier) -> tuple[PipelineModel, list[str], float]:
-    train = with_label(positive_weights(train)).persist()
-    encoder = FeatureEncoder(layout=layout, treeMissing=TREE_MISSING)
+    """Encode the rows once, then boost on the cached vectors, in as many partitions as their number needs."""
     start = time.perf_counter()
-    model = Pipeline(stages=[encoder, classifier]).fit(train)
-    seconds = time.perf_counter() - start
-    train.unpersist()
-    return model, model.stages[0].feature_names(), seconds
+    train = with_label(positive_weights(train))
+    encoder = FeatureEncoder(layout=layout, treeMissing=TREE_MISSING).fit(train)
+    vectors = encoder.transform(train).select("features", "label", "weight")
+    vectors = vectors.coalesce(max(1, train.count() // ROWS_PER_BOOSTING_TASK)).persist()
+    model = PipelineModel(stages=[encoder, classifier.fit(vectors)])
+    vectors.unpersist()
+    return model, encoder.feature_names(), time.perf_counter() - start
 
 
 BOOSTED_VARIANTS = {"boosted_trees_v1": "tree_v1", "boosted_trees_v2": "tree"}
@@ -180,8 +187,10 @@ def train_boosted_job(spark: SparkSession, base: str, out_dir: str, trees: int =
     rows = labelled_splits(spark, base).persist()
     train, val = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "validation")
     outs = []
-    for name, layout in BOOSTED_VARIANTS.items():
-        model, names, seconds = fit_boosted(train, layout, gbt(trees, 0.1))
+    with ThreadPoolExecutor(len(BOOSTED_VARIANTS)) as pool:  # one fit alone leaves most of the cluster idle
+        fits = {name: pool.submit(fit_boosted, train, layout, gbt(trees, 0.1)) for name, layout in BOOSTED_VARIANTS.items()}
+    for name, fit in fits.items():
+        model, names, seconds = fit.result()
         save_model(model, names, f"{out_dir}/{name}", seconds)
         scored = probability_of_fraud(model.transform(val)).select(F.lit(name).alias("model"), "transaction_id", "is_fraud", "fraud_probability")
         outs.append(scored)
@@ -259,6 +268,21 @@ def truncate_boosted(model: PipelineModel, n_trees: int) -> PipelineModel:
     return PipelineModel(stages=[*model.stages[:-1], kept])
 
 
+def stop_early(history: list[tuple[int, float]], patience: int) -> tuple[int, float, int]:
+    """(best round, its value, round where training stops) walking the rounds in order.
+
+    Training stops at the first round that lies ``patience`` rounds after the best one so far, so a
+    later, higher peak doesn't count.
+    """
+    best_round, best = history[0]
+    for at, value in history:
+        if value > best:
+            best_round, best = at, value
+        elif at - best_round >= patience:
+            break
+    return best_round, best, at
+
+
 def fit_boosted_early_stop(train: DataFrame, val: DataFrame, max_trees: int = 1000, patience: int = 30, first_block: int = 128):
     """Fit V3, stopping after ``patience`` rounds without a gain in validation average precision."""
     block = first_block
@@ -267,17 +291,12 @@ def fit_boosted_early_stop(train: DataFrame, val: DataFrame, max_trees: int = 10
         model, names, _ = fit_boosted(train, "tree", early_stop_classifier(block))
         vec = model.stages[0].transform(val)
         history = average_precision_by_round(train.sparkSession, model, vec, len(names))
-        best_round, best_ap = max(history, key=lambda t: (t[1], -t[0]))
-        last_round = history[-1][0]
-        if last_round - best_round >= patience or block >= max_trees:
+        best_round, best_ap, stopped_at = stop_early(history, patience)
+        if stopped_at - best_round >= patience or block >= max_trees:
             break
         block = min(max_trees, block * 2)
-    try:
-        final = truncate_boosted(model, best_round + 1)
-    except Exception:  # a JVM without the model constructor: refit with the best tree count
-        final, names, _ = fit_boosted(train, "tree", early_stop_classifier(best_round + 1))
+    final = truncate_boosted(model, best_round + 1)
     seconds = time.perf_counter() - start
-    stopped_at = min(last_round, best_round + patience)
     return final, names, seconds, {"best_round": best_round, "best_val_auc_pr": best_ap, "stopped_round": stopped_at, "history": history}
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from riskweave.functions.columns import half_up, high_risk_attempts, high_risk_merchant, hundredths, pct_half_up, risk_score
+from riskweave.functions.columns import half_up, high_risk_attempts, high_risk_merchant, hundredths, pct_half_up, product, risk_score
 from riskweave.operators import sqltext as q
 from riskweave.operators.ranking import cumulative_counts, exact_quantiles_long, floor_rate, top_k_capture
 from riskweave.operators.segments import rate_counts
@@ -84,7 +84,7 @@ def percentile_capture(df: DataFrame, value: Column, q90: float = 0.90) -> DataF
             legit.alias("legit_count"),
             pct_half_up("total_transactions", "_n").alias("pct_of_all_transactions"),
             pct_half_up("fraud_count", "_p").alias("pct_of_fraud_captured"),
-            half_up(F.col("fraud_count") * F.col("_n"), F.col("total_transactions") * F.col("_p"), 2).alias("lift_over_random"),
+            half_up(product("fraud_count", "_n"), product("total_transactions", "_p"), 2).alias("lift_over_random"),
             pct_half_up(legit, "total_transactions").alias("false_positive_rate_pct"),
         )
         .orderBy(F.desc("fraud_rate_pct"))

@@ -27,7 +27,7 @@ from riskweave.functions.columns import parse_txn_date
 from riskweave.sources.tables import raw_transactions, read_table
 
 # One CSV field: a quoted field (quotes doubled inside) or a plain field without quotes or commas.
-CSV_FIELD = r'(?<=^|,)("(?:[^"]|"")*"|[^,"]*)(?=,|$)'
+CSV_FIELD = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)(?=,|$)'
 RECEIVED_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 FEED_COLUMNS = ("file_name", "line_no") + TXN_COLUMNS
@@ -40,10 +40,10 @@ def split_fields(line: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """Strip surrounding quotes and undouble inner quotes; an empty field is null."""
+    """Strip surrounding quotes and undouble inner quotes; an empty field, quoted or not, is null."""
     inner = F.when(field.startswith('"'), F.regexp_replace(F.substring(field, 2, 1 << 30), r'"$', "")).otherwise(field)
     value = F.when(field.startswith('"'), F.regexp_replace(inner, '""', '"')).otherwise(field)
-    return F.when(field != "", value)
+    return F.when(value != "", value)
 
 
 def parse_feed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
