@@ -24,6 +24,7 @@ their size is set by parameters, never by the data volume.
 from __future__ import annotations
 
 from fractions import Fraction
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +32,6 @@ from pyspark.sql.window import Window
 
 from riskweave.session import ensure_checkpoint_dir
 
-DEFAULT_BUCKETS = 256
-
 
 def _part_window(part: list[str]) -> Window:
     return Window.partitionBy(*part) if part else Window.partitionBy()
@@ -51,24 +50,28 @@ def cumulative_counts(
     value: str,
     sums: list[str],
     descending: bool = False,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add ``<c>_before`` (exclusive) and ``<c>_upto`` (inclusive) running sums.
 
     ``counts`` holds one row per (part..., value).  Order is by ``value``
-    ascending, or descending when asked.
+    ascending, or descending when asked.  There are as many buckets as
+    shuffle partitions unless ``buckets`` says otherwise.
     """
     part = list(part)
+    buckets = max(2, buckets or int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    step = isqrt(buckets)
     qs = [i / buckets for i in range(1, buckets)]
     split_agg = F.percentile_approx(F.col(value), qs, 10000).alias("_splits")
     splits = counts.groupBy(*part).agg(split_agg) if part else counts.agg(split_agg)
+    splits = splits.withColumn("_coarse", F.filter("_splits", lambda _, i: (i + 1) % step == 0))
     joined = counts.join(F.broadcast(splits), part) if part else counts.crossJoin(F.broadcast(splits))
     v = F.col(value)
-    if descending:
-        bucket = F.size(F.filter("_splits", lambda s: s > v))
-    else:
-        bucket = F.size(F.filter("_splits", lambda s: s < v))
-    x = joined.withColumn("_b", bucket).drop("_splits")
+    # Every step-th split point first, then those up to the next one: 2 sqrt(buckets) comparisons a value.
+    lower = (lambda s: s <= v) if descending else (lambda s: s < v)
+    whole = F.size(F.filter("_coarse", lower)) * step
+    below = whole + F.size(F.filter(F.slice("_splits", whole + 1, F.lit(step)), lower))
+    x = joined.withColumn("_b", -below if descending else below).drop("_splits", "_coarse")
     order = v.desc() if descending else v.asc()
     within = Window.partitionBy(*part, "_b").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     x = x.withColumns({f"_{c}_in": F.sum(c).over(within) for c in sums})
@@ -138,29 +141,22 @@ def rank_rows(df: DataFrame, partition_cols, order_cols: list[Column], rank_col:
     """Exact 1-based rank within each partition group by the given ordering.
 
     The order must be total (end it with a unique key) for ranks to be
-    reproducible.  Rows are range-partitioned on (group, order), numbered
-    inside each range partition, and shifted by the sizes of the earlier
-    partitions of the same group.
+    reproducible.  Rows are range-partitioned and sorted on (group, order) in
+    one shuffle and numbered in that order; a group's numbers are then shifted
+    by where it starts in each partition and by its rows in earlier ones.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     part = list(partition_cols)
-    ranged = (
-        df.repartitionByRange(n, *[F.col(c) for c in part], *order_cols)
-        .withColumn("_pid", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    local = ranged.withColumn("_lr", F.row_number().over(Window.partitionBy("_pid", *part).orderBy(*order_cols)))
-    sizes = ranged.groupBy("_pid", *part).agg(F.count(F.lit(1)).alias("_n"))
+    order = [*(F.col(c) for c in part), *order_cols]
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id()).checkpoint(eager=True)
+    ranged = ranged.withColumn("_pid", F.shiftright("_at", 33))  # the id's upper bits are the partition
+    sizes = ranged.groupBy("_pid", *part).agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first"))
     prior = _part_window(part).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offs = sizes.select("_pid", *part, F.coalesce(F.sum("_n").over(prior), F.lit(0)).alias("_off"))
-    out = local.join(F.broadcast(offs), ["_pid", *part])
-    return out.withColumn(rank_col, (F.col("_off") + F.col("_lr")).cast("long")).drop("_pid", "_lr", "_off")
-
-
-# Largest tie group ranked inside one task; beyond it the range-partitioned rank is used.
-MAX_TIE_ROWS_PER_TASK = 2_000_000
+    offs = sizes.select("_pid", *part, (F.coalesce(F.sum("_n").over(prior), F.lit(0)) - F.col("_first") + 1).alias("_off"))
+    out = ranged.join(F.broadcast(offs), ["_pid", *part])
+    return out.withColumn(rank_col, F.col("_off") + F.col("_at")).drop("_pid", "_at", "_off")
 
 
 def top_k_capture(
@@ -170,18 +166,16 @@ def top_k_capture(
     tie: str,
     label: str,
     ks: DataFrame,
-    buckets: int = DEFAULT_BUCKETS,
-    max_tie_rows: int = MAX_TIE_ROWS_PER_TASK,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Positives among the first k rows of each group, for every requested k.
 
     Rows are ordered by ``score`` descending, then ``tie`` ascending.  ``ks``
     holds (group..., kid, k).  Returns (group..., kid, k, positives).  Rows
     above a cut are counted from per-score totals; only the tie groups that
-    contain a cut are ranked row by row.  Those cut descriptions (one per
-    requested k) are collected to size the ranking: tie groups up to
-    ``max_tie_rows`` rows are numbered with a window partitioned by the tie
-    group, larger ones with the range-partitioned exact rank.
+    contain a cut are ranked row by row, over range partitions.  The cut
+    descriptions (one per requested k) are collected, so that the counts
+    behind them are not taken again.
     """
     g = list(group_cols)
     spark = df.sparkSession
@@ -208,11 +202,7 @@ def top_k_capture(
         bound = spark.createDataFrame(bound_rows, bound_df.schema)
         tie_groups = bound.select(*g, score).distinct()
         tied = df.join(F.broadcast(tie_groups), [*g, score]).select(*g, score, tie, label)
-        if max(r["n"] for r in bound_rows) <= max_tie_rows:
-            ranked = tied.withColumn("_r", F.row_number().over(Window.partitionBy(*g, score).orderBy(F.col(tie).asc())))
-        else:
-            ranked = rank_rows(tied, [*g, score], [F.col(tie).asc()], rank_col="_r")
-        ranked = ranked.where(F.col(label) == 1)
+        ranked = rank_rows(tied, [*g, score], [F.col(tie).asc()], rank_col="_r").where(F.col(label) == 1)
         mlists = bound.groupBy(*g, score).agg(F.array_sort(F.collect_list("m")).alias("_ms"))
         r = ranked.join(F.broadcast(mlists), [*g, score]).withColumn("_idx", F.size(F.filter("_ms", lambda m: m < F.col("_r"))))
         per_idx = r.groupBy(*g, score, "_idx").agg(F.count(F.lit(1)).alias("_c"))

@@ -17,13 +17,12 @@ def _rows(seed=7, n=400):
     ]
 
 
-@pytest.mark.parametrize("max_tie_rows", [0, 10**9])
-def test_top_k_capture_matches_sort(spark, max_tie_rows):
+def test_top_k_capture_matches_sort(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "g string, tid string, s double, y int")
     ks_list = [(g, i, k) for g in ("a", "b") for i, k in enumerate([0, 1, 5, 37, 100, 199, 200, 399, 400, 1000])]
     ks = spark.createDataFrame(ks_list, "g string, kid int, k long")
-    got = {(r["g"], r["kid"]): r["positives"] for r in ranking.top_k_capture(df, ["g"], "s", "tid", "y", ks, max_tie_rows=max_tie_rows).collect()}
+    got = {(r["g"], r["kid"]): r["positives"] for r in ranking.top_k_capture(df, ["g"], "s", "tid", "y", ks).collect()}
     for g, kid, k in ks_list:
         ordered = sorted([r for r in rows if r[0] == g], key=lambda r: (-r[2], r[1]))
         assert got[(g, kid)] == sum(r[3] for r in ordered[:k]), (g, k)
