@@ -364,13 +364,33 @@ def score_with(model: PipelineModel, rows: DataFrame, model_id: int) -> DataFram
     return scored.select("transaction_id", F.lit(model_id).cast("long").alias("model_id"), "fraud_probability")
 
 
+_SAVED: dict[tuple[str, str], str] = {}
+
+
+def saved_model_path(spark: SparkSession, base: str, model_id: int, deployed: bool = False) -> str:
+    """Folder of a registered model's fitted pipeline, trained on first use and then reused."""
+    wanted = (F.col("model_id") == model_id) & (F.col("is_deployed") if deployed else F.lit(True))
+    found = read_table(spark, base, "model_registry").where(wanted).select("model_name").first()
+    if found is None:
+        raise ValueError(f"model {model_id} is not a {'deployed' if deployed else 'registered'} model")
+    name = found["model_name"]
+    if name == "boosted_trees_v3":
+        return production_model_path(spark, base)[0]
+    if name != "logistic_regression" and name not in BOOSTED_VARIANTS:
+        raise ValueError(f"{name} gives no fraud probability for single transactions")
+    key = base.rstrip("/"), name
+    if key not in _SAVED:
+        train = labelled_splits(spark, base).where(F.col("split") == "train")
+        model, names, seconds = fit_logistic(train) if name == "logistic_regression" else fit_boosted(train, BOOSTED_VARIANTS[name], gbt(300, 0.1))
+        path = scratch_dir(spark, name)
+        save_model(model, names, path, seconds)
+        _SAVED[key] = path
+    return _SAVED[key]
+
+
 def score_transactions(spark: SparkSession, base: str, model_path: str | None = None, model_id: int = 203) -> DataFrame:
-    """Score every transaction with a saved model (by default the production model for this folder)."""
-    if model_path is None:
-        model_path = production_model_path(spark, base)[0]
-    registry = read_table(spark, base, "model_registry").where(F.col("model_id") == model_id)
-    if registry.limit(1).count() == 0:
-        raise ValueError(f"model {model_id} is not in the registry")
+    """Score every transaction with a registered model, or with the pipeline saved at ``model_path``."""
+    model_path = model_path or saved_model_path(spark, base, model_id)
     out = score_with(load_model(model_path), transactions(spark, base), model_id)
     bad = out.where(F.col("fraud_probability").isNull() | (F.col("fraud_probability") < 0) | (F.col("fraud_probability") > 1)).limit(1).count()
     if bad:

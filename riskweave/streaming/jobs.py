@@ -5,14 +5,12 @@ left off.  Sinks are either Spark's exactly-once file sink or a
 ``foreachBatch`` writer whose output for an epoch is a pure function of the
 input seen so far, so re-running an epoch after a failure changes nothing.
 
-* ``run_feed_upsert_stream``: each micro-batch lands its raw lines under its
-  epoch (overwritten on a re-run), re-parses every landed line of the files
-  it touched (a header may arrive in an earlier or later batch than its
-  records), and merges the valid records into the current table version with
-  the same total order as the batch upsert, publishing a new version.  Since
-  that merge is a max over candidates, the final table does not depend on
-  batch boundaries, file order or restarts.  The table is rewritten once per
-  trigger; on a cluster this maps onto a ``MERGE INTO`` of a table format.
+* ``run_feed_upsert_stream``: each micro-batch writes its typed records and
+  quarantined lines under its epoch (overwritten on a re-run).  Lines that
+  arrive before their file's header wait and are parsed with it.  A trigger
+  never touches the transaction table: reading merges the stored rows with
+  all records, in the total order of the batch upsert, so the result does not
+  depend on batch boundaries, file order or restarts.
 * ``run_daily_counts_stream``: de-duplicates arriving transactions by id
   (state keyed by id; optionally bounded by an arrival-time horizon), marks
   rows received 8 or more days after the start of their event date as late,
@@ -33,7 +31,7 @@ from pyspark.sql import functions as F
 from riskweave.config import TIER_EDGES
 from riskweave.functions.columns import half_up, parse_txn_date, risk_score
 from riskweave.session import ensure_checkpoint_dir
-from riskweave.sources.feed import current_table, current_version, merge_candidates, parse_feed_lines, publish_table
+from riskweave.sources.feed import merge_candidates, parse_feed_lines, publish_table
 from riskweave.sources.tables import raw_transactions, table_path
 
 FEED_SCHEMA = "file_name string, line_no bigint, line string"
@@ -58,21 +56,34 @@ def stream_source(spark: SparkSession, reader, path: str) -> DataFrame:
 # --- feed upsert ------------------------------------------------------------------------------
 
 
-def apply_feed_batch(spark: SparkSession, base: str, state_root: str, batch: DataFrame, epoch: int) -> None:
-    """Land one micro-batch of feed lines and merge its files into the table."""
-    landed_root = f"{state_root}/landed"
-    batch.select("file_name", "line_no", "line").write.mode("overwrite").parquet(f"{landed_root}/epoch={epoch}")
-    landed = spark.read.parquet(landed_root).drop("epoch")
-    touched = batch.select("file_name").distinct()
-    lines = landed.join(touched, "file_name", "left_semi").dropDuplicates(["file_name", "line_no"])
-    records, _ = parse_feed_lines(lines)
-    table_root = f"{state_root}/table"
-    stored = current_table(spark, table_root) if current_version(spark, table_root) else raw_transactions(spark, base)
-    publish_table(merge_candidates(stored, records), table_root)
+def apply_feed_batch(spark: SparkSession, state_root: str, batch: DataFrame, epoch: int) -> None:
+    """Write one micro-batch's headers, waiting lines, quarantined lines and records under its epoch."""
+
+    def store(name: str, df: DataFrame) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{state_root}/{name}/epoch={epoch}")
+        return _stored_lines(spark, state_root, name) if name != "records" else df
+
+    lines = batch.select("file_name", "line_no", "line").persist()
+    headers = store("headers", lines.where("line_no = 1")).drop("epoch").dropDuplicates(["file_name"])
+    body = lines.where("line_no > 1")
+    waiting = store("waiting", body.join(headers, "file_name", "left_anti"))
+    arrived = lines.where("line_no = 1").select("file_name").distinct()
+    woken = waiting.where(F.col("epoch") < epoch).drop("epoch").join(arrived, "file_name", "left_semi")
+    ready = body.join(headers, "file_name", "left_semi").unionByName(woken)
+    touched = headers.join(ready.select("file_name").distinct(), "file_name", "left_semi").select("file_name", "line_no", "line")
+    records, quarantine = parse_feed_lines(ready.unionByName(touched).dropDuplicates(["file_name", "line_no"]))
+    store("quarantine", quarantine)
+    store("records", records)
+    lines.unpersist()
+
+
+def _stored_lines(spark: SparkSession, state_root: str, name: str) -> DataFrame:
+    schema = f"{FEED_SCHEMA}, reason string, epoch int" if name == "quarantine" else f"{FEED_SCHEMA}, epoch int"
+    return spark.read.schema(schema).parquet(f"{state_root}/{name}")
 
 
 def run_feed_upsert_stream(
-    spark: SparkSession, base: str, lines_path: str, state_root: str, checkpoint: str, max_files_per_trigger: int | None = None, available_now: bool = True
+    spark: SparkSession, lines_path: str, state_root: str, checkpoint: str, max_files_per_trigger: int | None = None, available_now: bool = True
 ):
     """Start the continuous feed upsert; returns the streaming query."""
     reader = spark.readStream.schema(FEED_SCHEMA)
@@ -80,29 +91,30 @@ def run_feed_upsert_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = stream_source(spark, reader, lines_path)
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, epoch: apply_feed_batch(spark, base, state_root, df, epoch)
+        lambda df, epoch: apply_feed_batch(spark, state_root, df, epoch)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def feed_stream_result(spark: SparkSession, base: str, state_root: str) -> DataFrame:
-    table_root = f"{state_root}/table"
-    return current_table(spark, table_root) if current_version(spark, table_root) else raw_transactions(spark, base)
+    """The transaction table with every record that the stream has written so far."""
+    return merge_candidates(raw_transactions(spark, base), spark.read.parquet(f"{state_root}/records").drop("epoch"))
 
 
 def feed_stream_quarantine(spark: SparkSession, state_root: str) -> DataFrame:
-    """Invalid lines among everything landed so far (re-derived, so late headers are honoured)."""
-    landed = spark.read.parquet(f"{state_root}/landed").drop("epoch").dropDuplicates(["file_name", "line_no"])
-    return parse_feed_lines(landed)[1]
+    """Invalid lines so far, with those whose file still has no header."""
+    headers = _stored_lines(spark, state_root, "headers")
+    orphans = parse_feed_lines(_stored_lines(spark, state_root, "waiting").join(headers, "file_name", "left_anti"))[1]
+    return _stored_lines(spark, state_root, "quarantine").drop("epoch").unionByName(orphans).dropDuplicates(["file_name", "line_no"])
 
 
 def stream_feed_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """Apply the whole feed as a stream to the transaction table and return the final table."""
+    """Apply the whole feed as a stream, publish the resulting transaction table and return it."""
     root = _scratch(spark, "feed-upsert")
-    q = run_feed_upsert_stream(spark, base, table_path(base, "txn_feed_lines"), f"{root}/state", f"{root}/checkpoint")
+    q = run_feed_upsert_stream(spark, table_path(base, "txn_feed_lines"), f"{root}/state", f"{root}/checkpoint")
     q.awaitTermination()
-    return feed_stream_result(spark, base, f"{root}/state")
+    return spark.read.parquet(publish_table(feed_stream_result(spark, base, f"{root}/state"), f"{root}/table"))
 
 
 # --- daily counts -----------------------------------------------------------------------------
@@ -236,18 +248,14 @@ SELECT * FROM s WHERE risk_score >= 4"""
 
 
 def stream_score_and_tier(spark: SparkSession, base: str, model_id: int = 203) -> DataFrame:
-    """Score arriving transactions with the saved production model and assign review tiers.
+    """Score arriving transactions with a saved model and assign review tiers.
 
     The model must be registered and deployed in ``model_registry``.  Scores
     use the model's fitted cut-offs, so a row gets the same score in any batch.
     """
-    from riskweave.ml.models import load_model, production_model_path
-    from riskweave.sources.tables import read_table
+    from riskweave.ml.models import load_model, saved_model_path
 
-    reg = read_table(spark, base, "model_registry").where((F.col("model_id") == model_id) & F.col("is_deployed")).limit(1).collect()
-    if not reg:
-        raise ValueError(f"model {model_id} is not a deployed model in the registry")
-    model = load_model(production_model_path(spark, base)[0])
+    model = load_model(saved_model_path(spark, base, model_id, deployed=True))
     root = _scratch(spark, "score-stream")
     q = run_score_stream(spark, base, model, model_id, f"{root}/out", f"{root}/checkpoint")
     q.awaitTermination()

@@ -5,7 +5,9 @@ import os
 import duckdb
 from pyspark.sql import functions as F
 
+from riskweave.config import TXN_COLUMNS
 from riskweave.sources import feed
+from riskweave.sources.tables import raw_transactions
 from riskweave.streaming import jobs
 from tests.helpers import assert_same_rows
 
@@ -32,11 +34,11 @@ def test_feed_stream_equals_batch_upsert(spark, sf001):
 def test_feed_stream_survives_restart_and_batch_splits(spark, sf001, tmp_path):
     src = _split_feed(sf001, str(tmp_path / "feed"))
     state, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
-    q = jobs.run_feed_upsert_stream(spark, sf001, src, state, ckpt, max_files_per_trigger=1)
+    q = jobs.run_feed_upsert_stream(spark, src, state, ckpt, max_files_per_trigger=1)
     q.awaitTermination()
     # A second start on the same checkpoint finds nothing new and must not change the table.
     before = jobs.feed_stream_result(spark, sf001, state)
-    q = jobs.run_feed_upsert_stream(spark, sf001, src, state, ckpt, max_files_per_trigger=1)
+    q = jobs.run_feed_upsert_stream(spark, src, state, ckpt, max_files_per_trigger=1)
     q.awaitTermination()
     after = jobs.feed_stream_result(spark, sf001, state)
     batch = feed.upsert_feed_into_transactions(spark, sf001)
@@ -47,6 +49,22 @@ def test_feed_stream_survives_restart_and_batch_splits(spark, sf001, tmp_path):
     assert q_stream.exceptAll(q_batch).count() == 0 and q_batch.exceptAll(q_stream).count() == 0
 
 
+def test_tied_feed_records_win_by_file_name_whatever_arrives_first(spark, sf001, tmp_path):
+    # Made-up feed: two files change one stored transaction at the same time; one header comes after its record.
+    row = {k: "" if v is None else str(v) for k, v in raw_transactions(spark, sf001).limit(1).first().asDict().items()}
+    row |= {"transaction_date": "2025-01-05", "received_at": "2031-01-01 00:00:00"}
+    header = ",".join(TXN_COLUMNS)
+    record = {name: ",".join(str(amount) if c == "transaction_amount" else row[c] for c in TXN_COLUMNS) for name, amount in (("a.csv", 111.0), ("b.csv", 222.0))}
+    batches = [[("b.csv", 2, record["b.csv"])], [("b.csv", 1, header)], [("a.csv", 1, header), ("a.csv", 2, record["a.csv"]), ("c.csv", 2, "no header")]]
+    for order in ([0, 1, 2], [2, 0, 1], [1, 2, 0]):
+        state = str(tmp_path / "".join(map(str, order)))
+        for epoch, i in enumerate(order):
+            jobs.apply_feed_batch(spark, state, spark.createDataFrame(batches[i], jobs.FEED_SCHEMA), epoch)
+        merged = jobs.feed_stream_result(spark, sf001, state).where(F.col("transaction_id") == row["transaction_id"]).collect()
+        assert [r["transaction_amount"] for r in merged] == [222.0]
+        assert [r["file_name"] for r in jobs.feed_stream_quarantine(spark, state).collect()] == ["c.csv"]
+
+
 def test_daily_counts_match_sql(spark, sf001):
     assert_same_rows(jobs.stream_daily_fraud_counts(spark, sf001), jobs.STREAM_DAILY_FRAUD_COUNTS_SQL, sf001)
 
