@@ -105,10 +105,11 @@ class IsolationForestModel:
             self.trees.append(
                 (g["feature"].to_numpy(), g["threshold"].to_numpy(), g["left"].to_numpy(), g["right"].to_numpy(), g["size"].to_numpy())
             )
+        self.leaf_paths = [np.array([average_path(s) for s in tree[-1]]) for tree in self.trees]
 
     def path_lengths(self, x: np.ndarray) -> np.ndarray:
         total = np.zeros(x.shape[0])
-        for feature, threshold, left, right, size in self.trees:
+        for (feature, threshold, left, right, _), leaf_path in zip(self.trees, self.leaf_paths):
             node = np.zeros(x.shape[0], dtype=np.int64)
             depth = np.zeros(x.shape[0])
             active = feature[node] >= 0
@@ -119,8 +120,7 @@ class IsolationForestModel:
                 node[idx] = np.where(go_left, left[node[idx]], right[node[idx]])
                 depth[idx] += 1
                 active = feature[node] >= 0
-            leaf_sizes = size[node]
-            total += depth + np.array([average_path(s) for s in leaf_sizes])
+            total += depth + leaf_path[node]
         return total / max(len(self.trees), 1)
 
     def score_samples(self, x: np.ndarray) -> np.ndarray:
@@ -149,6 +149,23 @@ def fit_isolation_forest(rows: DataFrame, n_trees: int = 100, sample_size: int =
     return IsolationForestModel(nodes, sample_size)
 
 
+def save_forest(spark: SparkSession, model: IsolationForestModel, path: str) -> None:
+    """Write the node table, sample size and score offset of a fitted forest."""
+    nodes = [
+        (t, n, int(f), float(cut), int(left), int(right), int(size), model.sample_size, model.offset)
+        for t, tree in enumerate(model.trees)
+        for n, (f, cut, left, right, size) in enumerate(zip(*tree))
+    ]
+    spark.createDataFrame(nodes, f"{NODE_SCHEMA}, sample_size int, offset double").write.mode("overwrite").parquet(path)
+
+
+def load_forest(spark: SparkSession, path: str) -> IsolationForestModel:
+    """A saved forest, which gives any row the score it had before saving."""
+    nodes = spark.read.parquet(path).toPandas()
+    offset = nodes["offset"].iloc[0]
+    return IsolationForestModel(nodes, int(nodes["sample_size"].iloc[0]), None if pd.isna(offset) else float(offset))
+
+
 def contamination_offset(scores: DataFrame, contamination: float) -> DataFrame:
     """One-row table with the ``contamination`` quantile of the training scores (linear interpolation)."""
     longdf = scores.select(F.lit("s").alias("g"), F.col("score_sample").alias("value"))
@@ -164,9 +181,14 @@ def numeric_rows(df: DataFrame, cols=NUMERIC_COLUMNS) -> DataFrame:
 
 def isolation_outliers(spark: SparkSession, base: str, n_trees: int = 100, contamination: float = 0.05, seed: int = 42) -> DataFrame:
     """Isolation score and flag for every complete row on the ten numeric columns."""
+    from riskweave.ml.models import scratch_dir
+
     rows = numeric_rows(transactions(spark, base)).persist()
     model = fit_isolation_forest(rows, n_trees, 256, seed)
-    scored = model.score(rows)
+    path = scratch_dir(spark, "isolation-scores")  # scored once: the quantile reads the scores several times
+    model.score(rows).write.parquet(path)
+    rows.unpersist()
+    scored = spark.read.parquet(path)
     x = scored.crossJoin(F.broadcast(contamination_offset(scored, contamination)))
     iso = F.col("score_sample") - F.col("_offset")
     return x.select("transaction_id", iso.alias("iso_score"), F.when(iso < 0, -1).otherwise(1).cast("int").alias("iso_anomaly"))
@@ -182,15 +204,12 @@ def train_isolation_job(spark: SparkSession, base: str, out_dir: str, n_trees: i
     encoder = FeatureEncoder(layout="tree_v1", treeMissing=float("nan")).fit(train)
     train_vec = encoder.transform_array(train).select("transaction_id", "features").persist()
     model = fit_isolation_forest(train_vec, n_trees, 256, seed)
-    offset = contamination_offset(model.score(train_vec), contamination)
+    model.score(train_vec).write.mode("overwrite").parquet(f"{out_dir}/training_scores")
+    model.offset = contamination_offset(spark.read.parquet(f"{out_dir}/training_scores"), contamination).first()[0]
     encoder.write().overwrite().save(f"{out_dir}/encoder")
-    nodes = [(i, int(n), int(f), float(t), int(lf), int(r), int(sz)) for i, tr in enumerate(model.trees) for n, (f, t, lf, r, sz) in enumerate(zip(*tr))]
-    spark.createDataFrame(nodes, NODE_SCHEMA).write.mode("overwrite").parquet(f"{out_dir}/forest")
-    offset.write.mode("overwrite").parquet(f"{out_dir}/offset")
+    save_forest(spark, model, f"{out_dir}/forest")
     val_vec = encoder.transform_array(val).select("transaction_id", "is_fraud", "features")
-    scored = model.score(val_vec).crossJoin(F.broadcast(spark.read.parquet(f"{out_dir}/offset")))
-    s = F.col("score_sample") - F.col("_offset")
-    scored = scored.withColumn("_s", s)
+    scored = load_forest(spark, f"{out_dir}/forest").score(val_vec).withColumn("_s", F.col("score_sample") - F.lit(model.offset))
     rng = scored.agg(F.max("_s").alias("_mx"), F.min("_s").alias("_mn"))
     prob = F.when(F.col("_mx") > F.col("_mn"), (F.col("_mx") - F.col("_s")) / (F.col("_mx") - F.col("_mn"))).otherwise(F.lit(0.0))
     labels = val.select("transaction_id", "is_fraud")

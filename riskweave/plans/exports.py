@@ -19,6 +19,14 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode("overwrite").option("header", True).csv(path)
 
 
+def publish(df: DataFrame, path: str, single_file: bool = False) -> DataFrame:
+    """Compute a result once, export it as headed CSV and return its stored rows."""
+    df.write.mode("overwrite").parquet(f"{path}_rows")
+    stored = df.sparkSession.read.parquet(f"{path}_rows")
+    write_csv(stored, path, single_file)
+    return stored
+
+
 def audit_export(spark: SparkSession, path: str) -> DataFrame:
     """Re-read a headed CSV export: its row count, column count and the columns holding nulls."""
     df = spark.read.option("header", True).csv(path)
@@ -34,20 +42,17 @@ def run_final_evaluation(spark: SparkSession, base: str, out: str, rate_band=(1.
     rate = scored.select("transaction_id", "is_fraud").dropDuplicates(["transaction_id"]).agg(F.avg(F.col("is_fraud").cast("double")) * 100).first()[0]
     if rate is None or not (rate_band[0] <= rate <= rate_band[1]):
         raise CheckFailed(f"test fraud rate {rate} outside {rate_band}")
-    table = evaluation.final_model_evaluation(spark, base)
-    write_csv(table, f"{out}/test_set_comparison", single_file=True)
-    return table
+    return publish(evaluation.final_model_evaluation(spark, base), f"{out}/test_set_comparison", single_file=True)
 
 
 def run_threshold_table(spark: SparkSession, base: str, out: str) -> DataFrame:
-    table = evaluation.threshold_decision_table(spark, base)
-    write_csv(table, f"{out}/threshold_decision_table", single_file=True)
-    return table
+    return publish(evaluation.threshold_decision_table(spark, base), f"{out}/threshold_decision_table", single_file=True)
 
 
 def run_export_risk_tiers(spark: SparkSession, base: str, out: str, edges=TIER_EDGES, model_id: int = PRODUCTION_MODEL_ID) -> DataFrame:
     """Publish the score export and dashboard extract, check tier 1, and audit the export."""
-    tiers = evaluation.export_risk_tiers(spark, base, edges, model_id)
+    evaluation.export_risk_tiers(spark, base, edges, model_id).write.mode("overwrite").parquet(f"{out}/tiers")
+    tiers = spark.read.parquet(f"{out}/tiers")
     write_csv(tiers, f"{out}/score_export")
     extract = transactions(spark, base).select("transaction_id", *RAW_FEATURES).join(tiers, "transaction_id")
     write_csv(extract.select(*RAW_FEATURES, "is_fraud", "fraud_probability", "risk_tier"), f"{out}/dashboard_extract")

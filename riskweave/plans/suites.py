@@ -133,7 +133,7 @@ def _validation_row(name: str, scored: DataFrame) -> DataFrame:
 
 def run_model_training(spark: SparkSession, base: str, out: str, boosted_trees: int = 300) -> DataFrame:
     """Check, split, train and save every candidate model; return the validation comparison."""
-    checks.check_input_contract(spark, base, strict=False)
+    checks.check_input_contract(spark, base, strict=False).write.mode("overwrite").parquet(f"{out}/input_checks")
     val_scores = {
         "logistic_regression": models.train_logistic_job(spark, base, f"{out}/logistic"),
     }
