@@ -27,14 +27,19 @@ def _central_moments(longdf: DataFrame, part) -> DataFrame:
     )
 
 
+def _corrected_skewness() -> Column:
+    """Bias-corrected skewness from ``_central_moments``; null below 4 values or when all are equal."""
+    n = F.col("n").cast("double")
+    return F.when((F.col("n") >= 4) & (F.col("m2") > 0), F.col("g1") * F.sqrt(n * (n - 1)) / (n - 2))
+
+
 def shape_stats(spark: SparkSession, base: str, cols=NUMERIC_COLUMNS) -> DataFrame:
     """Bias-corrected skewness and excess kurtosis with a skew label."""
     m = _central_moments(long_values(transactions(spark, base), cols), ["column_name"])
     n = F.col("n").cast("double")
     ok = (F.col("n") >= 4) & (F.col("m2") > 0)
-    skew = F.when(ok, F.col("g1") * F.sqrt(n * (n - 1)) / (n - 2))
     kurt = F.when(ok, ((n + 1) * F.col("g2") + 6) * (n - 1) / ((n - 2) * (n - 3)))
-    x = m.select("column_name", skew.alias("skewness"), kurt.alias("kurtosis"))
+    x = m.select("column_name", _corrected_skewness().alias("skewness"), kurt.alias("kurtosis"))
     a = F.abs(F.col("skewness"))
     label = F.when(a < 0.5, "Roughly symmetric").when(a < 1, "Moderately skewed").when(a.isNotNull(), "Highly skewed")
     return x.withColumn("skew_label", label)
@@ -89,7 +94,12 @@ def omnibus_normality(spark: SparkSession, base: str, cols=NUMERIC_COLUMNS) -> D
 
 def class_histograms(spark: SparkSession, base: str, cols=NUMERIC_COLUMNS, bins: int = 50) -> DataFrame:
     """Per-class density histograms over each class's own range; empty bins included."""
-    longdf = long_values(transactions(spark, base), cols, ["is_fraud"])
+    return histograms(long_values(transactions(spark, base), cols, ["is_fraud"]), bins)
+
+
+def histograms(longdf: DataFrame, bins: int = 50) -> DataFrame:
+    """Density histogram of the values of each column and class of a long table (column_name, is_fraud, value)."""
+    spark = longdf.sparkSession
     part = ["column_name", "is_fraud"]
     rng = longdf.groupBy(*part).agg(F.min("value").alias("_mn"), F.max("value").alias("_mx"), F.count("value").alias("_n"))
     same = F.col("_mn") == F.col("_mx")
@@ -122,6 +132,41 @@ def class_histograms(spark: SparkSession, base: str, cols=NUMERIC_COLUMNS, bins:
     ).orderBy(*part, "bin")
 
 
+#: How each heavy-tailed column is treated: its highest value, or None for the logarithm of 1 + x.
+TAIL_TREATMENTS = {"transaction_amount": None, "account_balance": None, "distance_from_home_km": 92.0, "time_since_last_txn_hrs": 55.0}
+
+
+def treated_values(txns: DataFrame, treatments: dict[str, float | None] = TAIL_TREATMENTS) -> DataFrame:
+    """Long table (is_fraud, column_name, treatment, before, value, over); ``value`` is null where a row is left out."""
+
+    def one(name: str, limit: float | None) -> Column:
+        x = F.col(name).cast("double")
+        x = F.when(~F.isnan(x), x)
+        value = F.when(x > -1, F.log1p(x)) if limit is None else F.when(x.isNotNull(), F.least(x, F.lit(limit)))
+        over = F.lit(False) if limit is None else F.coalesce(x > limit, F.lit(False))
+        kind = F.lit("log" if limit is None else "clip")
+        return F.struct(F.lit(name).alias("column_name"), kind.alias("treatment"), x.alias("before"), value.alias("value"), over.alias("over"))
+
+    return txns.select("is_fraud", F.inline(F.array(*(one(*t) for t in treatments.items()))))
+
+
+def treatment_effect(treated: DataFrame) -> DataFrame:
+    """Per column and class: rows used, left out and clipped, and the skewness before and after treatment."""
+    part = ["column_name", "is_fraud"]
+    used = treated.where(F.col("value").isNotNull())
+    skew = lambda df, name: _central_moments(df, part).select(*part, _corrected_skewness().alias(name))
+    counts = treated.groupBy(*part, "treatment").agg(
+        F.count("value").alias("row_count"), F.count_if(F.col("value").isNull()).alias("left_out"), F.count_if("over").alias("clipped")
+    )
+    before = skew(used.select(*part, F.col("before").alias("value")), "skew_before")
+    return counts.join(before, part, "left").join(skew(used, "skew_after"), part, "left")
+
+
+def heavy_tail_treatment(spark: SparkSession, base: str) -> DataFrame:
+    """Whether logarithms and clipping tame the skew of the four heavy-tailed columns, per class."""
+    return treatment_effect(treated_values(transactions(spark, base)))
+
+
 def class_box_stats(spark: SparkSession, base: str, col: str = "transaction_amount") -> DataFrame:
     """Quartiles, whiskers (last values within 1.5 IQR) and outlier count per class."""
     df = transactions(spark, base).select("is_fraud", F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
@@ -211,3 +256,14 @@ g AS (SELECT e.*, x.bin::INT AS bin FROM e, range(1, 51) x(bin))
 SELECT g.column_name, g.is_fraud, g.bin, lo + (g.bin - 1) * w AS bin_lower, CASE WHEN g.bin >= 50 THEN hi ELSE lo + g.bin * w END AS bin_upper,
        coalesce(row_count, 0) AS row_count, coalesce(row_count, 0) / (n * w) AS density
 FROM g LEFT JOIN c USING (column_name, is_fraud, bin)"""
+
+_TREATED = " UNION ALL ".join(
+    f"SELECT is_fraud, '{c}' AS column_name, {f"'log' AS treatment, CASE WHEN {c} > -1 AND NOT isnan({c}) THEN {c} END AS b, false AS o, CASE WHEN {c} > -1 AND NOT isnan({c}) THEN ln(1 + {c}) END AS v" if limit is None else f"'clip' AS treatment, CASE WHEN NOT isnan({c}) THEN {c} END AS b, coalesce({c} > {limit} AND NOT isnan({c}), false) AS o, CASE WHEN NOT isnan({c}) THEN least({c}, {limit}) END AS v"} FROM t"
+    for c, limit in TAIL_TREATMENTS.items()
+)
+HEAVY_TAIL_TREATMENT_SQL = f"""WITH {q.UNIQUE_TXNS},
+l AS ({_TREATED})
+SELECT column_name, is_fraud, treatment, count(v) AS row_count, count(*) - count(v) AS left_out, count(*) FILTER (WHERE o) AS clipped,
+       CASE WHEN count(v) >= 4 AND min(b) < max(b) THEN skewness(b) END AS skew_before,
+       CASE WHEN count(v) >= 4 AND min(v) < max(v) THEN skewness(v) END AS skew_after
+FROM l GROUP BY 1, 2, 3"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from riskweave.config import DECISION_THRESHOLDS, PRODUCTION_MODEL_ID, REVIEW_SCENARIOS, TIER_1, TIER_2, TIER_3, TIER_EDGES
 from riskweave.functions.columns import half_up, pct_half_up, risk_score
 from riskweave.operators import sqltext
-from riskweave.operators.ranking import cumulative_counts, exact_quantiles_long, floor_rate, quantile_columns, top_k_capture
+from riskweave.operators.ranking import cumulative_counts, exact_quantiles_long, floor_rate, quantile_columns, rank_rows, top_k_capture
 from riskweave.operators.rules import capture_and_lift, queue_capture
 from riskweave.sources.scores import SCORED_SQL, scored_transactions
 from riskweave.sources.tables import read_table, transactions
@@ -118,6 +118,59 @@ def final_model_evaluation(spark: SparkSession, base: str, rate: float = 0.10) -
     ).orderBy("Model")
 
 
+def review_queue(scored: DataFrame, escalate: float = 0.60, capacity: float = 0.27) -> DataFrame:
+    """Positions of the rows (transaction_id, fraud_probability, risk_score, is_fraud) that get reviewed.
+
+    Scores from ``escalate`` on come first, highest first, and all of them are queued.  Up to the share
+    ``capacity`` of all rows, those with the highest risk_score follow.  Ties go by transaction_id.
+    """
+    by_model = F.col("fraud_probability") >= escalate
+    rows = scored.withColumn("queue_source", F.when(by_model, "model").otherwise("rules"))
+    worth = F.when(by_model, F.col("fraud_probability")).otherwise(F.col("risk_score").cast("double"))
+    ranked = rank_rows(rows, [], [F.asc("queue_source"), worth.desc(), F.asc("transaction_id")], "queue_position")
+    places = ranked.agg(floor_rate(F.count(F.lit(1)), capacity)).first()[0]
+    queued = ranked.where((F.col("queue_source") == "model") | (F.col("queue_position") <= places))
+    return queued.select("transaction_id", F.col("queue_position").cast("long"), "queue_source", "fraud_probability", "risk_score", "is_fraud")
+
+
+def combined_review_queue(spark: SparkSession, base: str, escalate: float = 0.60, capacity: float = 0.27, model_id: int = PRODUCTION_MODEL_ID) -> DataFrame:
+    """The review queue of the test set: the production model's top tier, then the highest rule scores."""
+    scored = scored_transactions(spark, base, "test", [model_id]).select("transaction_id", "fraud_probability", "is_fraud")
+    rules = transactions(spark, base).select("transaction_id", risk_score().alias("risk_score"))
+    return review_queue(scored.join(rules, "transaction_id"), escalate, capacity)
+
+
+def queue_summary(queue: DataFrame) -> DataFrame:
+    """Rows, fraud caught and precision of each source of a review queue."""
+    return queue.groupBy("queue_source").agg(
+        F.count(F.lit(1)).alias("transactions"), F.count_if(_fraud()).alias("fraud_caught"), F.avg(_fraud().cast("double")).alias("precision")
+    )
+
+
+def reevaluate(scored: DataFrame, updated: DataFrame, rate: float = 0.10, tol: float = 0.01) -> DataFrame:
+    """Average precision and top-rate capture of each model under the labels it had and those in ``updated``.
+
+    ``updated`` is a transaction table; a transaction without a label there keeps its old one.
+    """
+    labels = updated.select("transaction_id", F.col("is_fraud").alias("_new"))
+    both = scored.join(labels, "transaction_id", "left").withColumn("_new", F.coalesce("_new", "is_fraud"))
+    states = F.array(*(F.struct(F.lit(s).alias("state"), F.col(c).alias("is_fraud")) for s, c in (("before", "is_fraud"), ("after", "_new"))))
+    changed = (~F.col("is_fraud").eqNullSafe(F.col("_new"))).alias("changed")
+    rows = both.select("Model", "transaction_id", "fraud_probability", changed, F.inline(states))
+    g = ["Model", "state"]
+    counts = rows.groupBy(*g).agg(F.count_if("changed").alias("changed"))
+    captured = queue_capture(rows, "fraud_probability", rate, g)
+    per = ranking_areas(rows, g).join(counts, g).join(captured.select(*g, F.try_divide(F.col("fraud_caught") * 100.0, F.col("P").cast("double")).alias("captured")), g)
+    value = lambda name, state: F.max(F.when(F.col("state") == state, F.col(name)))
+    wide = {"fraud": "P", "auc_pr": "AUC_PR", "fraud_10pct": "captured"}
+    out = per.groupBy("Model").agg(
+        F.max("N").alias("transactions"),
+        F.max("changed").alias("changed_labels"),
+        *(value(column, state).alias(f"{name}_{state}") for name, column in wide.items() for state in ("before", "after")),
+    )
+    return out.withColumn("passed", F.abs(F.col("auc_pr_after") - F.col("auc_pr_before")) <= tol)
+
+
 def threshold_table(scored: DataFrame, thresholds=DECISION_THRESHOLDS, group=("Model",)) -> DataFrame:
     """Flagged, caught and cost at each threshold, one aggregate for all thresholds."""
     g = list(group)
@@ -534,3 +587,12 @@ x AS (SELECT m.*, k.k, (SELECT count(*) FROM mr WHERE is_fraud = 1 AND r <= k.k)
 SELECT mc * 100.0 / p AS model_capture_pct, (mc / mf) / (p / n) AS model_lift, rc * 100.0 / p AS rules_capture_pct,
        (rc / k) / (p / n) AS rules_lift, bc * 100.0 / p AS model_capture_at_budget_pct,
        mc * 100.0 / p - rc * 100.0 / p AS capture_gain_pp, (mc / mf) / (p / n) - (rc / k) / (p / n) AS lift_gain FROM x"""
+
+COMBINED_REVIEW_QUEUE_SQL = f"""WITH {SCORED_SQL},
+r AS (SELECT DISTINCT transaction_id, {sqltext.RISK_SCORE} AS risk_score FROM card_txns),
+s AS (SELECT sc.*, r.risk_score, CASE WHEN fraud_probability >= 0.60 THEN 'model' ELSE 'rules' END AS queue_source
+      FROM sc JOIN r USING (transaction_id) WHERE model_id = 203 AND eval_set = 'test'),
+o AS (SELECT *, row_number() OVER (ORDER BY queue_source, CASE queue_source WHEN 'model' THEN fraud_probability ELSE risk_score END DESC, transaction_id) AS queue_position,
+             count(*) OVER () AS n FROM s)
+SELECT transaction_id, queue_position, queue_source, fraud_probability, risk_score, is_fraud FROM o
+WHERE queue_source = 'model' OR queue_position <= n * 27 // 100"""

@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskweave.config import TXN_COLUMNS
 from riskweave.ml import explain
 from riskweave.ml.models import SEED, scratch_dir
-from riskweave.operators import checks, evaluation
+from riskweave.operators import behavior, checks, distributions, evaluation
 from riskweave.operators.sampling import build_model_splits
 from riskweave.plans import exports
 from riskweave.sources import feed, tables
+from riskweave.sources.scores import scored_transactions
 
 
 def final_model_evaluation(spark: SparkSession, base: str) -> DataFrame:
@@ -70,3 +72,54 @@ def model_splits(spark: SparkSession, base: str, seed: int = SEED) -> DataFrame:
     stored = spark.read.parquet(f"{out}/rows").select("transaction_id", F.col("split").cast("string").alias("split"), "is_fraud")
     checks.split_balance(stored).write.parquet(f"{out}/balance")
     return stored
+
+
+def publish_snapshot(spark: SparkSession, base: str, table_root: str) -> DataFrame:
+    """Replace the snapshot under ``table_root`` by ``card_txns`` with each transaction once, as stored.
+
+    The new version is committed only if it holds one row for every distinct transaction id.
+    """
+    expected = tables.raw_transactions(spark, base).select("transaction_id").distinct().count()
+
+    def complete(written: DataFrame) -> None:
+        if (rows := written.count()) != expected:
+            raise checks.CheckFailed(f"snapshot holds {rows} rows for {expected} transaction ids")
+
+    feed.publish_table(tables.transactions(spark, base).select(*TXN_COLUMNS), table_root, complete)
+    return feed.current_table(spark, table_root)
+
+
+def write_unique_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """The de-duplicated transaction snapshot, published and read back."""
+    return publish_snapshot(spark, base, f"{scratch_dir(spark, 'snapshot')}/card_txns")
+
+
+def customer_behavior_features(spark: SparkSession, base: str) -> DataFrame:
+    """Customer baselines and velocity of every transaction, written as a feature table and read back."""
+    path = f"{scratch_dir(spark, 'behavior')}/features"
+    behavior.customer_behavior_features(spark, base).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def heavy_tail_treatment(spark: SparkSession, base: str) -> DataFrame:
+    """Skewness of the heavy-tailed columns before and after treatment, with histograms of the treated values beside it."""
+    treated = distributions.treated_values(tables.transactions(spark, base))
+    used = treated.where("value is not null").select("column_name", "is_fraud", "value")
+    distributions.histograms(used).write.parquet(f"{scratch_dir(spark, 'heavy-tails')}/histograms")
+    return distributions.treatment_effect(treated)
+
+
+def combined_review_queue(spark: SparkSession, base: str) -> DataFrame:
+    """The written review queue, with a summary of its two sources beside it."""
+    out = scratch_dir(spark, "review-queue")
+    evaluation.combined_review_queue(spark, base).write.parquet(f"{out}/queue")
+    queue = spark.read.parquet(f"{out}/queue")
+    exports.write_csv(evaluation.queue_summary(queue), f"{out}/summary", single_file=True)
+    return queue
+
+
+def reevaluate_after_label_updates(spark: SparkSession, base: str) -> DataFrame:
+    """The deployed models under the labels before and after the feed, also published as CSV."""
+    out = scratch_dir(spark, "label-updates")
+    updated = feed.run_upsert_job(spark, base, f"{out}/card_txns", f"{out}/quarantine")
+    return exports.publish(evaluation.reevaluate(scored_transactions(spark, base, "test"), updated), f"{out}/reevaluation", single_file=True)

@@ -18,6 +18,7 @@ table.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,9 +143,11 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def publish_table(df: DataFrame, table_root: str) -> str:
+def publish_table(df: DataFrame, table_root: str, check: Callable[[DataFrame], None] | None = None) -> str:
     """Write a new version of a table, then commit it with a marker file.
 
+    ``check`` sees the written version first; if it raises, the version is never committed.
+
     The version folder is complete before its marker is created, and creating
     one file is atomic on every Hadoop file system, so readers see the old or
     the new table, never a mix.  A job that stops midway leaves the previous
@@ -155,6 +158,8 @@ def publish_table(df: DataFrame, table_root: str) -> str:
     version = f"v-{stamp}-{uuid.uuid4().hex[:12]}"
     path = f"{table_root.rstrip('/')}/{version}"
     df.write.mode("errorifexists").parquet(path)
+    if check:
+        check(spark.read.parquet(path))
     fs, marker = _fs(spark, f"{table_root.rstrip('/')}/_commits/{version}")
     fs.create(marker, False).close()
     return path
