@@ -41,7 +41,7 @@ from riskweave.ml.trees import extract_ensemble
 from riskweave.operators.evaluation import ranking_areas
 from riskweave.operators.sampling import assign_splits, stratified_quota_sample
 from riskweave.session import ensure_checkpoint_dir
-from riskweave.sources.tables import read_table, transactions
+from riskweave.sources.tables import read_table, table_state, transactions
 
 SEED = 42
 POSITIVE_WEIGHT = 17.0
@@ -200,7 +200,10 @@ def train_boosted_job(spark: SparkSession, base: str, out_dir: str, trees: int =
 
 def train_boosted_models(spark: SparkSession, base: str) -> DataFrame:
     """Validation scores of boosted models V1 and V2 (artifacts saved to a scratch folder)."""
-    return train_boosted_job(spark, base, scratch_dir(spark, "boosted"))
+    out = scratch_dir(spark, "boosted")
+    scores = train_boosted_job(spark, base, out)
+    _SAVED.update({(table_state(spark, base, "card_txns"), name): f"{out}/{name}" for name in BOOSTED_VARIANTS})
+    return scores
 
 
 def round_margins(spark: SparkSession, model: PipelineModel, val_vectors: DataFrame, n_features: int) -> DataFrame:
@@ -300,12 +303,13 @@ def fit_boosted_early_stop(train: DataFrame, val: DataFrame, max_trees: int = 10
     return final, names, seconds, {"best_round": best_round, "best_val_auc_pr": best_ap, "stopped_round": stopped_at, "history": history}
 
 
-_PRODUCTION: dict[str, tuple[str, list[str], dict]] = {}
+#: Fitted models of this process by the state of the table that they were trained on.
+_PRODUCTION: dict[tuple, tuple[str, list[str], dict]] = {}
 
 
 def production_model_path(spark: SparkSession, base: str) -> tuple[str, list[str], dict]:
-    """Train the production model for a table folder once per process; later calls reuse the saved model."""
-    key = base.rstrip("/")
+    """Train the production model once per process and state of the transaction table; later calls reuse the saved model."""
+    key = table_state(spark, base, "card_txns")
     if key not in _PRODUCTION:
         path = scratch_dir(spark, "production")
         rows = labelled_splits(spark, base).persist()
@@ -322,7 +326,7 @@ def train_boosted_early_stop_job(spark: SparkSession, base: str, out_dir: str) -
     train, val = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "validation")
     model, names, seconds, info = fit_boosted_early_stop(train, val)
     save_model(model, names, f"{out_dir}/boosted_trees_v3", seconds, {k: v for k, v in info.items() if k != "history"})
-    _PRODUCTION.setdefault(base.rstrip("/"), (f"{out_dir}/boosted_trees_v3", names, info))
+    _PRODUCTION.setdefault(table_state(spark, base, "card_txns"), (f"{out_dir}/boosted_trees_v3", names, info))
     in_memory = probability_of_fraud(model.transform(val)).select("transaction_id", "is_fraud", "fraud_probability")
     reloaded = probability_of_fraud(load_model(f"{out_dir}/boosted_trees_v3").transform(val)).select("transaction_id", F.col("fraud_probability").alias("_p2"))
     diff = in_memory.join(reloaded, "transaction_id").agg(F.max(F.abs(F.col("fraud_probability") - F.col("_p2")))).first()[0]
@@ -348,23 +352,37 @@ def production_model(spark: SparkSession, base: str):
     return load_model(path), names, labelled_splits(spark, base), info
 
 
-def tree_importance(spark: SparkSession, base: str) -> DataFrame:
-    """Gain importance (mean gain of the splits using a feature, normalized) of the production model."""
-    model, names, _, _ = production_model(spark, base)
+def gain_ranking(spark: SparkSession, model: PipelineModel, names: list[str], engineered=ENGINEERED_GROUP) -> DataFrame:
+    """Every feature with its mean gain per split, normalized to sum to one, its rank and its group."""
     imp = extract_ensemble(spark, model.stages[-1], len(names)).average_gain().tolist()
     total = sum(imp) or 1.0
     df = spark.createDataFrame([(n, float(v) / total) for n, v in zip(names, imp)], "feature string, importance double")
-    group = F.when(F.col("feature").isin(*ENGINEERED_GROUP), "engineered").otherwise("raw")
+    group = F.when(F.col("feature").isin(*engineered), "engineered").otherwise("raw")
     return df.withColumn("rank", F.row_number().over(_rank_window("importance")).cast("int")).withColumn("feature_group", group).orderBy("rank")
 
 
+def tree_importance(spark: SparkSession, base: str) -> DataFrame:
+    """Gain importance (mean gain of the splits using a feature, normalized) of the production model."""
+    model, names, _, _ = production_model(spark, base)
+    return gain_ranking(spark, model, names)
+
+
+#: Engineered features of the first boosted model.
+V1_ENGINEERED_GROUP = ("high_risk_attempts", "night_international", "high_risk_merchant", "high_value_transaction")
+
+
+def group_importance(ranking: DataFrame) -> DataFrame:
+    """How many features each group has, and how much of the model rests on them."""
+    return ranking.groupBy("feature_group").agg(F.count(F.lit(1)).cast("int").alias("feature_count"), F.sum("importance").alias("total_importance"))
+
+
 def score_with(model: PipelineModel, rows: DataFrame, model_id: int) -> DataFrame:
     """Score rows with a fitted pipeline: (transaction_id, model_id, fraud_probability)."""
     scored = probability_of_fraud(model.transform(rows))
     return scored.select("transaction_id", F.lit(model_id).cast("long").alias("model_id"), "fraud_probability")
 
 
-_SAVED: dict[tuple[str, str], str] = {}
+_SAVED: dict[tuple[tuple, str], str] = {}
 
 
 def saved_model_path(spark: SparkSession, base: str, model_id: int, deployed: bool = False) -> str:
@@ -378,7 +396,12 @@ def saved_model_path(spark: SparkSession, base: str, model_id: int, deployed: bo
         return production_model_path(spark, base)[0]
     if name != "logistic_regression" and name not in BOOSTED_VARIANTS:
         raise ValueError(f"{name} gives no fraud probability for single transactions")
-    key = base.rstrip("/"), name
+    return trained_model_path(spark, base, name)
+
+
+def trained_model_path(spark: SparkSession, base: str, name: str) -> str:
+    """Folder of the fitted logistic regression or boosted variant ``name``, trained on first use and then reused."""
+    key = table_state(spark, base, "card_txns"), name
     if key not in _SAVED:
         train = labelled_splits(spark, base).where(F.col("split") == "train")
         model, names, seconds = fit_logistic(train) if name == "logistic_regression" else fit_boosted(train, BOOSTED_VARIANTS[name], gbt(300, 0.1))

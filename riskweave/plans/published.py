@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.config import TXN_COLUMNS
-from riskweave.ml import explain
+from riskweave.ml import explain, models
 from riskweave.ml.models import SEED, scratch_dir
 from riskweave.operators import behavior, checks, distributions, evaluation
 from riskweave.operators.sampling import build_model_splits
@@ -123,3 +123,10 @@ def reevaluate_after_label_updates(spark: SparkSession, base: str) -> DataFrame:
     out = scratch_dir(spark, "label-updates")
     updated = feed.run_upsert_job(spark, base, f"{out}/card_txns", f"{out}/quarantine")
     return exports.publish(evaluation.reevaluate(scored_transactions(spark, base, "test"), updated), f"{out}/reevaluation", single_file=True)
+
+
+def importance_by_group(spark: SparkSession, base: str) -> DataFrame:
+    """How much of the first boosted model rests on engineered features; the full ranking is published as CSV."""
+    path = models.trained_model_path(spark, base, "boosted_trees_v1")
+    ranking = models.gain_ranking(spark, models.load_model(path), models.load_meta(spark, path)["feature_names"], models.V1_ENGINEERED_GROUP)
+    return models.group_importance(exports.publish(ranking, f"{scratch_dir(spark, 'importance')}/ranking", single_file=True))

@@ -67,6 +67,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
 
 
+def table_state(spark: SparkSession, base: str, name: str) -> tuple[str, int, int]:
+    """Path, size and time of the last change of a stored table: different once its files are."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_path(base, name))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return str(path), fs.getContentSummary(path).getLength(), fs.getFileStatus(path).getModificationTime()
+
+
 def transactions(spark: SparkSession, base: str) -> DataFrame:
     """``card_txns`` with each transaction once (snapshots written by ``write_unique_snapshot`` are read as is)."""
     raw = raw_transactions(spark, base)

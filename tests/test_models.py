@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from riskweave.ml import explain, isolation, models
 from riskweave.operators.evaluation import ranking_areas
+from riskweave.plans import published
 
 
 def _auc(df):
@@ -64,3 +65,13 @@ def test_forest_importance(spark, sf001):
     rows = models.forest_importance(spark, sf001, sample=5000, trees=30).collect()
     assert len(rows) == 18 and abs(sum(r["importance"] for r in rows) - 1) < 1e-9
     assert "failed_attempts" in {r["feature"] for r in rows if r["rank"] <= 5}
+
+
+def test_importance_by_group_of_a_saved_model(spark, sf001, monkeypatch):
+    base = sf001.replace("sf0.01", "sf0.001")
+    monkeypatch.setattr(models, "gbt", lambda trees, step, real=models.gbt: real(3, step))  # 3 trees are enough here
+    groups = {r["feature_group"]: r for r in published.importance_by_group(spark, base).collect()}
+    assert (groups["engineered"]["feature_count"], groups["raw"]["feature_count"]) == (4, 51)
+    assert sum(r["total_importance"] for r in groups.values()) == pytest.approx(1, abs=1e-9)
+    assert models.trained_model_path(spark, base, "boosted_trees_v1") == models.trained_model_path(spark, base, "boosted_trees_v1")
+    models._SAVED.clear()  # the small model must not serve other tests
