@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.llm.components import connected_components
 from riskweave.llm.storage import materialize
 
 
@@ -36,11 +35,13 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     A passage belongs to the first message that wrote it.  A message answers the earlier message that
     wrote most of its least deeply quoted passages, the latest of several.  Messages whose quotes
     nobody wrote, null and empty texts, and messages without an id or time start conversations of
-    their own.  Rows that repeat an id are one message to those that quote it.
+    their own.  Rows that repeat an id are one message, sent at the earliest of their times.
     """
     parsed = messages.select("message_id", "sent_at", _passages(F.coalesce("text", F.lit(""))).alias("lines"))
     lines = parsed.where("message_id is not null and sent_at is not null").select("message_id", "sent_at", F.inline("lines")).where(F.trim("line") != "")
     lines = materialize(lines.select("message_id", "sent_at", "level", _fingerprint(F.col("line")).alias("passage")), "passages")
+    # one time per id: answers then always point back in time, so they can't form a circle
+    lines = lines.drop("sent_at").join(lines.groupBy("message_id").agg(F.min("sent_at").alias("sent_at")), "message_id")
 
     wrote = lines.where("level = 0").groupBy("passage").agg(F.min(F.struct("sent_at", "message_id")).alias("first"))
     quotes = lines.where("level > 0").join(wrote, "passage").where(F.col("first") < F.struct("sent_at", "message_id"))
@@ -56,8 +57,10 @@ def link_quotations(messages: DataFrame) -> DataFrame:
         if not above.where("moved").head(1):
             break
 
-    groups = connected_components(parents).withColumnsRenamed({"node": "message_id", "component": "conversation_id"})
-    placed = parents.join(above.select("message_id", "depth"), "message_id")
+    # every chain of answers now ends at the message that started its conversation
+    starts = above.groupBy("at").agg(F.min("message_id").alias("least")).select("at", F.least("at", "least").alias("conversation_id"))
+    replies = above.join(starts, "at").join(parents, "message_id").select("message_id", "conversation_id", "parent_id", "depth")
+    placed = replies.unionByName(starts.withColumnRenamed("at", "message_id"), allowMissingColumns=True)
     own = F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["line"]), "\n")
-    found = parsed.select("message_id", "sent_at", F.trim(F.regexp_replace(own, r"^\s+|\s+$", "")).alias("text")).join(groups, "message_id", "left").join(placed, "message_id", "left")
+    found = parsed.select("message_id", "sent_at", F.trim(F.regexp_replace(own, r"^\s+|\s+$", "")).alias("text")).join(placed, "message_id", "left")
     return found.select("message_id", "sent_at", F.coalesce("conversation_id", "message_id").alias("conversation_id"), "parent_id", F.coalesce("depth", F.lit(0)).alias("depth"), "text")

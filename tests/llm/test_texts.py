@@ -101,3 +101,10 @@ def test_quotations(spark):
     assert by_id["a"] == ("a", None, 0, "Shall we meet?\nMonday suits me.")
     assert by_id["b"] == ("a", "a", 1, "Yes.") and by_id["c"] == ("a", "b", 2, "No.") and by_id["d"] == ("a", "a", 1, "Why?")
     assert by_id["e"] == ("e", None, 0, "Hello") and by_id["f"] == ("f", None, 0, "") and by_id[None] == (None, None, 0, "who") and by_id["g"] == ("g", None, 0, "")
+
+
+def test_messages_that_share_an_id_cannot_answer_each_other_in_a_circle(spark):
+    # Made-up mail: "a" was sent twice, and its second copy quotes the answer to the first.
+    rows = [("a", 1, "first words"), ("b", 2, "> first words\nan answer"), ("a", 3, "> an answer\nmore")]
+    found = quotations.link_quotations(spark.createDataFrame(rows, "message_id string, sent_at int, text string")).collect()
+    assert {(r["message_id"], r["conversation_id"], r["parent_id"], r["depth"]) for r in found} == {("a", "a", None, 0), ("b", "a", "a", 1)}
