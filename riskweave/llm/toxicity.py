@@ -3,17 +3,16 @@
 Every coordinate has its own learning rate, and the L1 term keeps coordinates with little evidence
 at exactly zero, so the fitted model is a small sparse vector that each task can hold.
 
-Fitting reads a bounded sample of labelled documents, dealt into groups of about ``SHARD_ROWS``.
-Each group trains a model of its own in one task, and the models are averaged.
+Fitting reads a bounded sample of labelled documents.  They are hashed in parallel, then one task
+trains on all of them: L1 weighs a word's evidence from the whole sample, however thinly it is spread.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from math import ceil
+import tempfile
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +22,6 @@ from riskweave.llm.storage import append_columns, read_table
 
 #: Labelled documents that a fit reads at most, drawn by a hash of their id.
 TRAINING_ROWS = 40_000
-SHARD_ROWS = 4_000
 EPOCHS = 4
 #: Hash buckets; the last one is the constant term.
 BUCKETS = 1 << 18
@@ -54,7 +52,7 @@ def features(texts: pa.Array, wanted: np.ndarray | None = None) -> Iterator[tupl
         yield start, len(part), once // BUCKETS, (once % BUCKETS).astype(np.int32)
 
 
-def train(texts: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> np.ndarray:
+def train(texts: Sequence[np.ndarray], labels: np.ndarray, seed: int = 7) -> np.ndarray:
     """Weights after ``EPOCHS`` passes of FTRL-proximal updates; ``texts`` holds each text's distinct buckets."""
     z, n = np.zeros(BUCKETS), np.zeros(BUCKETS)
     l1 = np.full(BUCKETS, L1)
@@ -75,14 +73,26 @@ def train(texts: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> np.ndar
     return weights(slice(None))
 
 
-def _train_group(rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.sort_values("draw")
-    texts = []
-    for _, n, of, bucket in features(pa.array(rows["text"], pa.string())):
-        texts += map(np.copy, np.split(bucket, np.searchsorted(of, np.arange(1, n))))
-    weights = train(texts, rows["label"].to_numpy(float))
+def _hashed(texts: pa.Array) -> dict[str, pa.Array]:
+    found = [part.tobytes() for _, n, of, bucket in features(texts) for part in np.split(bucket, np.searchsorted(of, np.arange(1, n)))]
+    return {"buckets": pa.array(found, pa.binary())}
+
+
+def _train_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(bucket, weight) of one model for all rows (label, buckets); the buckets wait in a file, not in memory."""
+    labels, sizes = [], []
+    with tempfile.TemporaryFile() as file:
+        for batch in batches:
+            labels += batch.column("label").to_pylist()
+            for value in batch.column("buckets"):
+                sizes.append(file.write(value.as_buffer()) // 4)
+        if not labels:
+            return
+        file.flush()
+        buckets = np.memmap(file, np.int32, "r") if any(sizes) else np.zeros(0, np.int32)
+        weights = train(np.split(buckets, np.cumsum(sizes)[:-1]), np.array(labels, float))
     used = np.flatnonzero(weights)
-    return pd.DataFrame({"bucket": used, "weight": weights[used]})
+    yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(weights[used])], ["bucket", "weight"])
 
 
 def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic") -> np.ndarray | None:
@@ -92,16 +102,13 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic") -> np.ndar
     """
     usable = labels.where(F.col(label_col).isin(0, 1) & F.col("doc_id").isNotNull())
     sample = usable.select("doc_id", F.col(label_col).alias("label"), F.xxhash64("doc_id").alias("draw")).orderBy("draw", "label").limit(TRAINING_ROWS)
-    shards = ceil(min(usable.count(), TRAINING_ROWS) / SHARD_ROWS)
-    if not shards:
-        return None
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(sample), "doc_id")
-    models = rows.withColumn("shard", F.pmod("draw", F.lit(shards))).groupBy("shard").applyInPandas(_train_group, "bucket int, weight double")
-    found = models.groupBy("bucket").agg(F.sum("weight").alias("weight")).toPandas()
+    hashed = append_columns(rows.select("draw", "label", "text"), "text", _hashed, "buckets binary").drop("text")
+    found = hashed.repartition(1).sortWithinPartitions("draw", "label", "buckets").select("label", "buckets").mapInArrow(_train_all, "bucket int, weight double").toPandas()
     if found.empty:
         return None
     weights = np.zeros(BUCKETS, np.float32)
-    weights[found["bucket"]] = found["weight"] / shards
+    weights[found["bucket"]] = found["weight"]
     return weights
 
 

@@ -35,6 +35,24 @@ def test_toxicity_of_held_out_rows(spark):
     assert found[9001].score == found[9002].score == found[9003].score < 0.5
 
 
+def test_rare_toxic_words_count_over_the_whole_sample(spark):
+    """Invented texts: each toxic one has one of 130 made-up words, and each of these is in about ten labelled texts."""
+    draw = random.Random(5)
+    plain = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in ("n", "rt", "lm", "st", "mp", "x")]
+    rare = ["".join(draw.choices("qvwyzj", k=8)) for _ in range(130)]
+    rows = []
+    for i in range(16_000):
+        text = draw.choices(plain, k=8)
+        if i % 10 == 0:
+            text[draw.randrange(8)] = rare[i // 10 % len(rare)]
+        rows.append((i, " ".join(text), int(i % 10 == 0), i // 10 // len(rare) % 5 == 0))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int, held_out boolean")
+    weights = toxicity.fit(docs, docs.where("not held_out").select("doc_id", "toxic"))
+    found = toxicity.score(docs.where("held_out"), weights).groupBy("toxic").agg(F.avg("predicted").alias("share")).collect()
+    shares = {r.toxic: r.share for r in found}
+    assert shares[1] > 0.9 and shares[0] < 0.01
+
+
 def test_toxicity_without_labels_or_rows(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
