@@ -7,8 +7,8 @@ one stream after another: a text mismatch opens a slot, an element on one side o
 equal neighbours become a repeated group.  Wrappers align with each other in the same way, so each task
 builds its own from the pages it reads and only wrappers are shuffled, merged a few at a time.
 
-The wrapper of a host then tells which of its places hold template text, link lists or page furniture;
-what is left is the article.
+The wrapper of a host then tells which of its places hold template text or link lists.  Page furniture,
+and whether an article element holds the text, is decided for every page, as a host may have many templates.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import html
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
@@ -43,6 +44,10 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 ENDED_BY = {"p": frozenset("p div ul ol table h1 h2 h3 h4 h5 h6 section article aside footer header nav form blockquote pre hr".split()), "li": frozenset(["li"]), "tr": frozenset(["tr"]), "td": frozenset(["td", "th", "tr"]), "th": frozenset(["td", "th", "tr"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]), "head": frozenset(["body"])}
 #: Elements and words in class, id or role that mark page furniture.
 FURNITURE = frozenset("nav footer aside form dialog menu head navbar navigation breadcrumb breadcrumbs sidebar ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent gdpr notice alert popup modal newsletter subscribe subscription signup login search share sharing social related recommended comment comments disqus replies respond toolbar pagination pager widget masthead contentinfo complementary".split())
+#: Class words by which an element says what it has, not what it is, as in "has-sidebar".
+MODIFIERS = frozenset("has with no without".split())
+#: Class words of elements that may hold the text although another of their words marks furniture.
+CONTENT = frozenset("content text post entry story body page wrapper container layout".split())
 #: Pages that must agree on a text before it counts as the template's.
 MIN_PAGES = 3
 #: Hosts whose wrappers a task holds at once, and wrappers merged in one group.
@@ -153,14 +158,32 @@ def align(a: Node, b: Node) -> Node:
     return [a[0], merged, a[2] or b[2], a[3] or b[3]]
 
 
-def _is_furniture(place: str) -> bool:
-    names = [set(label.split(".")) for label in place.split(">")]
-    article = next((i for i, n in enumerate(names) if n & {"article", "main"}), len(names))
-    return any(n & FURNITURE or "header" in n and i < article for i, n in enumerate(names))
+@lru_cache(maxsize=1 << 16)
+def _rank(place: str) -> int | None:
+    """How likely a place holds the article: a page's text is in its places of the lowest rank; None marks furniture.
+
+    0 and 1 are inside an article element, 2 and 3 outside any.  For 1 and 3 a class word or form around the text
+    speaks against it, which may as well describe the layout of the whole page.
+    """
+    labels = []
+    for name, *words in (label.split(".") for label in place.split(">")):
+        labels.append((name, set() if name in ("html", "body") or MODIFIERS & set(words) else set(words)))
+    marks = FURNITURE | {"header"}
+    article = next((i for i, (name, words) in enumerate(labels) if name in ("article", "main") or words & {"article", "main"} and not words & marks), len(labels))
+    doubtful = False
+    for i, (name, words) in enumerate(labels):
+        marks = FURNITURE | {"header"} if i < article else FURNITURE
+        if name in marks and (name != "form" or i > article):
+            return None
+        if name == "form" or words & marks:
+            if i > article or article == len(labels) and name != "form" and not words & CONTENT:
+                return None
+            doubtful = True
+    return 2 * (article == len(labels)) + doubtful
 
 
 def left_out(root: Node) -> list[str]:
-    """The places of a wrapper that hold no article text."""
+    """The places of a wrapper that hold template text or link lists."""
     places: dict[str, list[Node]] = {}
 
     def walk(node: Node, path: tuple[str, ...]) -> None:
@@ -171,14 +194,18 @@ def left_out(root: Node) -> list[str]:
                 walk(child, (*path, child[0]))
 
     walk(root, ())
-    out = {p for p in places if _is_furniture(p)}
-    inside = {p for p in places if p not in out and any({"article", "main"} & set(x.split(".")) for x in p.split(">"))}
-    if inside:
-        return sorted(places.keys() - inside)
-    links = {p for p, texts in places.items() if 2 * sum(t[4] for t in texts) > sum(t[3] for t in texts)}
-    fixed = {p for p, texts in places.items() if all(t[1] is not None and t[2] >= MIN_PAGES for t in texts)}
-    rest = places.keys() - out
-    return sorted(out | (links | fixed if rest - links - fixed else set()))
+    outside = {p: rank for p in places if (rank := _rank(p)) is not None and rank > 1}
+    links = {p for p in outside if 2 * sum(t[4] for t in places[p]) > sum(t[3] for t in places[p])}
+    fixed = {p for p in outside if all(t[1] is not None and t[2] >= MIN_PAGES for t in places[p])}
+    rest = {p for p, rank in outside.items() if rank == min(outside.values())}
+    return sorted(links | fixed if rest - links - fixed else set())
+
+
+def article(page: str, template: set[str]) -> str:
+    """The text of a page, without the places that ``left_out`` found for its host."""
+    found = [(rank, place, text) for place, text, _ in blocks(page) if (rank := _rank(place)) is not None]
+    best = min((rank for rank, _, _ in found), default=0)
+    return "\n\n".join(text for rank, place, text in found if rank == best and place not in template)
 
 
 def _induce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,8 +254,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
         texts = []
         for value in values:
             out, _, source = value.as_py().partition("\n")
-            skipped = set(json.loads(out))
-            texts.append("\n\n".join(text for place, text, _ in blocks(source) if place not in skipped))
+            texts.append(article(source, set(json.loads(out))))
         return {"text": pa.array(texts, pa.string())}
 
     return append_columns(page, "_page", articles, "text string").drop("_page")

@@ -68,6 +68,22 @@ def test_articles_without_article_elements(spark):
     assert page_text.extract_text(pages.limit(0)).collect() == []
 
 
+def test_every_template_of_a_host_keeps_its_text(spark):
+    side = '<div class="sidebar">more</div>'
+    templates = [
+        "<body><article><p>text {0}</article>" + side,
+        '<body><div class="content"><p>text {0}</div>' + side,
+        '<html class="no-banner"><body class="has-sidebar"><article><p>text {0}</article>' + side,
+        '<body><div class="layout sidebar"><main class="post share"><p>text {0}</main></div>' + side,
+        '<body><div class="content sidebar"><p>text {0}</div>' + side,
+        '<body><form id="page"><p>text {0}</form>' + side,
+        '<body><div class="main-menu">menu {0}</div><div class="text"><p>text {0}</div>' + side,
+    ]
+    rows = [(i, "http://one.org/", templates[i % len(templates)].format(i)) for i in range(35)]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"text {i}" for i in range(35)}
+
+
 def test_url_verdicts(spark):
     link = '<link href="{}" rel="canonical">'
     chain = [(i, f"http://a{i}.com/x", link.format(f"https://a{i + 1}.com/x/#top")) for i in range(9)]
