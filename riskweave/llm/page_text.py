@@ -13,6 +13,7 @@ and whether an article element holds the text, is decided for every page, as a h
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
@@ -104,10 +105,14 @@ def blocks(page: str) -> list[tuple[str, str, int]]:
     return found
 
 
-#: [element, children, repeated, optional] or, for text, ["#", constant or None, pages, characters, characters in links]
+#: [element, children, repeated, optional] or, for text, ["#", constant's hash or None, pages, characters, characters in links]
 Node = list
 
 
+def _hash(*texts: str) -> str:
+    return hashlib.blake2b("\n".join(texts).encode(), digest_size=12).hexdigest()
+
+
 def wrapper(page: str) -> Node:
     """The wrapper of a single page: its elements with neighbours of one kind folded into repeated groups."""
     root: Node = ["", [], False, False]
@@ -120,11 +125,11 @@ def wrapper(page: str) -> Node:
         if node[1] and node[1][-1][0] == "#":  # another element of the same kind before it
             last = node[1][-1]
             node[2] = True
-            last[1] = last[1] if last[1] == text else None
+            last[1] = _hash(last[1], text)  # a repeated group is constant if all its texts are, in their order
             last[3] += len(text)
             last[4] += linked
         else:
-            node[1].append(["#", text, 1, len(text), linked])
+            node[1].append(["#", _hash(text), 1, len(text), linked])
     return root
 
 
@@ -183,29 +188,43 @@ def _rank(place: str) -> int | None:
 
 
 def left_out(root: Node) -> list[str]:
-    """The places of a wrapper that hold template text or link lists."""
+    """The places of a wrapper that hold template text or link lists, inside article elements too.
+
+    Template text is the same on all pages that have it; an optional element needn't be on every page.
+    Inside an article only repeated elements make a link list: a single one may be a linked headline.
+    """
     places: dict[str, list[Node]] = {}
+    repeated: set[str] = set()
 
     def walk(node: Node, path: tuple[str, ...]) -> None:
         for child in node[1]:
             if child[0] == "#":
                 places.setdefault(">".join(path), []).append(child)
+                if node[2]:
+                    repeated.add(">".join(path))
             else:
                 walk(child, (*path, child[0]))
 
     walk(root, ())
-    outside = {p: rank for p in places if (rank := _rank(p)) is not None and rank > 1}
-    links = {p for p in outside if 2 * sum(t[4] for t in places[p]) > sum(t[3] for t in places[p])}
-    fixed = {p for p in outside if all(t[1] is not None and t[2] >= MIN_PAGES for t in places[p])}
+    ranks = {p: rank for p in places if (rank := _rank(p)) is not None}
+    links = {p for p, rank in ranks.items() if (rank > 1 or p in repeated) and 2 * sum(t[4] for t in places[p]) > sum(t[3] for t in places[p])}
+    fixed = {p for p in ranks if all(t[1] is not None and t[2] >= MIN_PAGES for t in places[p])}
+    outside = {p: rank for p, rank in ranks.items() if rank > 1}
     rest = {p for p, rank in outside.items() if rank == min(outside.values())}
-    return sorted(links | fixed if rest - links - fixed else set())
+    template = links | fixed
+    return sorted(template if rest - template else template - outside.keys())
 
 
 def article(page: str, template: set[str]) -> str:
-    """The text of a page, without the places that ``left_out`` found for its host."""
+    """The text of a page, without the places that ``left_out`` found for its host.
+
+    An article element with nothing else keeps them: then several addresses show one article.
+    """
     found = [(rank, place, text) for place, text, _ in blocks(page) if (rank := _rank(place)) is not None]
     best = min((rank for rank, _, _ in found), default=0)
-    return "\n\n".join(text for rank, place, text in found if rank == best and place not in template)
+    kept = [(place, text) for rank, place, text in found if rank == best]
+    own = [text for place, text in kept if place not in template]
+    return "\n\n".join(own if own or best > 1 else [text for _, text in kept])
 
 
 def _induce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -84,6 +84,15 @@ def test_every_template_of_a_host_keeps_its_text(spark):
     assert {r.page_id: r.text for r in found} == {i: f"text {i}" for i in range(35)}
 
 
+def test_template_text_inside_articles_goes(spark):
+    notice, perks, more = '<div class="x1">Join our letter</div>', '<ul class="x2"><li>Free<li>Weekly</ul>', '<ul class="x3"><li><a href=1>Other {0}</a><li><a href=2>Another {0}</a></ul>'
+    page = "<body><article><h1><a href=0>Title {0}</a></h1>{1}<p>first {0}<p>second {0}" + perks + more + "</article>"
+    rows = [(i, "http://one.org/", page.replace("{1}", notice if i % 2 else "").format(i)) for i in range(12)]
+    rows += [(100 + i, "http://two.org/", "<article><h1>Same</h1><p>article</article>") for i in range(4)]
+    found = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Title {i}\n\nfirst {i}\n\nsecond {i}" for i in range(12)} | {100 + i: "Same\n\narticle" for i in range(4)}
+
+
 def test_url_verdicts(spark):
     link = '<link href="{}" rel="canonical">'
     chain = [(i, f"http://a{i}.com/x", link.format(f"https://a{i + 1}.com/x/#top")) for i in range(9)]
