@@ -1,8 +1,8 @@
 """Conversations from messages that quote each other, with built-in functions only.
 
 Mail and forum replies repeat what they answer in lines that begin with ``>``, one more for each
-earlier reply.  Every quoted passage is normalised, hashed and joined to the message that wrote it,
-which gives each message its parent.  Quotes then are redundant and go.
+earlier reply.  Whole quoted blocks, and lines where only a part is quoted, are normalised, hashed and
+joined to the message that wrote them, which gives each message its parent.  Quotes then are redundant and go.
 """
 
 from __future__ import annotations
@@ -25,6 +25,23 @@ def _fingerprint(line: Column) -> Column:
     return F.md5(F.lower(F.trim(F.regexp_replace(line, r"\s+", " "))).cast("binary"))
 
 
+def _blocks(lines: Column) -> Column:
+    """All that a message holds at each level, least deep first, as array<struct<level, block>>."""
+    levels = F.array_sort(F.array_distinct(F.transform(lines, lambda x: x["level"])))
+    block = lambda level: F.md5(F.array_join(F.transform(F.filter(lines, lambda x: x["level"] == level), lambda x: x["passage"]), "").cast("binary"))
+    return F.transform(levels, lambda level: F.struct(level.alias("level"), block(level).alias("block")))
+
+
+def _chain(blocks: Column, base: int) -> Column:
+    """One hash for the block at level ``base``, one for it and the next deeper block, and so on; empty without the first.
+
+    A reply's chain from level 1 begins like the chain from level 0 of the message that it quotes.
+    """
+    link = lambda found, x: F.md5(F.concat(F.coalesce(F.get(found, F.size(found) - 1), F.lit("")), (x["level"] - base).cast("string"), F.lit(":"), x["block"]).cast("binary"))
+    chain = F.aggregate(F.filter(blocks, lambda x: x["level"] >= base), F.array().cast("array<string>"), lambda found, x: F.concat(found, F.array(link(found, x))))
+    return F.when(F.exists(blocks, lambda x: x["level"] == base), chain)
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
     """Conversations of ``messages`` (message_id, sent_at of any orderable type, text), one row per message.
 
@@ -32,22 +49,38 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     conversation starts), depth (replies above it) and text without quoted lines.  Ordered by
     conversation_id, depth and sent_at, every message follows the one that it answers.
 
-    A passage belongs to the first message that wrote it.  A message answers the earlier message that
-    wrote most of its least deeply quoted passages, the latest of several.  Messages whose quotes
+    A message answers the earlier one whose whole text it quotes.  Among equal texts, the one that itself
+    quotes the same deeper blocks counts, then the first.  If only a part is quoted, the least deeply
+    quoted lines decide: the line that the fewest messages wrote points to its first writer, and others
+    add to that in proportion to how few messages wrote them.  Messages whose quotes
     nobody wrote, null and empty texts, and messages without an id or time start conversations of
     their own.  Rows that repeat an id are one message, sent at the earliest of their times.
     """
-    parsed = messages.select("message_id", "sent_at", _passages(F.coalesce("text", F.lit(""))).alias("lines"))
-    lines = parsed.where("message_id is not null and sent_at is not null").select("message_id", "sent_at", F.inline("lines")).where(F.trim("line") != "")
-    lines = materialize(lines.select("message_id", "sent_at", "level", _fingerprint(F.col("line")).alias("passage")), "passages")
+    split = messages.select("message_id", "sent_at", _passages(F.coalesce("text", F.lit(""))).alias("lines"))
+    own = F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["line"]), "\n")
+    hashed = F.transform(F.filter("lines", lambda x: F.trim(x["line"]) != ""), lambda x: F.struct(x["level"].alias("level"), _fingerprint(x["line"]).alias("passage")))
+    parsed = materialize(split.select("message_id", "sent_at", F.trim(F.regexp_replace(own, r"^\s+|\s+$", "")).alias("text"), hashed.alias("lines")), "messages")
     # one time per id: answers then always point back in time, so they can't form a circle
-    lines = lines.drop("sent_at").join(lines.groupBy("message_id").agg(F.min("sent_at").alias("sent_at")), "message_id")
+    known = parsed.where("message_id is not null and sent_at is not null")
+    times = known.groupBy("message_id").agg(F.min("sent_at").alias("sent_at"))
+    known = known.select("message_id", "lines").join(times, "message_id")
+    this = F.struct("sent_at", "message_id")
 
-    wrote = lines.where("level = 0").groupBy("passage").agg(F.min(F.struct("sent_at", "message_id")).alias("first"))
-    quotes = lines.where("level > 0").join(wrote, "passage").where(F.col("first") < F.struct("sent_at", "message_id"))
-    votes = quotes.groupBy("message_id", "level", "first").agg(F.count("*").alias("n"))
-    parents = votes.groupBy("message_id").agg(F.max_by("first", F.struct(-F.col("level"), "n", "first")).alias("parent"))
-    parents = materialize(parents.select("message_id", F.col("parent.message_id").alias("parent_id")), "parents")
+    blocks = materialize(known.select("message_id", "sent_at", _blocks(F.col("lines")).alias("blocks")), "blocks")
+    chains = lambda base: blocks.select("message_id", "sent_at", _chain(F.col("blocks"), base).alias("chain")).select("message_id", "sent_at", F.size("chain").alias("size"), F.posexplode("chain").alias("at", "key"))
+    ends = F.col("at") + 1 == F.col("size")
+    written = chains(0).groupBy("key").agg(F.min(this).alias("first"), F.min(F.when(ends, this)).alias("whole"))
+    quoted = chains(1).join(written, "key")
+    source = F.coalesce(F.when(ends & (F.col("whole") < this), F.col("whole")), F.when(F.col("first") < this, F.col("first")))
+    by_block = quoted.withColumn("source", source).where("source is not null").groupBy("message_id").agg(F.max_by("source", F.struct("at", "source")).alias("block_parent"))
+
+    lines = known.select("message_id", "sent_at", F.inline(F.array_distinct("lines")))
+    wrote = lines.where("level = 0").groupBy("passage").agg(F.min(this).alias("first"), F.count("*").alias("writers"))
+    quotes = lines.where("level > 0").join(wrote, "passage").where(F.col("first") < this)
+    votes = quotes.groupBy("message_id", "level", "first").agg(F.min("writers").alias("writers"), F.sum(1 / F.col("writers")).alias("weight"))
+    by_line = votes.groupBy("message_id").agg(F.max_by("first", F.struct(-F.col("level"), -F.col("writers"), "weight", "first")).alias("line_parent"))
+    parents = by_block.join(by_line, "message_id", "full").select("message_id", F.coalesce("block_parent", "line_parent")["message_id"].alias("parent_id"))
+    parents = materialize(parents, "parents")
 
     # distance to the start of the conversation, by pointers that reach twice as far in every round
     above = parents.select("message_id", F.col("parent_id").alias("at"), F.lit(1).alias("depth"))
@@ -61,6 +94,5 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     starts = above.groupBy("at").agg(F.min("message_id").alias("least")).select("at", F.least("at", "least").alias("conversation_id"))
     replies = above.join(starts, "at").join(parents, "message_id").select("message_id", "conversation_id", "parent_id", "depth")
     placed = replies.unionByName(starts.withColumnRenamed("at", "message_id"), allowMissingColumns=True)
-    own = F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["line"]), "\n")
-    found = parsed.select("message_id", "sent_at", F.trim(F.regexp_replace(own, r"^\s+|\s+$", "")).alias("text")).join(placed, "message_id", "left")
+    found = parsed.select("message_id", "sent_at", "text").join(placed, "message_id", "left")
     return found.select("message_id", "sent_at", F.coalesce("conversation_id", "message_id").alias("conversation_id"), "parent_id", F.coalesce("depth", F.lit(0)).alias("depth"), "text")

@@ -133,3 +133,20 @@ def test_messages_that_share_an_id_cannot_answer_each_other_in_a_circle(spark):
     rows = [("a", 1, "first words"), ("b", 2, "> first words\nan answer"), ("a", 3, "> an answer\nmore")]
     found = quotations.link_quotations(spark.createDataFrame(rows, "message_id string, sent_at int, text string")).collect()
     assert {(r["message_id"], r["conversation_id"], r["parent_id"], r["depth"]) for r in found} == {("a", "a", None, 0), ("b", "a", "a", 1)}
+
+
+def test_shared_lines_do_not_join_conversations(spark):
+    # Made-up mail: a signature that several messages end with, and two equal answers to different questions.
+    sign = ["-- ", "Ann Example", "Example Street 1"]
+    rows = [
+        ("a", 1, "\n".join(["old news", *sign])),
+        ("b", 2, "\n".join(["long intro", "new question", *sign])),
+        ("c", 3, "\n".join(["> new question", *("> " + line for line in sign), "an answer"])),
+        ("d", 4, "Thanks\n> old news\n> " + "\n> ".join(sign)),
+        ("e", 5, "Thanks\n> an answer"),
+        ("f", 6, "Welcome\n> Thanks\n> > an answer"),
+        ("g", 7, "Thanks"),
+        ("h", 8, "For what?\n> Thanks"),
+    ]
+    found = quotations.link_quotations(spark.createDataFrame(rows, "message_id string, sent_at int, text string")).collect()
+    assert {r.message_id: r.parent_id for r in found} == {"a": None, "b": None, "c": "b", "d": "a", "e": "c", "f": "e", "g": None, "h": "g"}
