@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from riskweave.llm.near_duplicates import near_duplicates
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -67,3 +68,10 @@ def test_empty_and_null_rows(spark):
     rows = [(None, "one two three four five six"), (3, "one two three four five six"), (3, "one two three four five six"), (4, None)]
     found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0, r.kept) for r in found) == [(0, 2, 0, True), (3, 2, 3, True), (3, 2, 3, True), (4, 0, 4, True)]
+
+
+def test_one_row_of_each_group_stays_when_ids_repeat(spark):
+    first, second, third = (" ".join(f"{mark}{i}" for i in range(80)) for mark in "abc")
+    rows = [(1, first), (1, first), (3, second), (2, second), (3, third), (4, None), (None, "d e f")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert {tuple(r) for r in kept} == {(1, first), (2, second), (3, third), (4, None), (None, "d e f")} and len(kept) == 5
