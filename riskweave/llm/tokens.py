@@ -18,7 +18,9 @@ from riskweave.llm.storage import append_columns, materialize, read_table
 #: Split pattern of the rank file's tokenizer.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s+"""
 #: White space that overflows the pattern's stack, up to the character that belongs to the next word.
-_LONG_SPACE = re.compile(r"([^\S\x1c-\x1f]{5000,})(?=\s\S)")
+_LONG_SPACE = re.compile(r"([^\S\x1c-\x1f]{5000,})(?=\s(?!<\|endoftext\|>)\S)")
+#: The vocabulary's added token, which the rank file doesn't list.
+ADDED = {"<|endoftext|>": 50256}
 
 
 def default_ranks() -> str:
@@ -28,14 +30,14 @@ def default_ranks() -> str:
 
 @lru_cache(maxsize=1)
 def encoder(rank_file: str) -> Callable[[str], bytes]:
-    """A function from text to its ids as little-endian unsigned 32-bit numbers.  Special tokens' names are ordinary text."""
+    """A function from text to its ids as little-endian unsigned 32-bit numbers.  The name of an added token gives its id."""
     with open(rank_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=ADDED)
 
     def token_ids(text: str) -> bytes:
         try:
-            return encoding.encode_to_numpy(text).astype("<u4", copy=False).tobytes()
+            return encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
         except ValueError:
             parts = _LONG_SPACE.split(text)
             if len(parts) == 1:
