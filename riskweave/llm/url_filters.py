@@ -8,6 +8,8 @@ alias counts more than a blocked one.
 
 from __future__ import annotations
 
+from html.entities import html5
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,12 +56,29 @@ def address(url: Column) -> Column:
     return F.concat(host_of(url), F.regexp_replace(path_of(url), "/+$", ""), F.when(kept != "", F.concat(F.lit("?"), kept)).otherwise(""))
 
 
+#: Code points of the named character references, as "name:number,name:number".
+_NAMED = ",".join(f"{name[:-1]}:{ord(char)}" for name, char in html5.items() if name.endswith(";") and len(char) == 1)
+
+
+def _unescape(text: Column) -> Column:
+    """``text`` with its character references, such as ``&amp;`` and ``&#38;``, replaced by their characters."""
+    def decoded(part: Column) -> Column:
+        name = F.regexp_extract(part, r"^([A-Za-z][A-Za-z0-9]*|#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6});", 1)
+        number = F.when(name.rlike("^#[xX]"), F.conv(F.substring(name, 3, 6), 16, 10)).when(name.startswith("#"), F.substring(name, 2, 7))
+        code = F.coalesce(number, F.try_element_at(F.str_to_map(F.lit(_NAMED), F.lit(","), F.lit(":")), name)).cast("long")
+        char = F.when(code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF), F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+        return F.coalesce(F.concat(char, F.substring(part, F.length(name) + 2, F.length(part))), F.concat(F.lit("&"), part))
+
+    parts = F.split(text, "&")
+    return F.when(F.instr(text, "&") == 0, text).otherwise(F.concat(parts[0], F.array_join(F.transform(F.slice(parts, 2, F.size(parts)), decoded), "")))
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
     """(url, target): the canonical link and the refresh redirect of each page, as absolute addresses."""
     attribute = lambda tag, name: F.regexp_extract(tag, rf"(?is)\b{name}\s*=\s*[\"']?([^\"'>\s]+)", 1)
     canonical = attribute(F.regexp_extract("html", r"(?is)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>", 0), "href")
     refresh = F.regexp_extract(F.regexp_extract("html", r"(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>", 0), r"(?is)\burl\s*=\s*[\"']?([^\"'>\s]+)", 1)
-    links = pages.select("url", F.explode(F.array(canonical, refresh)).alias("to")).where("to != ''")
+    links = pages.select("url", F.explode(F.array(canonical, refresh)).alias("to")).where("to != ''").withColumn("to", _unescape(F.col("to")))
     to, root = F.col("to"), F.concat(F.lit("http://"), host_of(F.col("url")))
     target = (
         F.when(F.instr(to, "://") > 0, to)
@@ -74,10 +93,11 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, lin
     """``pages`` with host, path, rule (null if none fits) and verdict (allow or block).
 
     ``links`` (url, target) adds redirects known from elsewhere, such as a crawl log.  A null url has
-    an empty host and path, fits no rule and is allowed; so is any page without rules among its aliases.
+    an empty host and path, fits no rule, has no aliases and is allowed; so is any page without rules among its aliases.
     """
     found = alias_links(pages)
-    found = materialize(found if links is None else found.unionByName(links.select("url", "target")), "aliases")
+    found = found if links is None else found.unionByName(links.select("url", "target"))
+    found = materialize(found.where((address(F.col("url")) != "") & (address(F.col("target")) != "")), "aliases")
     ends = found.select(F.explode(F.array("url", "target")).alias("url")).distinct()
     known = ends.select(address(F.col("url")).alias("node"), rule_for(host_of(F.col("url")), path_of(F.col("url")), rules)["verdict"].alias("verdict"))
     groups = connected_components(found.select(address(F.col("url")).alias("a"), address(F.col("target")).alias("b")))

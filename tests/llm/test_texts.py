@@ -107,6 +107,14 @@ def test_url_verdicts(spark):
     assert (found[30][3], found[31][2:], found[32][2:]) == ("allow", ("org/fr/", "allow"), ("net/", "block"))
 
 
+def test_aliases_with_character_references_and_without_address(spark):
+    link = '<link rel="canonical" href="{}">'
+    rows = [(1, "http://a.com/?x=1&y=2", ""), (2, "http://b.net/", link.format("http://a.com/?x=1&amp;y=2")), (3, "http://c.net/", link.format("http:&#x2F;&#47;d.com/?q&r=&eacute;")), (4, "http://d.com/?q&r=é", "")]
+    rows += [(5, None, link.format("http://b.net/")), (6, None, ""), (7, "no scheme", "")]
+    found = url_filters.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.verdict for r in found} == {1: "block", 2: "block", 3: "block", 4: "block", 5: "allow", 6: "allow", 7: "allow"}
+
+
 def test_quotations(spark):
     """Made-up mail: nested quotes, a partial quote, a passage that nobody wrote, repeated and missing ids."""
     rows = [
