@@ -115,10 +115,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = banded.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     members = materialize(banded.join(shared, "key").join(classes.select("id", *_BITS), "id"), "buckets")
 
-    needed = members.select("id").distinct()
+    # written first, so that a few ids are sent to the texts, not the texts to the ids
+    needed = materialize(members.select("id").distinct(), "needed")
     full = materialize(source.join(needed, "id").dropDuplicates(["id"]).mapInArrow(_full_sets, f"id {kind}, shingles array<long>"), "shingles")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
+        pairs = materialize(pairs, "pairs")
         a, b = full.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), full.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
         return materialize(pairs.join(a, "a").join(b, "b").where(_similar(F.col("of_a"), F.col("of_b"))).select("a", "b"), "near")
 
