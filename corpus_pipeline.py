@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,39 +11,60 @@ from riskweave.llm import contamination, importance_sampling, near_duplicates, p
 from riskweave.llm.storage import materialize, read_table
 
 
+def _filtered(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``judge`` keeps, with all columns of ``docs`` as they were, whatever names ``judge`` adds."""
+    own = {c: f"_own_{c}" for c in docs.columns if c not in ("doc_id", "text")}
+    return judge(docs.withColumnsRenamed(own)).select(*(F.col(f"`{own.get(c, c)}`").alias(c) for c in docs.columns))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity model doesn't predict to be toxic."""
+    """Documents that the toxicity model doesn't predict to be toxic.
+
+    Every row is judged by its text alone, so repeated rows share their fate; a null text counts as an empty one.
+    """
     labels = read_table(spark, sf_dir, "labels").where(~toxicity.is_held_out(F.col("doc_id")))
-    return toxicity.score(docs, toxicity.fit(docs, labels)).where("predicted = 0").select(docs.columns)
+    model = toxicity.fit(docs, labels)
+    return _filtered(docs, lambda rows: toxicity.score(rows, model).where("predicted = 0"))
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that importance resampling towards the good ones keeps."""
+    """Documents that importance resampling towards the good ones keeps.
+
+    A null text counts as an empty one.  Rows that repeat an id share its draw.
+    """
     ratios = importance_sampling.fit(docs, read_table(spark, sf_dir, "labels").where("quality = 1"))
     draws = materialize(importance_sampling.weigh(docs.select("doc_id", "text"), ratios).select("log_weight", "draw"), "draws")
-    return importance_sampling.weigh(docs, ratios).where(F.col("draw") >= importance_sampling.cut(draws)).select(docs.columns)
+    least = importance_sampling.cut(draws)
+    return _filtered(docs, lambda rows: importance_sampling.weigh(rows, ratios).where(F.col("draw") >= least))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group of near duplicates, the one with the smallest id.
 
-    Rows are told apart by a stored number, as several may share an id.
+    Rows are told apart by a stored number, as several may share an id.  Null and blank texts have no
+    copies and stay, as does a row without an id unless it repeats the text of one with an id.
     """
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    groups = near_duplicates.near_duplicates(rows, "_row").select("_row", "component_id").join(rows.select("_row", "doc_id"), "_row")
-    groups = materialize(groups, "groups")
-    kept = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    def firsts(rows: DataFrame) -> DataFrame:
+        rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+        groups = near_duplicates.near_duplicates(rows, "_row").select("_row", "component_id").join(rows.select("_row", "doc_id"), "_row")
+        groups = materialize(groups, "groups")
+        kept = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row"))
+        return rows.join(materialize(groups.join(kept, "_row", "left_anti").select("_row"), "dropped"), "_row", "left_anti")
+
+    return _filtered(docs, firsts)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents of which benchmark passages make up less than a twentieth."""
-    found = contamination.find_items(docs, read_table(spark, sf_dir, "benchmark"))
-    return found.where(~contamination.is_contaminated()).select(docs.columns)
+    """Documents of which benchmark passages make up less than a twentieth; null and empty texts hold none and stay."""
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return _filtered(docs, lambda rows: contamination.find_items(rows, benchmark).where(~contamination.is_contaminated()))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where the tokens of each document lie in the training sequences."""
+    """Where the tokens of each document lie in the training sequences.
+
+    A null or empty text still has its end mark.  Rows that repeat an id are packed one by one.
+    """
     return packing.packing_report(docs)
 
 
