@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from riskweave.ml.models import SEED, production_model
-from riskweave.ml.trees import ensemble_shap, extract_ensemble
+from riskweave.ml.trees import ensemble_shap
 from riskweave.operators.sampling import stratified_quota_sample
 
 
@@ -19,7 +19,7 @@ def attributions(spark: SparkSession, model, names: list[str], rows: DataFrame)
 
     ``log_odds`` equals ``base_value`` plus the sum of the attributions.
     """
-    ens = extract_ensemble(spark, model.stages[-1], len(names))
+    ens = model.stages[-1].ensemble()
     base_value = 2.0 * ens.expected_margin()
     vectors = model.stages[0].transform(rows).select("transaction_id", "is_fraud", vector_to_array("features").alias("features"))
 

@@ -125,11 +125,12 @@ class FeatureEncoder(Estimator, _EncoderParams, DefaultParamsReadable, DefaultPa
         if layout == "linear":
             # Scaling statistics need the engineered score, whose cut-off does not matter here.
             df = df.withColumn("compound_risk_score", risk_score())
+            number = lambda c: F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double"))  # NaN counts as missing
             for c in LOG_SCALED:
-                v = F.log1p(F.col(c).cast("double"))
+                v = F.log1p(number(c))
                 aggs += [F.avg(v).alias(f"mean__{c}"), F.stddev_pop(v).alias(f"sd__{c}")]
             for c in SCALED:
-                v = F.col(c).cast("double")
+                v = number(c)
                 aggs += [F.avg(v).alias(f"mean__{c}"), F.stddev_pop(v).alias(f"sd__{c}")]
         row = df.agg(*aggs).collect()[0].asDict()
         stats = {

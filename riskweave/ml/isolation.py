@@ -13,14 +13,22 @@
   negated so that lower means more anomalous, and the decision value
   subtracts the ``contamination`` quantile of the training scores.
 * Missing values never choose a side at random: they follow the right branch.
+
+``IsolationForestStage`` makes a fitted forest a ``pyspark.ml`` stage, saved and loaded like any other.
 """
 
 from __future__ import annotations
 
+import json
 import math
+import time
 
 import numpy as np
 import pandas as pd
+from pyspark.ml import Model, PipelineModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -149,21 +157,46 @@ def fit_isolation_forest(rows: DataFrame, n_trees: int = 100, sample_size: int =
     return IsolationForestModel(nodes, sample_size)
 
 
-def save_forest(spark: SparkSession, model: IsolationForestModel, path: str) -> None:
-    """Write the node table, sample size and score offset of a fitted forest."""
-    nodes = [
-        (t, n, int(f), float(cut), int(left), int(right), int(size), model.sample_size, model.offset)
-        for t, tree in enumerate(model.trees)
-        for n, (f, cut, left, right, size) in enumerate(zip(*tree))
-    ]
-    spark.createDataFrame(nodes, f"{NODE_SCHEMA}, sample_size int, offset double").write.mode("overwrite").parquet(path)
+class IsolationForestStage(Model, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds ``iso_score``, the decision value, to rows with a ``features`` vector: negative for outliers."""
+
+    forest = Param(Params._dummy(), "forest", "node table, sample size and score offset as JSON", typeConverter=TypeConverters.toString)
+
+    def __init__(self, forest: str = "{}"):
+        super().__init__()
+        self._set(forest=forest)
+
+    @staticmethod
+    def of(model: IsolationForestModel) -> IsolationForestStage:
+        trees = [[column.tolist() for column in tree] for tree in model.trees]
+        return IsolationForestStage(json.dumps({"trees": trees, "sample_size": model.sample_size, "offset": model.offset}))
+
+    def fitted(self) -> IsolationForestModel:
+        stored = json.loads(self.getOrDefault(self.forest))
+        columns = ["feature", "threshold", "left", "right", "size"]
+        nodes = [pd.DataFrame(dict(zip(columns, tree))).rename_axis("node").reset_index().assign(tree=t) for t, tree in enumerate(stored["trees"])]
+        return IsolationForestModel(pd.concat(nodes), stored["sample_size"], stored["offset"])
 
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        model = self.fitted()
 
-def load_forest(spark: SparkSession, path: str) -> IsolationForestModel:
-    """A saved forest, which gives any row the score it had before saving."""
-    nodes = spark.read.parquet(path).toPandas()
-    offset = nodes["offset"].iloc[0]
-    return IsolationForestModel(nodes, int(nodes["sample_size"].iloc[0]), None if pd.isna(offset) else float(offset))
+        @F.pandas_udf("double")
+        def decision(features: pd.Series) -> pd.Series:
+            if features.empty:
+                return pd.Series([], dtype=float)
+            return pd.Series(model.score_samples(np.stack(features.to_numpy()).astype(float)) - model.offset)
+
+        return rows.withColumn("iso_score", decision(vector_to_array("features")))
+
+
+def risk_within(scored: DataFrame, by: str) -> DataFrame:
+    """``scored`` with fraud_probability: where iso_score lies between the highest (0) and the lowest (1) of its group.
+
+    All rows of a group with equal scores get 0.  ``by`` has few distinct values.
+    """
+    ends = scored.groupBy(by).agg(F.max("iso_score").alias("_high"), F.min("iso_score").alias("_low"))
+    risk = F.when(F.col("_high") > F.col("_low"), (F.col("_high") - F.col("iso_score")) / (F.col("_high") - F.col("_low"))).otherwise(F.lit(0.0))
+    return scored.join(F.broadcast(ends), by).withColumn("fraud_probability", risk).drop("_high", "_low")
 
 
 def contamination_offset(scores: DataFrame, contamination: float) -> DataFrame:
@@ -197,27 +230,28 @@ def isolation_outliers(spark: SparkSession, base: str, n_trees: int = 100, conta
 def train_isolation_job(spark: SparkSession, base: str, out_dir: str, n_trees: int = 100, contamination: float = 0.055, seed: int = 42) -> DataFrame:
     """Fit on training rows (labels unused), save, and turn validation decision values into 0-1 risk scores."""
     from riskweave.ml.features import FeatureEncoder
-    from riskweave.ml.models import labelled_splits
+    from riskweave.ml.models import load_model, save_model, stored_splits
 
-    rows = labelled_splits(spark, base).persist()
-    train, val = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "validation")
+    start = time.perf_counter()
+    rows = stored_splits(spark, base, out_dir)
+    train = rows.where(F.col("split") == "train")
     encoder = FeatureEncoder(layout="tree_v1", treeMissing=float("nan")).fit(train)
     train_vec = encoder.transform_array(train).select("transaction_id", "features").persist()
     model = fit_isolation_forest(train_vec, n_trees, 256, seed)
     model.score(train_vec).write.mode("overwrite").parquet(f"{out_dir}/training_scores")
+    train_vec.unpersist()
     model.offset = contamination_offset(spark.read.parquet(f"{out_dir}/training_scores"), contamination).first()[0]
-    encoder.write().overwrite().save(f"{out_dir}/encoder")
-    save_forest(spark, model, f"{out_dir}/forest")
-    val_vec = encoder.transform_array(val).select("transaction_id", "is_fraud", "features")
-    scored = load_forest(spark, f"{out_dir}/forest").score(val_vec).withColumn("_s", F.col("score_sample") - F.lit(model.offset))
-    rng = scored.agg(F.max("_s").alias("_mx"), F.min("_s").alias("_mn"))
-    prob = F.when(F.col("_mx") > F.col("_mn"), (F.col("_mx") - F.col("_s")) / (F.col("_mx") - F.col("_mn"))).otherwise(F.lit(0.0))
-    labels = val.select("transaction_id", "is_fraud")
-    return scored.crossJoin(F.broadcast(rng)).join(labels, "transaction_id").select("transaction_id", "is_fraud", prob.alias("fraud_probability"))
+    path = f"{out_dir}/isolation_forest"
+    save_model(PipelineModel(stages=[encoder, IsolationForestStage.of(model)]), encoder.feature_names(), path, time.perf_counter() - start)
+    scored = load_model(path).transform(rows.where(F.col("split") == "validation")).select("split", "transaction_id", "is_fraud", "iso_score")
+    return risk_within(scored, "split").select("transaction_id", "is_fraud", "fraud_probability")
 
 
 def train_isolation_forest(spark: SparkSession, base: str) -> DataFrame:
     """0-1 risk scores of validation rows from the unsupervised forest (artifacts in a scratch folder)."""
-    from riskweave.ml.models import scratch_dir
+    from riskweave.ml.models import remember_model, scratch_dir
 
-    return train_isolation_job(spark, base, scratch_dir(spark, "isolation"))
+    out = scratch_dir(spark, "isolation")
+    scores = train_isolation_job(spark, base, out)
+    remember_model(spark, base, "isolation_forest", f"{out}/isolation_forest")
+    return scores

@@ -9,13 +9,11 @@ score any batch, one row or a whole table, with a narrow map.
 * Logistic regression: balanced class weights n / (2 n_c) and an L2 penalty
   equal to C = 1 in the usual "sum of losses" form, i.e. ``regParam = 1/n``
   on Spark's weighted-mean objective, without feature standardization.
-* Boosted trees: Spark's gradient-boosted trees with a positive-class weight.
-* Early stopping: Spark cannot warm-start boosting, so trees are fitted in
-  growing blocks; per-round validation margins come from the individual trees
-  and average precision is computed per round on the cluster.  Training stops
-  when 30 rounds pass without a gain, and the kept model is refitted with the
-  best tree count (fits are deterministic for a seed, so the kept trees are
-  the same).
+* Boosted trees: ``riskweave.ml.boosting``, with a positive-class weight.  Early stopping judges every
+  round as it is added and keeps the trees up to the best one.
+* Isolation forest: ``riskweave.ml.isolation``.
+
+A fitted model is reused by later calls of the same process while its table is unchanged.
 """
 
 from __future__ import annotations
@@ -25,19 +23,16 @@ import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-import numpy as np
-import pandas as pd
-
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.config import CATEGORY_COLUMNS, NUMERIC_COLUMNS
 from riskweave.functions.columns import norm_text
+from riskweave.ml.boosting import BoostingSettings, fit_boosted_trees, stop_early
 from riskweave.ml.features import TREE_MISSING, FeatureEncoder, category_levels
-from riskweave.ml.trees import extract_ensemble
 from riskweave.operators.evaluation import ranking_areas
 from riskweave.operators.sampling import assign_splits, stratified_quota_sample
 from riskweave.session import ensure_checkpoint_dir
@@ -76,13 +71,23 @@ def positive_weights(train: DataFrame, weight: float = POSITIVE_WEIGHT) -> DataF
 
 
 def probability_of_fraud(scored: DataFrame) -> DataFrame:
-    return scored.withColumn("fraud_probability", vector_to_array("probability")[1])
+    """``scored`` with fraud_probability, which Spark's own classifiers give as the second entry of a vector."""
+    return scored if "fraud_probability" in scored.columns else scored.withColumn("fraud_probability", vector_to_array("probability")[1])
 
 
 def persist_splits(splits: DataFrame, path: str) -> None:
     splits.select("transaction_id", "split", "is_fraud").write.mode("overwrite").partitionBy("split").parquet(path)
 
 
+def stored_splits(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
+    """The transactions with their split, written once under ``out_dir`` for all that a training job reads."""
+    rows = labelled_splits(spark, base)
+    rows.write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/split_rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{out_dir}/split_rows")
+    persist_splits(stored, f"{out_dir}/splits")
+    return stored
+
+
 def save_model(model: PipelineModel, names: list[str], path: str, fit_seconds: float, extra: dict | None = None) -> None:
     """Save the fitted pipeline with its ordered feature names and fit time."""
     model.write().overwrite().save(f"{path}/pipeline")
@@ -120,25 +125,24 @@ def fit_logistic(train: DataFrame, max_iter: int = 1000) -> tuple[PipelineModel,
 
 def train_logistic_job(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     """Split, fit, save the logistic pipeline and names, and score the validation rows."""
-    data = labelled_splits(spark, base)
-    persist_splits(data, f"{out_dir}/splits")
-    splits = spark.read.parquet(f"{out_dir}/splits")
-    rows = transactions(spark, base).join(splits.select("transaction_id", "split"), "transaction_id")
+    rows = stored_splits(spark, base, out_dir)
     model, names, seconds = fit_logistic(rows.where(F.col("split") == "train"))
-    save_model(model, names, f"{out_dir}/logistic", seconds)
-    val = rows.where(F.col("split") == "validation")
-    return probability_of_fraud(model.transform(val)).select("transaction_id", "is_fraud", "fraud_probability")
+    save_model(model, names, f"{out_dir}/logistic_regression", seconds)
+    return validation_scores(model, rows.where(F.col("split") == "validation"))
 
 
 def train_logistic_model(spark: SparkSession, base: str) -> DataFrame:
     """Validation scores of the class-balanced logistic model (artifacts saved to a scratch folder)."""
-    return train_logistic_job(spark, base, scratch_dir(spark, "logistic"))
+    out = scratch_dir(spark, "logistic")
+    scores = train_logistic_job(spark, base, out)
+    remember_model(spark, base, "logistic_regression", f"{out}/logistic_regression")
+    return scores
 
 
 def linear_coefficients(spark: SparkSession, base: str) -> DataFrame:
     """Named coefficients of the logistic model, largest first."""
-    rows = labelled_splits(spark, base)
-    model, names, _ = fit_logistic(rows.where(F.col("split") == "train"))
+    path = trained_model_path(spark, base, "logistic_regression")
+    model, names = load_model(path), load_meta(spark, path)["feature_names"]
     coefs = model.stages[-1].coefficients.toArray().tolist()
     data = [(n, float(c)) for n, c in zip(names, coefs)]
     df = spark.createDataFrame(data, "feature string, coefficient double")
@@ -154,193 +158,108 @@ def _rank_window(col: str):
 
 # --- boosted trees ----------------------------------------------------------------------------
 
-
-def gbt(max_iter: int, step: float, depth: int = 6, subsample: float = 1.0, features: str = "all", min_instances: int = 1, seed: int = SEED) -> GBTClassifier:
-    return GBTClassifier(
-        featuresCol="features", labelCol="label", weightCol="weight", maxIter=max_iter, stepSize=step, maxDepth=depth,
-        subsamplingRate=subsample, featureSubsetStrategy=features, minInstancesPerNode=min_instances, seed=seed,
-        maxBins=64,
-    )
-
-
-#: Every tree level is a job of its own; with fewer rows a task costs more to start than to run.
-ROWS_PER_BOOSTING_TASK = 5_000
+BOOSTED_VARIANTS = {"boosted_trees_v1": "tree_v1", "boosted_trees_v2": "tree"}
+#: A leaf holds the curvature of about 50 uncertain fraud rows at least, as all 300 rounds are kept: smaller ones only
+#: learn single rows of small tables by heart.
+BOOSTED = BoostingSettings(rounds=300, step=0.1, min_child_weight=200.0)
+EARLY_STOPPED = BoostingSettings(rounds=1000, step=0.05, min_child_weight=5.0, row_share=0.8, column_share=0.8, patience=30)
 
 
-def fit_boosted(train: DataFrame, layout: str, classifier: GBTClassifier) -> tuple[PipelineModel, list[str], float]:
-    """Encode the rows once, then boost on the cached vectors, in as many partitions as their number needs."""
+def fit_boosted(train: DataFrame, layout: str, settings: BoostingSettings, validation: DataFrame | None = None) -> tuple[PipelineModel, list[str], float, list[float]]:
+    """(pipeline, feature names, seconds, validation average precision after each round)."""
     start = time.perf_counter()
-    train = with_label(positive_weights(train))
     encoder = FeatureEncoder(layout=layout, treeMissing=TREE_MISSING).fit(train)
-    vectors = encoder.transform(train).select("features", "label", "weight")
-    vectors = vectors.coalesce(max(1, train.count() // ROWS_PER_BOOSTING_TASK)).persist()
-    model = PipelineModel(stages=[encoder, classifier.fit(vectors)])
-    vectors.unpersist()
-    return model, encoder.feature_names(), time.perf_counter() - start
-
+    vectors = lambda rows: encoder.transform_array(with_label(rows))
+    model, history = fit_boosted_trees(vectors(positive_weights(train)), settings, None if validation is None else vectors(validation))
+    return PipelineModel(stages=[encoder, model]), encoder.feature_names(), time.perf_counter() - start, history
 
-BOOSTED_VARIANTS = {"boosted_trees_v1": "tree_v1", "boosted_trees_v2": "tree"}
 
-
-def train_boosted_job(spark: SparkSession, base: str, out_dir: str, trees: int = 300) -> DataFrame:
+def train_boosted_job(spark: SparkSession, base: str, out_dir: str, settings: BoostingSettings = BOOSTED) -> DataFrame:
     """Fit V1 (full features) and V2 (minimal features), save both, score the validation rows."""
-    rows = labelled_splits(spark, base).persist()
+    rows = stored_splits(spark, base, out_dir)
     train, val = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "validation")
     outs = []
     with ThreadPoolExecutor(len(BOOSTED_VARIANTS)) as pool:  # one fit alone leaves most of the cluster idle
-        fits = {name: pool.submit(fit_boosted, train, layout, gbt(trees, 0.1)) for name, layout in BOOSTED_VARIANTS.items()}
+        fits = {name: pool.submit(fit_boosted, train, layout, settings) for name, layout in BOOSTED_VARIANTS.items()}
     for name, fit in fits.items():
-        model, names, seconds = fit.result()
+        model, names, seconds, _ = fit.result()
         save_model(model, names, f"{out_dir}/{name}", seconds)
-        scored = probability_of_fraud(model.transform(val)).select(F.lit(name).alias("model"), "transaction_id", "is_fraud", "fraud_probability")
-        outs.append(scored)
-    out = outs[0].unionByName(outs[1])
-    return out
+        outs.append(validation_scores(model, val).select(F.lit(name).alias("model"), "*"))
+    return outs[0].unionByName(outs[1])
+
+
+def validation_scores(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    return probability_of_fraud(model.transform(rows)).select("transaction_id", "is_fraud", "fraud_probability")
 
 
 def train_boosted_models(spark: SparkSession, base: str) -> DataFrame:
     """Validation scores of boosted models V1 and V2 (artifacts saved to a scratch folder)."""
     out = scratch_dir(spark, "boosted")
     scores = train_boosted_job(spark, base, out)
-    _SAVED.update({(table_state(spark, base, "card_txns"), name): f"{out}/{name}" for name in BOOSTED_VARIANTS})
+    for name in BOOSTED_VARIANTS:
+        remember_model(spark, base, name, f"{out}/{name}")
     return scores
 
 
-def round_margins(spark: SparkSession, model: PipelineModel, val_vectors: DataFrame, n_features: int) -> DataFrame:
-    """Long table (round, transaction_id, is_fraud, margin) of cumulative boosting margins.
-
-    The trees are read once into arrays and evaluated in Arrow batches on
-    the executors; the output has one row per validation row and round.
-    """
-    ens = extract_ensemble(spark, model.stages[-1], n_features)
-
-    def per_batch(batches):
-        for pdf in batches:
-            x = np.stack(pdf["features"].to_numpy()) if len(pdf) else np.zeros((0, n_features))
-            cum = np.cumsum(ens.margins(x), axis=1) if len(pdf) else np.zeros((0, len(ens.trees)))
-            rounds = cum.shape[1]
-            yield pd.DataFrame(
-                {
-                    "round": np.tile(np.arange(rounds, dtype=np.int32), len(pdf)),
-                    "transaction_id": np.repeat(pdf["transaction_id"].to_numpy(), rounds),
-                    "is_fraud": np.repeat(pdf["is_fraud"].to_numpy(), rounds),
-                    "fraud_probability": cum.reshape(-1),
-                }
-            )
-
-    arrays = val_vectors.select("transaction_id", "is_fraud", vector_to_array("features").alias("features"))
-    return arrays.mapInPandas(per_batch, "round int, transaction_id string, is_fraud int, fraud_probability double")
-
-
-def average_precision_by_round(spark: SparkSession, model: PipelineModel, val_vectors: DataFrame, n_features: int) -> list[tuple[int, float]]:
-    """Validation average precision after each boosting round (margins rank like probabilities)."""
-    m = round_margins(spark, model, val_vectors, n_features)
-    areas = ranking_areas(m, ["round"]).select("round", "AUC_PR").orderBy("round").collect()
-    return [(r["round"], r["AUC_PR"]) for r in areas]
-
-
-def early_stop_classifier(max_iter: int) -> GBTClassifier:
-    return gbt(max_iter, 0.05, subsample=0.8, features="0.8", min_instances=5)
-
-
-def truncate_boosted(model: PipelineModel, n_trees: int) -> PipelineModel:
-    """The same pipeline keeping only the first ``n_trees`` boosting rounds.
-
-    Built on the JVM from the fitted trees and weights (no refit), so the kept
-    rounds are exactly the ones that were evaluated.
-    """
-    from pyspark.ml.classification import GBTClassificationModel
-
-    gbt_model = model.stages[-1]
-    jvm = SparkSession.getActiveSession().sparkContext._jvm
-    gateway = SparkSession.getActiveSession().sparkContext._gateway
-    jtrees = gbt_model._java_obj.trees()
-    tree_cls = jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel
-    arr = gateway.new_array(tree_cls, n_trees)
-    for i in range(n_trees):
-        arr[i] = jtrees[i]
-    weights = gateway.new_array(jvm.double, n_trees)
-    for i, w in enumerate(list(gbt_model.treeWeights)[:n_trees]):
-        weights[i] = float(w)
-    jmodel = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
-        gbt_model.uid, arr, weights, gbt_model.numFeatures, gbt_model.numClasses
-    )
-    kept = GBTClassificationModel(jmodel)
-    kept._resetUid(gbt_model.uid)
-    kept._transfer_params_from_java()
-    return PipelineModel(stages=[*model.stages[:-1], kept])
-
-
-def stop_early(history: list[tuple[int, float]], patience: int) -> tuple[int, float, int]:
-    """(best round, its value, round where training stops) walking the rounds in order.
-
-    Training stops at the first round that lies ``patience`` rounds after the best one so far, so a
-    later, higher peak doesn't count.
-    """
-    best_round, best = history[0]
-    for at, value in history:
-        if value > best:
-            best_round, best = at, value
-        elif at - best_round >= patience:
-            break
-    return best_round, best, at
-
-
-def fit_boosted_early_stop(train: DataFrame, val: DataFrame, max_trees: int = 1000, patience: int = 30, first_block: int = 128):
+def fit_boosted_early_stop(train: DataFrame, val: DataFrame, settings: BoostingSettings = EARLY_STOPPED):
     """Fit V3, stopping after ``patience`` rounds without a gain in validation average precision."""
-    block = first_block
-    start = time.perf_counter()
-    while True:
-        model, names, _ = fit_boosted(train, "tree", early_stop_classifier(block))
-        vec = model.stages[0].transform(val)
-        history = average_precision_by_round(train.sparkSession, model, vec, len(names))
-        best_round, best_ap, stopped_at = stop_early(history, patience)
-        if stopped_at - best_round >= patience or block >= max_trees:
-            break
-        block = min(max_trees, block * 2)
-    final = truncate_boosted(model, best_round + 1)
-    seconds = time.perf_counter() - start
-    return final, names, seconds, {"best_round": best_round, "best_val_auc_pr": best_ap, "stopped_round": stopped_at, "history": history}
-
-
-#: Fitted models of this process by the state of the table that they were trained on.
-_PRODUCTION: dict[tuple, tuple[str, list[str], dict]] = {}
-
-
-def production_model_path(spark: SparkSession, base: str) -> tuple[str, list[str], dict]:
-    """Train the production model once per process and state of the transaction table; later calls reuse the saved model."""
-    key = table_state(spark, base, "card_txns")
-    if key not in _PRODUCTION:
-        path = scratch_dir(spark, "production")
-        rows = labelled_splits(spark, base).persist()
-        model, names, seconds, info = fit_boosted_early_stop(rows.where(F.col("split") == "train"), rows.where(F.col("split") == "validation"))
-        save_model(model, names, path, seconds, {k: v for k, v in info.items() if k != "history"})
-        rows.unpersist()
-        _PRODUCTION[key] = (path, names, info)
-    return _PRODUCTION[key]
+    model, names, seconds, history = fit_boosted(train, "tree", settings, val)
+    best_round, best_ap, stopped_at = stop_early(list(enumerate(history)), settings.patience)
+    return model, names, seconds, {"best_round": best_round, "best_val_auc_pr": best_ap, "stopped_round": stopped_at}
 
 
 def train_boosted_early_stop_job(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     """Fit, save and verify the production model; one row with the best round and its AP."""
-    rows = labelled_splits(spark, base).persist()
-    train, val = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "validation")
-    model, names, seconds, info = fit_boosted_early_stop(train, val)
-    save_model(model, names, f"{out_dir}/boosted_trees_v3", seconds, {k: v for k, v in info.items() if k != "history"})
-    _PRODUCTION.setdefault(table_state(spark, base, "card_txns"), (f"{out_dir}/boosted_trees_v3", names, info))
-    in_memory = probability_of_fraud(model.transform(val)).select("transaction_id", "is_fraud", "fraud_probability")
-    reloaded = probability_of_fraud(load_model(f"{out_dir}/boosted_trees_v3").transform(val)).select("transaction_id", F.col("fraud_probability").alias("_p2"))
+    rows = stored_splits(spark, base, out_dir)
+    val = rows.where(F.col("split") == "validation")
+    model, names, seconds, info = fit_boosted_early_stop(rows.where(F.col("split") == "train"), val)
+    path = f"{out_dir}/boosted_trees_v3"
+    save_model(model, names, path, seconds, info)
+    in_memory = validation_scores(model, val)
+    reloaded = validation_scores(load_model(path), val).select("transaction_id", F.col("fraud_probability").alias("_p2"))
     diff = in_memory.join(reloaded, "transaction_id").agg(F.max(F.abs(F.col("fraud_probability") - F.col("_p2")))).first()[0]
     if diff is not None and diff > 1e-6:
         raise AssertionError(f"saved and in-memory scores differ by {diff}")
     kept_ap = ranking_areas(in_memory.withColumn("g", F.lit(1)), ["g"]).first()["AUC_PR"]
-    return spark.createDataFrame(
-        [(int(info["best_round"]), int(info["best_round"]) + 1, float(kept_ap))], "best_round int, n_trees int, best_val_auc_pr double"
-    )
+    return spark.createDataFrame([(info["best_round"], info["best_round"] + 1, float(kept_ap))], "best_round int, n_trees int, best_val_auc_pr double")
 
 
 def train_boosted_early_stop(spark: SparkSession, base: str) -> DataFrame:
     """Best round and validation AP of the early-stopped production model."""
-    return train_boosted_early_stop_job(spark, base, scratch_dir(spark, "boosted-v3"))
+    out = scratch_dir(spark, "boosted-v3")
+    result = train_boosted_early_stop_job(spark, base, out)
+    remember_model(spark, base, PRODUCTION, f"{out}/{PRODUCTION}")
+    return result
+
+
+# --- saved models -----------------------------------------------------------------------------
+
+PRODUCTION = "boosted_trees_v3"
+
+#: Folders of the models fitted by this process, by the state of the table that they were trained on and their name.
+_SAVED: dict[tuple[tuple, str], str] = {}
+
+
+def remember_model(spark: SparkSession, base: str, name: str, path: str) -> None:
+    _SAVED[table_state(spark, base, "card_txns"), name] = path
+
+
+def trained_model_path(spark: SparkSession, base: str, name: str) -> str:
+    """Folder of the fitted model ``name``, trained on first use and then reused while the table is unchanged."""
+    from riskweave.ml import isolation
+
+    jobs = {"logistic_regression": train_logistic_job, PRODUCTION: train_boosted_early_stop_job, "isolation_forest": isolation.train_isolation_job}
+    key = table_state(spark, base, "card_txns"), name
+    if key not in _SAVED:
+        out = scratch_dir(spark, name)
+        if name in BOOSTED_VARIANTS:
+            train = labelled_splits(spark, base).where(F.col("split") == "train")
+            model, names, seconds, _ = fit_boosted(train, BOOSTED_VARIANTS[name], BOOSTED)
+            save_model(model, names, f"{out}/{name}", seconds)
+        else:
+            jobs[name](spark, base, out)
+        _SAVED[key] = f"{out}/{name}"
+    return _SAVED[key]
 
 
 ENGINEERED_GROUP = ("high_risk_attempts", "high_value_transaction")
@@ -348,13 +267,14 @@ ENGINEERED_GROUP = ("high_risk_attempts", "high_value_transaction")
 
 def production_model(spark: SparkSession, base: str):
     """(fitted pipeline, feature names, split rows, fit info) of the production model."""
-    path, names, info = production_model_path(spark, base)
-    return load_model(path), names, labelled_splits(spark, base), info
+    path = trained_model_path(spark, base, PRODUCTION)
+    info = load_meta(spark, path)
+    return load_model(path), info["feature_names"], labelled_splits(spark, base), info
 
 
 def gain_ranking(spark: SparkSession, model: PipelineModel, names: list[str], engineered=ENGINEERED_GROUP) -> DataFrame:
     """Every feature with its mean gain per split, normalized to sum to one, its rank and its group."""
-    imp = extract_ensemble(spark, model.stages[-1], len(names)).average_gain().tolist()
+    imp = model.stages[-1].ensemble().average_gain().tolist()
     total = sum(imp) or 1.0
     df = spark.createDataFrame([(n, float(v) / total) for n, v in zip(names, imp)], "feature string, importance double")
     group = F.when(F.col("feature").isin(*engineered), "engineered").otherwise("raw")
@@ -382,9 +302,6 @@ def score_with(model: PipelineModel, rows: DataFrame, model_id: int) -> DataFram
     return scored.select("transaction_id", F.lit(model_id).cast("long").alias("model_id"), "fraud_probability")
 
 
-_SAVED: dict[tuple[tuple, str], str] = {}
-
-
 def saved_model_path(spark: SparkSession, base: str, model_id: int, deployed: bool = False) -> str:
     """Folder of a registered model's fitted pipeline, trained on first use and then reused."""
     wanted = (F.col("model_id") == model_id) & (F.col("is_deployed") if deployed else F.lit(True))
@@ -392,25 +309,11 @@ def saved_model_path(spark: SparkSession, base: str, model_id: int, deployed: bo
     if found is None:
         raise ValueError(f"model {model_id} is not a {'deployed' if deployed else 'registered'} model")
     name = found["model_name"]
-    if name == "boosted_trees_v3":
-        return production_model_path(spark, base)[0]
-    if name != "logistic_regression" and name not in BOOSTED_VARIANTS:
+    if name not in ("logistic_regression", PRODUCTION, *BOOSTED_VARIANTS):
         raise ValueError(f"{name} gives no fraud probability for single transactions")
     return trained_model_path(spark, base, name)
 
 
-def trained_model_path(spark: SparkSession, base: str, name: str) -> str:
-    """Folder of the fitted logistic regression or boosted variant ``name``, trained on first use and then reused."""
-    key = table_state(spark, base, "card_txns"), name
-    if key not in _SAVED:
-        train = labelled_splits(spark, base).where(F.col("split") == "train")
-        model, names, seconds = fit_logistic(train) if name == "logistic_regression" else fit_boosted(train, BOOSTED_VARIANTS[name], gbt(300, 0.1))
-        path = scratch_dir(spark, name)
-        save_model(model, names, path, seconds)
-        _SAVED[key] = path
-    return _SAVED[key]
-
-
 def score_transactions(spark: SparkSession, base: str, model_path: str | None = None, model_id: int = 203) -> DataFrame:
     """Score every transaction with a registered model, or with the pipeline saved at ``model_path``."""
     model_path = model_path or saved_model_path(spark, base, model_id)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.config import TXN_COLUMNS
-from riskweave.ml import explain, models
+from riskweave.ml import explain, isolation, models
 from riskweave.ml.models import SEED, scratch_dir
 from riskweave.operators import behavior, checks, distributions, evaluation
 from riskweave.operators.sampling import build_model_splits
@@ -130,3 +130,29 @@ def importance_by_group(spark: SparkSession, base: str) -> DataFrame:
     path = models.trained_model_path(spark, base, "boosted_trees_v1")
     ranking = models.gain_ranking(spark, models.load_model(path), models.load_meta(spark, path)["feature_names"], models.V1_ENGINEERED_GROUP)
     return models.group_importance(exports.publish(ranking, f"{scratch_dir(spark, 'importance')}/ranking", single_file=True))
+
+
+#: Models that transactions are scored with again from their saved pipelines.
+RESCORED = ("logistic_regression", models.PRODUCTION, "isolation_forest")
+
+
+def score_saved_models(spark: SparkSession, base: str) -> DataFrame:
+    """Scores of the validation and test transactions by every saved model, stored by model and read back.
+
+    The pipelines are loaded, with the cut-offs and statistics of their training; nothing is fitted on the
+    scored rows.  Beside the scores lie the production model's attributions of a validation sample, by feature name.
+    """
+    out = scratch_dir(spark, "saved-model-scores")
+    paths = {name: models.trained_model_path(spark, base, name) for name in RESCORED}
+    models.labelled_splits(spark, base).where("split in ('validation', 'test')").write.parquet(f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
+    for name, path in paths.items():
+        scored = models.load_model(path).transform(rows)
+        scored = isolation.risk_within(scored, "split") if "iso_score" in scored.columns else models.probability_of_fraud(scored)
+        scored.select("transaction_id", F.col("split").alias("eval_set"), "is_fraud", "fraud_probability").write.parquet(f"{out}/scores/model={name}")
+    production = paths[models.PRODUCTION]
+    names = models.load_meta(spark, production)["feature_names"]
+    explained = explain.attributions(spark, models.load_model(production), names, explain.explanation_sample(rows))
+    by_name = F.map_from_arrays(F.lit(names), "shap").alias("attributions")
+    explained.select("transaction_id", "is_fraud", "base_value", "log_odds", by_name).write.parquet(f"{out}/attributions/model={models.PRODUCTION}")
+    return spark.read.parquet(f"{out}/scores").select("model", "transaction_id", "eval_set", "is_fraud", "fraud_probability")

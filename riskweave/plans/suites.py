@@ -10,12 +10,14 @@ published: one row per output with its row count and location.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.functions.columns import risk_score
 from riskweave.ml import isolation, models
+from riskweave.ml.boosting import BoostingSettings
 from riskweave.operators import association, checks, distributions, evaluation, profile, rules, segments
 from riskweave.operators.rules import capture_and_lift, queue_capture
 from riskweave.sources.tables import write_unique_snapshot
@@ -125,39 +127,41 @@ def exploratory_analysis_report(spark: SparkSession, base: str) -> DataFrame:
     return run_exploratory_report(spark, base, models.scratch_dir(spark, "exploratory"))
 
 
-def _validation_row(name: str, scored: DataFrame) -> DataFrame:
-    s = scored.select(F.lit(name).alias("Model"), "transaction_id", "is_fraud", "fraud_probability")
-    ev = evaluation.evaluate_models(s)
-    return ev.select("Model", "AUC_PR", "AUC_ROC", "F1", "Lift_10pct", "Fraud_10pct")
+def run_model_training(spark: SparkSession, base: str, out: str, boosted: BoostingSettings = models.BOOSTED) -> DataFrame:
+    """Check, split, train and save every candidate model; return the validation comparison.
 
-
-def run_model_training(spark: SparkSession, base: str, out: str, boosted_trees: int = 300) -> DataFrame:
-    """Check, split, train and save every candidate model; return the validation comparison."""
+    Each model's validation scores are stored once, and all metrics are taken from there.
+    """
     checks.check_input_contract(spark, base, strict=False).write.mode("overwrite").parquet(f"{out}/input_checks")
-    val_scores = {
-        "logistic_regression": models.train_logistic_job(spark, base, f"{out}/logistic"),
+    jobs = {
+        "logistic_regression": lambda: models.train_logistic_job(spark, base, f"{out}/logistic"),
+        "boosted_trees": lambda: models.train_boosted_job(spark, base, f"{out}/boosted", boosted),
+        "boosted_trees_v3": lambda: _production_scores(spark, base, f"{out}/boosted_v3"),
+        "isolation_forest": lambda: isolation.train_isolation_job(spark, base, f"{out}/isolation"),
     }
-    boosted = models.train_boosted_job(spark, base, f"{out}/boosted", trees=boosted_trees)
-    for name in models.BOOSTED_VARIANTS:
-        val_scores[name] = boosted.where(F.col("model") == name).drop("model")
-    models.train_boosted_early_stop_job(spark, base, f"{out}/boosted_v3")
-    path = f"{out}/boosted_v3/boosted_trees_v3"
-    splits = models.labelled_splits(spark, base)
-    val = splits.where(F.col("split") == "validation")
-    val_scores["boosted_trees_v3"] = models.probability_of_fraud(models.load_model(path).transform(val)).select("transaction_id", "is_fraud", "fraud_probability")
-    val_scores["isolation_forest"] = isolation.train_isolation_job(spark, base, f"{out}/isolation")
-    parts = [_validation_row(name, df) for name, df in val_scores.items()]
-    rules_rows = val.select("transaction_id", "is_fraud", risk_score().alias("risk_score"))
-    rq = queue_capture(rules_rows, "risk_score")
-    parts.append(rq.select(F.lit("Rules").alias("Model"), *capture_and_lift(rq)))
-    comparison = parts[0]
-    for p in parts[1:]:
-        comparison = comparison.unionByName(p, allowMissingColumns=True)
-    comparison = comparison.select("Model", "AUC_PR", "AUC_ROC", "F1", "Lift_10pct", "Fraud_10pct")
-    comparison.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out}/model_comparison")
+
+    def store(name: str) -> None:
+        scores = jobs[name]()
+        model = F.col("model") if "model" in scores.columns else F.lit(name)
+        scores.select(model.alias("Model"), "transaction_id", "is_fraud", "fraud_probability").write.mode("overwrite").parquet(f"{out}/validation_scores/fit={name}")
+
+    with ThreadPoolExecutor(len(jobs)) as pool:  # the fits don't depend on each other
+        list(pool.map(store, jobs))
+    scores = spark.read.parquet(f"{out}/validation_scores").drop("fit")
+    compared = evaluation.evaluate_models(scores).select("Model", "AUC_PR", "AUC_ROC", "F1", "Lift_10pct", "Fraud_10pct")
+    validation = spark.read.parquet(f"{out}/logistic/split_rows").where(F.col("split") == "validation")
+    queue = queue_capture(validation.select("transaction_id", "is_fraud", risk_score().alias("risk_score")), "risk_score")
+    compared = compared.unionByName(queue.select(F.lit("Rules").alias("Model"), *capture_and_lift(queue)), allowMissingColumns=True)
+    compared.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out}/model_comparison")
     return spark.read.option("header", True).option("inferSchema", True).csv(f"{out}/model_comparison")
 
 
+def _production_scores(spark: SparkSession, base: str, out: str) -> DataFrame:
+    models.train_boosted_early_stop_job(spark, base, out)
+    validation = spark.read.parquet(f"{out}/split_rows").where(F.col("split") == "validation")
+    return models.validation_scores(models.load_model(f"{out}/{models.PRODUCTION}"), validation)
+
+
 def model_training_run(spark: SparkSession, base: str) -> DataFrame:
     """Train, check, save and compare all candidate models into a fresh scratch folder."""
     return run_model_training(spark, base, models.scratch_dir(spark, "training-run"))

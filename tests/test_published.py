@@ -31,8 +31,8 @@ def test_reloaded_forest_gives_identical_scores(spark, tmp_path):
     x = np.random.default_rng(5).normal(size=(300, 3))
     nodes = pd.concat([isolation._grow(42, 64)((t,), pd.DataFrame({"features": list(x[t * 64 : t * 64 + 64])})) for t in range(4)])
     model = isolation.IsolationForestModel(nodes, 64, offset=-0.5)
-    isolation.save_forest(spark, model, str(tmp_path / "forest"))
-    again = isolation.load_forest(spark, str(tmp_path / "forest"))
+    isolation.IsolationForestStage.of(model).write().save(str(tmp_path / "forest"))
+    again = isolation.IsolationForestStage.load(str(tmp_path / "forest")).fitted()
     assert again.offset == -0.5 and np.array_equal(model.score_samples(x), again.score_samples(x))
 
 
@@ -40,3 +40,20 @@ def test_scoring_refuses_models_that_it_cannot_apply(spark, sf001):
     for model_id in (301, 999):  # the isolation forest, and an id that isn't registered
         with pytest.raises(ValueError):
             models.score_transactions(spark, sf001, model_id=model_id)
+
+
+def test_saved_models_score_both_sets(spark, sf001):
+    """Every model scores the same transactions once, as its training job did."""
+    trained = {"logistic_regression": models.train_logistic_model(spark, sf001), "isolation_forest": isolation.train_isolation_forest(spark, sf001)}
+    rows = published.score_saved_models(spark, sf001)
+    assert rows.columns == ["model", "transaction_id", "eval_set", "is_fraud", "fraud_probability"]
+    splits = {(r.transaction_id, r.split, r.is_fraud) for r in sampling.build_model_splits(spark, sf001).where("split != 'train'").collect()}
+    found = {}
+    for r in rows.collect():
+        found.setdefault(r.model, {})[r.transaction_id, r.eval_set, r.is_fraud] = r.fraud_probability
+        assert 0 <= r.fraud_probability <= 1
+    assert set(found) == {"logistic_regression", "boosted_trees_v3", "isolation_forest"} and rows.count() == 3 * len(splits)
+    assert all(set(scores) == splits for scores in found.values())
+    for name, scores in trained.items():
+        again = {i: p for (i, _, _), p in found[name].items()}
+        assert all(abs(again[r.transaction_id] - r.fraud_probability) < 1e-6 for r in scores.collect())
