@@ -18,6 +18,7 @@ from riskweave.functions.columns import half_up, pct_half_up, risk_score
 from riskweave.operators import sqltext
 from riskweave.operators.ranking import cumulative_counts, exact_quantiles_long, floor_rate, quantile_columns, rank_rows, top_k_capture
 from riskweave.operators.rules import capture_and_lift, queue_capture
+from riskweave.session import store_once
 from riskweave.sources.scores import SCORED_SQL, scored_transactions
 from riskweave.sources.tables import read_table, transactions
 
@@ -105,13 +106,13 @@ def rules_baseline(spark: SparkSession, base: str, scored: DataFrame, rate: floa
     """Capture and lift of the compound-rule queue over the scored transactions."""
     ids = scored.select("transaction_id").distinct()
     rows = transactions(spark, base).join(ids, "transaction_id").select("transaction_id", "is_fraud", risk_score().alias("risk_score"))
-    c = queue_capture(rows, "risk_score", rate)
+    c = queue_capture(store_once(rows, "rule-scores"), "risk_score", rate)
     return c.select(F.lit("Rules").alias("Model"), *capture_and_lift(c))
 
 
 def final_model_evaluation(spark: SparkSession, base: str, rate: float = 0.10) -> DataFrame:
     """Every deployed model on the test set beside the rule baseline."""
-    scored = scored_transactions(spark, base, "test")
+    scored = store_once(scored_transactions(spark, base, "test"), "scored")
     models = evaluate_models(scored, rate)
     return models.unionByName(rules_baseline(spark, base, scored, rate), allowMissingColumns=True).select(
         "Model", "Precision", "Recall", "F1", "AUC_ROC", "AUC_PR", "Lift_10pct", "Fraud_10pct", "FP_per_TP"
@@ -202,7 +203,7 @@ def threshold_decision_table(spark: SparkSession, base: str, thresholds=DECISION
 
 def metric_drift(spark: SparkSession, base: str, tol: float = 0.01, rate: float = 0.10) -> DataFrame:
     """Whether each model's average precision holds from validation to test."""
-    scored = scored_transactions(spark, base, None).where(F.col("eval_set").isin("validation", "test"))
+    scored = store_once(scored_transactions(spark, base, None).where(F.col("eval_set").isin("validation", "test")), "scored")
     g = ["Model", "eval_set"]
     areas = ranking_areas(scored, g)
     queue = queue_capture(scored, "fraud_probability", rate, g)
@@ -257,7 +258,7 @@ def best_f1_threshold(spark: SparkSession, base: str) -> DataFrame:
 
 def lift_curve(spark: SparkSession, base: str, steps: int = 100) -> DataFrame:
     """Capture and lift of each model's queue at every whole-percent size."""
-    scored = scored_transactions(spark, base, "test").select("Model", "transaction_id", "is_fraud", "fraud_probability")
+    scored = store_once(scored_transactions(spark, base, "test").select("Model", "transaction_id", "is_fraud", "fraud_probability"), "scored")
     tot = scored.groupBy("Model").agg(F.count(F.lit(1)).alias("N"), F.count_if(_fraud()).alias("P"))
     pcts = scored.sparkSession.range(1, steps + 1).select(F.col("id").cast("int").alias("pct"))
     ks = tot.crossJoin(F.broadcast(pcts)).select(
@@ -308,7 +309,7 @@ def review_scenarios(spark: SparkSession, base: str, scenarios=REVIEW_SCENARIOS,
 
 def model_vs_rules(spark: SparkSession, base: str, threshold: float = 0.60, rate: float = 0.10, model_id: int = PRODUCTION_MODEL_ID) -> DataFrame:
     """The production model's capture and lift against the rule queue, at its threshold and equal budget."""
-    scored = production_scores(spark, base, model_id).select("transaction_id", "is_fraud", "fraud_probability")
+    scored = store_once(production_scores(spark, base, model_id).select("transaction_id", "is_fraud", "fraud_probability"), "scored")
     flag = F.col("fraud_probability") >= threshold
     m = scored.agg(
         F.count(F.lit(1)).alias("N"), F.count_if(_fraud()).alias("P"), F.count_if(flag).alias("mf"), F.count_if(flag & _fraud()).alias("mc")
@@ -317,7 +318,7 @@ def model_vs_rules(spark: SparkSession, base: str, threshold: float = 0.60, rate
     rows = transactions(spark, base).join(scored.select("transaction_id"), "transaction_id").select(
         "transaction_id", "is_fraud", risk_score().alias("risk_score")
     )
-    rq = queue_capture(rows, "risk_score", rate).select(F.col("k").alias("rk"), F.col("fraud_caught").alias("rc"))
+    rq = queue_capture(store_once(rows, "rule-scores"), "risk_score", rate).select(F.col("k").alias("rk"), F.col("fraud_caught").alias("rc"))
     x = m.crossJoin(at_budget).crossJoin(rq)
     P, N = F.col("P").cast("double"), F.col("N").cast("double")
     base_rate = F.try_divide(P, N)

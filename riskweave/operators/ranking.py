@@ -12,7 +12,7 @@ while spreading the work:
   those cumulative counts and interpolates linearly.
 * ``rank_rows`` gives an exact 1-based rank by range-partitioning on the sort
   key, numbering rows inside each partition and adding partition offsets.
-  The range-partitioned rows are checkpointed first, so a lost executor
+  The range-partitioned rows are written first, so a lost executor
   cannot reshuffle rows between the two passes.
 * ``top_k_capture`` counts positives among the first k rows of each group for
   any number of k, ranking only the tie groups that straddle a cut.
@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from riskweave.session import ensure_checkpoint_dir
+from riskweave.session import store_once
 
 
 def _part_window(part: list[str]) -> Window:
@@ -146,11 +146,10 @@ def rank_rows(df: DataFrame, partition_cols, order_cols: list[Column], rank_col:
     by where it starts in each partition and by its rows in earlier ones.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     part = list(partition_cols)
     order = [*(F.col(c) for c in part), *order_cols]
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id()).checkpoint(eager=True)
+    ranged = store_once(df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id()), "ranked")
     ranged = ranged.withColumn("_pid", F.shiftright("_at", 33))  # the id's upper bits are the partition
     sizes = ranged.groupBy("_pid", *part).agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first"))
     prior = _part_window(part).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -17,6 +17,7 @@ from riskweave.functions.columns import half_up, high_risk_attempts, high_risk_m
 from riskweave.operators import sqltext as q
 from riskweave.operators.ranking import cumulative_counts, exact_quantiles_long, floor_rate, top_k_capture
 from riskweave.operators.segments import rate_counts
+from riskweave.session import store_once
 from riskweave.sources.tables import transactions
 
 
@@ -216,7 +217,7 @@ def capture_and_lift(caught: DataFrame) -> list[Column]:
 def rule_review_queue(spark: SparkSession, base: str, rate: float = 0.10) -> DataFrame:
     """Capture and lift of a review queue of the top ``rate`` of transactions by compound score."""
     df = transactions(spark, base).select("transaction_id", "is_fraud", risk_score().alias("risk_score"))
-    c = queue_capture(df, "risk_score", rate)
+    c = queue_capture(store_once(df, "rule-scores"), "risk_score", rate)
     return c.select(F.lit("Rules").alias("Model"), F.col("k").alias("flagged"), "fraud_caught", *capture_and_lift(c))
 
 

@@ -7,11 +7,16 @@ on partitioning and no class is gathered into one task.
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from riskweave.operators.ranking import rank_rows
+from riskweave.session import store_once
 from riskweave.sources.tables import transactions
 
 
@@ -41,7 +46,17 @@ def stratified_quota_sample(df: DataFrame, n: int, seed: int = 42, label: str =
     q = q.withColumn("_short", F.col("_take") - F.sum("_floor").over(Window.partitionBy()))
     q = q.withColumn("_order", F.row_number().over(Window.orderBy(F.desc("_rem"), F.asc(label))))
     quota = q.select(label, (F.col("_floor") + F.when(F.col("_order") <= F.col("_short"), 1).otherwise(0)).alias("_quota"))
-    ranked = class_ranks(df, seed, label)
+    # Only rows with hashes low enough to be chosen are ranked, with room for chance; short classes get all rows back.
+    sizes = q.join(quota, label).select(label, "_c", "_quota").collect()  # one row per class
+    if not sizes:
+        return df
+    share = lambda r: min(1.0, (r["_quota"] + 6 * math.sqrt(r["_quota"]) + 50) / r["_c"])
+    limits = {r[label]: int(share(r) * (2**64 - 1)) - 2**63 for r in sizes}
+    low = [F.col(label).eqNullSafe(F.lit(c)) & (F.xxhash64(F.lit(seed), "transaction_id") <= F.lit(limit)) for c, limit in limits.items()]
+    near = store_once(df.where(reduce(or_, low)), "sample")
+    found = {r[label]: r["count"] for r in near.groupBy(label).count().collect()}
+    enough = all(found.get(r[label], 0) >= r["_quota"] for r in sizes)
+    ranked = class_ranks(near if enough else df, seed, label)
     return ranked.join(F.broadcast(quota), label).where(F.col("_rank") <= F.col("_quota")).drop("_rank", "_quota")
 
 
