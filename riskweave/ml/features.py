@@ -82,8 +82,19 @@ class _EncoderParams(Params):
         self._setDefault(layout="linear", outputCol="features", amountQuantile=0.95, treeMissing=float("nan"))
 
 
-# Most levels one category column may have before encoding refuses to fit.
-MAX_CATEGORY_LEVELS = 10_000
+# Most levels one category column may have before encoding refuses to fit: every row's vector has an entry for each.
+MAX_CATEGORY_LEVELS = 100_000
+
+
+def one_hot(level: Column, levels: list[str]) -> Column:
+    """An array with 1 at the place of ``level`` and 0 elsewhere; all 0 for a null or unknown level.
+
+    The known levels are one constant of the plan, however many there are.
+    """
+    known = F.from_json(F.lit(json.dumps(levels)), "array<string>")
+    at = F.coalesce(F.array_position(known, level), F.lit(0)).cast("int")
+    zeros = lambda n: F.array_repeat(F.lit(0.0), n)
+    return F.when(at > 0, F.concat(zeros(at - 1), F.array(F.lit(1.0)), zeros(len(levels) - at))).otherwise(zeros(F.lit(len(levels))))
 
 
 def category_levels(df: DataFrame, cols, null_level: str | None = None, max_levels: int = MAX_CATEGORY_LEVELS) -> dict[str, list[str]]:
@@ -110,6 +121,15 @@ def category_levels(df: DataFrame, cols, null_level: str | None = None, max_leve
     return {c: sorted(v) for c, v in out.items()}
 
 
+def layout_names(layout: str, levels: dict[str, list[str]]) -> list[str]:
+    """Ordered names of a layout's vector entries; indicators are ``column_level``."""
+    indicators = [f"{c}_{lv}" for c in CATEGORY_COLUMNS for lv in levels[c]]
+    flags = list(LAYOUTS[layout][1])
+    if layout == "linear":
+        return list(LOG_SCALED) + list(SCALED) + indicators + flags
+    return indicators + flags + list(TREE_NUMERIC_COLUMNS)
+
+
 class FeatureEncoder(Estimator, _EncoderParams, DefaultParamsReadable, DefaultParamsWritable):
     """Fits the amount cut-off, scaling statistics and category levels."""
 
@@ -159,22 +179,13 @@ class FeatureEncoderModel(Model, _EncoderParams, DefaultParamsReadable, DefaultP
 
     def feature_names(self) -> list[str]:
         """Ordered names of the vector entries; indicators are ``column_level``."""
-        s = self.fitted
-        layout = self.getOrDefault(self.layout)
-        indicators = [f"{c}_{lv}" for c in CATEGORY_COLUMNS for lv in s["levels"][c]]
-        flags = list(LAYOUTS[layout][1])
-        if layout == "linear":
-            return list(LOG_SCALED) + list(SCALED) + indicators + flags
-        return indicators + flags + list(TREE_NUMERIC_COLUMNS)
+        return layout_names(self.getOrDefault(self.layout), self.fitted["levels"])
 
-    def entries(self) -> list[Column]:
-        """Column expressions of the vector entries, in layout order (engineered columns required)."""
+    def entries(self) -> Column:
+        """The vector entries as one array, in layout order (engineered columns required)."""
         s = self.fitted
         layout = self.getOrDefault(self.layout)
-        ind = []
-        for c in CATEGORY_COLUMNS:
-            level = norm_text(c)
-            ind += [F.coalesce((level == F.lit(lv)).cast("double"), F.lit(0.0)) for lv in s["levels"][c]]
+        ind = [one_hot(norm_text(c), s["levels"][c]) for c in CATEGORY_COLUMNS]
         flags = [F.coalesce(F.col(f).cast("double"), F.lit(0.0)) for f in LAYOUTS[layout][1]]
         if layout == "linear":
             scaled = []
@@ -185,21 +196,20 @@ class FeatureEncoderModel(Model, _EncoderParams, DefaultParamsReadable, DefaultP
                 mu = s["mean"].get(c) or 0.0
                 z = (v - F.lit(mu)) / F.lit(sd if sd > 0 else 1.0)
                 scaled.append(F.coalesce(F.when(~F.isnan(z), z), F.lit(0.0)))
-            return scaled + ind + flags
+            return F.concat(F.array(*scaled), *ind, F.array(*flags))
         missing = self.getOrDefault(self.treeMissing)
         raw = []
         for c in TREE_NUMERIC_COLUMNS:
             v = F.col(c).cast("double")
             raw.append(F.when(v.isNull() | F.isnan(v), F.lit(missing)).otherwise(v))
-        return ind + flags + raw
+        return F.concat(*ind, F.array(*flags, *raw))
 
     def _transform(self, df: DataFrame) -> DataFrame:
         s = self.fitted
         x = df.withColumns(engineered_columns(s["amount_cut"]))
-        arr = F.array(*self.entries())
-        return x.withColumn(self.getOrDefault(self.outputCol), array_to_vector(arr))
+        return x.withColumn(self.getOrDefault(self.outputCol), array_to_vector(self.entries()))
 
     def transform_array(self, df: DataFrame, name: str = "features") -> DataFrame:
         """Like ``transform`` but the vector is a plain ``array<double>`` column."""
         x = df.withColumns(engineered_columns(self.fitted["amount_cut"]))
-        return x.withColumn(name, F.array(*self.entries()))
+        return x.withColumn(name, self.entries())

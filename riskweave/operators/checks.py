@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.config import ANALYSIS_COLUMNS, NON_FEATURE_COLUMNS
-from riskweave.ml.features import add_engineered
+from riskweave.ml.features import engineered_columns
 from riskweave.sources.tables import raw_transactions, transactions
 
 
@@ -63,7 +63,7 @@ SIGNAL_BANDS = (("high_risk_attempts", 0.13, 0.16), ("night_international", 0.11
 
 def check_signal_bands(spark: SparkSession, base: str, bands=SIGNAL_BANDS, strict: bool = False) -> DataFrame:
     """Fraud rate where each engineered flag is 1 must lie in its closed band."""
-    df = add_engineered(transactions(spark, base))
+    df = transactions(spark, base).withColumns(engineered_columns(None))  # no band needs the amount cut-off
     a = df.agg(*[F.avg(F.when(F.col(f) == 1, F.col("is_fraud").cast("double"))).alias(f) for f, _, _ in bands])
     rows = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("fraud_rate"), F.lit(lo).alias("low"), F.lit(hi).alias("high")) for f, lo, hi in bands])
     out = a.select(F.inline(rows)).withColumn("passed", F.coalesce(F.col("fraud_rate").between(F.col("low"), F.col("high")), F.lit(False)))

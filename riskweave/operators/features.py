@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskweave.config import CATEGORY_COLUMNS
+from riskweave.ml.features import ENGINEERED, LAYOUTS, FeatureEncoder, add_engineered, category_levels, layout_names
 from riskweave.operators import sqltext
-from riskweave.ml.features import ENGINEERED, FeatureEncoder, add_engineered
 from riskweave.sources.tables import transactions
 
 
@@ -41,10 +42,11 @@ def encode_tree_features(spark: SparkSession, base: str) -> DataFrame:
     return _encoded(spark, base, "tree")[0]
 
 
-def feature_names(spark: SparkSession, base: str, layout: str = "linear") -> DataFrame:
-    """Ordered names of a layout's vector entries, fitted on the transaction table."""
-    names = _encoded(spark, base, layout)[1]
-    return spark.createDataFrame([(i, n) for i, n in enumerate(names)], "position int, feature string")
+def encoded_feature_names(spark: SparkSession, base: str, layouts=tuple(LAYOUTS)) -> DataFrame:
+    """The name of every position of each layout's vector: (layout, position, feature)."""
+    levels = category_levels(transactions(spark, base), CATEGORY_COLUMNS)
+    named = [(layout, i, name) for layout in layouts for i, name in enumerate(layout_names(layout, levels))]
+    return spark.createDataFrame(named, "layout string, position int, feature string")
 
 
 # --- reference SQL (DuckDB) ----------------------------------------------------------------

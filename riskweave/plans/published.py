@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from riskweave.config import TXN_COLUMNS
 from riskweave.ml import explain, isolation, models
 from riskweave.ml.models import SEED, scratch_dir
-from riskweave.operators import behavior, checks, distributions, evaluation
+from riskweave.operators import behavior, checks, distributions, evaluation, features
 from riskweave.operators.sampling import build_model_splits
 from riskweave.plans import exports
 from riskweave.sources import feed, tables
@@ -46,6 +46,42 @@ def standardize_transactions(spark: SparkSession, base: str) -> DataFrame:
     return tables.write_standardized(spark, base, f"{scratch_dir(spark, 'standardized')}/card_txns")
 
 
+def encoded_feature_names(spark: SparkSession, base: str, layouts=("linear", "tree")) -> DataFrame:
+    """The name of every vector position of all layouts, written beside the encoded vectors of ``layouts``."""
+    out = scratch_dir(spark, "encoded")
+    for layout in layouts:
+        _write_encoded(spark, base, layout, out)
+    features.encoded_feature_names(spark, base).write.parquet(f"{out}/names")
+    return spark.read.parquet(f"{out}/names")
+
+
+def _write_encoded(spark: SparkSession, base: str, layout: str, out: str) -> DataFrame:
+    encode = {"linear": features.encode_linear_features, "tree": features.encode_tree_features}[layout]
+    encode(spark, base).write.parquet(f"{out}/vectors/{layout}")
+    return spark.read.parquet(f"{out}/vectors/{layout}")
+
+
+def _encoded_with_names(spark: SparkSession, base: str, layout: str) -> DataFrame:
+    out = scratch_dir(spark, "encoded")
+    vectors = _write_encoded(spark, base, layout, out)
+    names = features.encoded_feature_names(spark, base, (layout,))
+    width, named = vectors.agg(F.max(F.size("features"))).first()[0], names.count()
+    if width not in (None, named):
+        raise AssertionError(f"{named} names for vectors of {width} entries")
+    names.write.parquet(f"{out}/names")
+    return vectors
+
+
+def encode_linear_features(spark: SparkSession, base: str) -> DataFrame:
+    """The logistic model's design vectors, written with the ordered names of their entries."""
+    return _encoded_with_names(spark, base, "linear")
+
+
+def encode_tree_features(spark: SparkSession, base: str) -> DataFrame:
+    """The boosted model's design vectors, written with the ordered names of their entries."""
+    return _encoded_with_names(spark, base, "tree")
+
+
 def ingest_feed_files(spark: SparkSession, base: str) -> DataFrame:
     """Typed feed records, written next to the quarantine of invalid lines."""
     out = scratch_dir(spark, "feed")
@@ -67,8 +103,8 @@ def model_splits(spark: SparkSession, base: str, seed: int = SEED) -> DataFrame:
     rows = tables.transactions(spark, base)
     checks.input_contract(rows, strict=False).write.parquet(f"{out}/input_checks")
     splits = build_model_splits(spark, base, seed)
-    features = checks.drop_non_features(rows).join(splits.select("transaction_id", "split"), "transaction_id")
-    features.write.partitionBy("split").parquet(f"{out}/rows")
+    modelled = checks.drop_non_features(rows).join(splits.select("transaction_id", "split"), "transaction_id")
+    modelled.write.partitionBy("split").parquet(f"{out}/rows")
     stored = spark.read.parquet(f"{out}/rows").select("transaction_id", F.col("split").cast("string").alias("split"), "is_fraud")
     checks.split_balance(stored).write.parquet(f"{out}/balance")
     return stored

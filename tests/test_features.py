@@ -4,7 +4,10 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from riskweave.config import CATEGORY_COLUMNS, FLAG_COLUMNS
+from riskweave.ml.features import FeatureEncoder
 from riskweave.operators import checks, features, sampling
+from riskweave.plans import published
 from tests.helpers import assert_same_rows
 
 
@@ -86,3 +89,44 @@ def test_category_levels_bounded_and_sorted(spark):
     assert with_null["merchant_category"][-1] == "\uffff" and len(with_null["payment_method"]) == 3
     with pytest.raises(ValueError):
         category_levels(df, cols, max_levels=1)
+
+
+def test_names_match_the_encoded_vectors(spark, odd):
+    names = {}
+    for r in published.encoded_feature_names(spark, odd).collect():
+        names.setdefault(r.layout, {})[r.position] = r.feature
+    assert set(names) == {"linear", "tree", "tree_v1"}
+    for layout, of in names.items():
+        assert sorted(of) == list(range(len(of))) and len(set(of.values())) == len(of)
+    for layout, job in (("linear", published.encode_linear_features), ("tree", published.encode_tree_features)):
+        row = job(spark, odd).join(spark.read.parquet(f"{odd}/card_txns.parquet").where("country is not null"), "transaction_id").first()
+        set_country = [f for i, f in names[layout].items() if f.startswith("country_") and row.features[i] == 1]
+        assert len(row.features) == len(names[layout]) and set_country == [f"country_{row.country.strip().lower()}"]
+
+
+def test_nan_counts_as_missing(spark):
+    """One NaN leaves the scaled values of all other rows as they were; invented rows."""
+    columns = [*FeatureEncoder(layout="linear").fit(_rows(spark, [None])).fitted["mean"]]
+    with_null, with_nan = (FeatureEncoder(layout="linear").fit(_rows(spark, [v])).fitted for v in (None, float("nan")))
+    assert "transaction_amount" in columns and with_null == with_nan and with_nan["sd"]["transaction_amount"] > 0
+
+
+def test_many_category_levels(spark):
+    """20,000 invented cities as levels: each row has exactly one of them set."""
+    rows = _rows(spark, []).drop("country").crossJoin(spark.range(20_000).select(F.format_string("c%05d", "id").alias("country")).union(spark.createDataFrame([(None,)], "country string")))
+    rows = rows.where("transaction_amount = 10")
+    model = FeatureEncoder(layout="tree").fit(rows)
+    names = model.feature_names()
+    some = model.transform_array(rows.where("country is null or country in ('c00000', 'c12345', 'c19999')")).select("country", "features").collect()
+    found = {r.country: [f for f, v in zip(names, r.features) if f.startswith("country_") and v == 1] for r in some}
+    assert found == {None: [], **{c: [f"country_{c}"] for c in ("c00000", "c12345", "c19999")}}
+    assert len(names) == 20_000 + 3 + 17 and {len(r.features) for r in some} == {len(names)}
+
+
+def _rows(spark, extra):
+    amounts = [10.0, 20.0, 400.0, *extra]
+    kinds = {"transaction_amount": "double", "account_balance": "double", "account_age_years": "double", "distance_from_home_km": "double", "time_since_last_txn_hrs": "double"}
+    kinds |= dict.fromkeys(["customer_age", "credit_score", "num_prev_transactions", "transaction_freq_monthly", "hour_of_day", "failed_attempts", *FLAG_COLUMNS], "int")
+    kinds |= dict.fromkeys(CATEGORY_COLUMNS, "string")
+    rows = [(a, *(1.0 * i for _ in range(4)), *(i % 2 for _ in range(len(kinds) - 5 - len(CATEGORY_COLUMNS))), *("a" for _ in CATEGORY_COLUMNS)) for i, a in enumerate(amounts)]
+    return spark.createDataFrame(rows, ", ".join(f"{c} {k}" for c, k in kinds.items()))
