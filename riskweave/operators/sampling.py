@@ -51,7 +51,7 @@ def stratified_quota_sample(df: DataFrame, n: int, seed: int = 42, label: str =
     if not sizes:
         return df
     share = lambda r: min(1.0, (r["_quota"] + 6 * math.sqrt(r["_quota"]) + 50) / r["_c"])
-    limits = {r[label]: int(share(r) * (2**64 - 1)) - 2**63 for r in sizes}
+    limits = {r[label]: min(int(share(r) * 2**64) - 2**63, 2**63 - 1) for r in sizes}
     low = [F.col(label).eqNullSafe(F.lit(c)) & (F.xxhash64(F.lit(seed), "transaction_id") <= F.lit(limit)) for c, limit in limits.items()]
     near = store_once(df.where(reduce(or_, low)), "sample")
     found = {r[label]: r["count"] for r in near.groupBy(label).count().collect()}

@@ -47,6 +47,16 @@ def test_stratified_sample_exact(spark, sf001):
     assert s.select("transaction_id").distinct().count() == 2000
 
 
+def test_samples_of_small_tables(spark):
+    """A sample as large as the table, or larger, is the whole table; a sample is part of every larger one."""
+    rows = spark.createDataFrame([(f"t{i}", int(i % 10 == 0)) for i in range(3000)], "transaction_id string, is_fraud int")
+    ids = lambda n: {r.transaction_id for r in sampling.stratified_quota_sample(rows, n).collect()}
+    assert len(ids(3000)) == len(ids(10_000)) == 3000
+    first = sorted(ids(100))
+    assert len(first) == 100 and sum(int(i[1:]) % 10 == 0 for i in first) == 10 and set(first) <= ids(1000)
+    assert sampling.stratified_quota_sample(rows.limit(0), 5).collect() == []
+
+
 def test_splits_exact_and_partitioning_independent(spark, sf001):
     s = sampling.build_model_splits(spark, sf001)
     counts = {(r["split"], r["is_fraud"]): r["c"] for r in s.groupBy("split", "is_fraud").agg(F.count("*").alias("c")).collect()}
