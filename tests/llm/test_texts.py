@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from riskweave.llm import contamination, page_text, quality_rules, quotations, url_filters
@@ -93,6 +94,61 @@ def test_template_text_inside_articles_goes(spark):
     assert found == {i: f"Title {i}\n\nfirst {i}\n\nsecond {i}" for i in range(12)} | {100 + i: "Same\n\narticle" for i in range(4)}
 
 
+def _articles(pages: list[str]) -> list[str]:
+    """Texts of made-up pages of one host, without a session."""
+    whole, *others = map(page_text.wrapper, pages)
+    for other in others:
+        whole = page_text.align(whole, other)
+    template = set(page_text.left_out(whole))
+    return [page_text.article(page, template) for page in pages]
+
+
+@pytest.mark.parametrize(
+    ("part", "text"),
+    [
+        ("<svg-icon></svg-icon>", ""),
+        ("<title-bar>Bar</title-bar>", "Bar\n\n"),
+        ("<p>See <svg viewBox='0 0 1 1'><path d='M0'/><title>x</title></svg>this <svg/>sign</p>", "See this sign\n\n"),
+        ("<p>Press <button>Go</button>here</p>", "Press here\n\n"),
+        ("<button>Share", ""),
+        ("<select><option>1<option>2</select><template><div>later</div></template><noscript><p>No script</p></noscript>", ""),
+    ],
+)
+def test_only_the_hidden_element_itself_goes(part, text):
+    assert _articles([f"<body><article><h1>T</h1>{part}<p>after</p></article>"]) == [f"T\n\n{text}after"]
+
+
+@pytest.mark.parametrize("around", ["<article>{}</article>", '<div class="text">{}</div>', "{}"])
+@pytest.mark.parametrize(
+    ("part", "text"),
+    [
+        ("<h2>Background</h2>", "Background"),
+        ('<h2 class="part">Background</h2>', "Background"),
+        ("<blockquote><div class='q'>To be</div></blockquote>", "To be"),
+        ("<ol><li><a href=1>One, 1999</a><li><a href=2>Two, 2001</a></ol>", "One, 1999\n\nTwo, 2001"),
+        ('<ul class="references"><li><a href=1>One, 1999</a><li><a href=2>Two, 2001</a></ul>', "One, 1999\n\nTwo, 2001"),
+    ],
+)
+@pytest.mark.parametrize("every", [1, 2])
+def test_shared_parts_of_articles_stay(around, part, text, every):
+    pages = ["<body>" + around.format(f"<h1>Title {i}</h1><p>first words of {i}</p>{part if i % every == 0 else ''}<p>more words of {i}</p>") for i in range(6)]
+    expected = [f"Title {i}\n\nfirst words of {i}\n\n{text + chr(10) * 2 if i % every == 0 else ''}more words of {i}" for i in range(6)]
+    assert _articles(pages) == expected
+
+
+def test_article_published_at_several_addresses_keeps_its_body():
+    copy = '<body><article><h1>Copy</h1><section class="report"><p>the same body</p></section></article>'
+    other = "<body><article><h1>Title {0}</h1><p>text {0}</p></article>"
+    assert _articles([copy] * 3 + [other.format(i) for i in range(4)]) == ["Copy\n\nthe same body"] * 3 + [f"Title {i}\n\ntext {i}" for i in range(4)]
+
+
+def test_wrapper_finds_unlisted_template_blocks():
+    page = '<body><div id="top"><ul><li><a href=1>Start</a><li><a href=2>News</a></ul></div><div>Our town paper</div><div class="k7"><h1>Title {0}</h1><p>many words of {0}</p><div class="k8"><h3>Letters</h3><p>Every week</p></div></div>'
+    pages = [page.format(i) for i in range(5)]
+    assert _articles(pages) == [f"Title {i}\n\nmany words of {i}" for i in range(5)]
+    assert "Our town paper" in page_text.article(pages[0], set()) and "Every week" in page_text.article(pages[0], set())
+
+
 def test_url_verdicts(spark):
     link = '<link href="{}" rel="canonical">'
     chain = [(i, f"http://a{i}.com/x", link.format(f"https://a{i + 1}.com/x/#top")) for i in range(9)]
