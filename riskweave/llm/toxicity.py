@@ -3,14 +3,14 @@
 Every coordinate has its own learning rate, and the L1 term keeps coordinates with little evidence
 at exactly zero, so the fitted model is a small sparse vector that each task can hold.
 
-Fitting reads a bounded sample of labelled documents.  They are hashed in parallel, then one task
-trains on all of them: L1 weighs a word's evidence from the whole sample, however thinly it is spread.
+Fitting reads a bounded sample of labelled documents.  They are hashed in parallel and written once; in
+every epoch one task reads them all, in another order, and hands on the model's state.  L1 thus weighs a
+word's evidence from the whole sample, however thinly it is spread, and no task holds more than a batch.
 """
 
 from __future__ import annotations
 
-import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.llm import ngrams
-from riskweave.llm.storage import append_columns, read_table
+from riskweave.llm.storage import append_columns, materialize, read_table
 
 #: Labelled documents that a fit reads at most, drawn by a hash of their id.
 TRAINING_ROWS = 40_000
@@ -27,6 +27,8 @@ EPOCHS = 4
 BUCKETS = 1 << 18
 STEM_BYTES = (4, 5, 6)
 ALPHA, BETA, L1, L2 = 1.0, 1.0, 6.0, 0.1
+#: L1 for each bucket; the constant term is free.
+_THRESHOLDS = np.append(np.full(BUCKETS - 1, L1), 0.0)
 
 
 def features(texts: pa.Array, wanted: np.ndarray | None = None) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -52,25 +54,20 @@ def features(texts: pa.Array, wanted: np.ndarray | None = None) -> Iterator[tupl
         yield start, len(part), once // BUCKETS, (once % BUCKETS).astype(np.int32)
 
 
-def train(texts: Sequence[np.ndarray], labels: np.ndarray, seed: int = 7) -> np.ndarray:
-    """Weights after ``EPOCHS`` passes of FTRL-proximal updates; ``texts`` holds each text's distinct buckets."""
-    z, n = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    l1 = np.full(BUCKETS, L1)
-    l1[-1] = 0.0
+def _weights(z: np.ndarray, n: np.ndarray, at: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """The weights that the sums of gradients ``z`` and of their squares ``n`` stand for."""
+    l1 = _THRESHOLDS[at]
+    return np.where(np.abs(z[at]) <= l1, 0.0, (np.sign(z[at]) * l1 - z[at]) / ((BETA + np.sqrt(n[at])) / ALPHA + L2))
 
-    def weights(at: np.ndarray | slice) -> np.ndarray:
-        pull = np.sign(z[at]) * l1[at] - z[at]
-        return np.where(np.abs(z[at]) <= l1[at], 0.0, pull / ((BETA + np.sqrt(n[at])) / ALPHA + L2))
 
-    order = np.random.default_rng(seed)
-    for _ in range(EPOCHS):
-        for i in order.permutation(len(texts)):
-            at = np.append(texts[i], BUCKETS - 1)
-            w = weights(at)
-            gradient = 1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - labels[i]
-            z[at] += gradient - (np.sqrt(n[at] + gradient**2) - np.sqrt(n[at])) / ALPHA * w
-            n[at] += gradient**2
-    return weights(slice(None))
+def update(z: np.ndarray, n: np.ndarray, texts: Iterable[tuple[int, np.ndarray]]) -> None:
+    """One FTRL-proximal step for each text, given as its label and its distinct buckets."""
+    for label, buckets in texts:
+        at = np.append(buckets, BUCKETS - 1)
+        w = _weights(z, n, at)
+        gradient = 1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - label
+        z[at] += gradient - (np.sqrt(n[at] + gradient**2) - np.sqrt(n[at])) / ALPHA * w
+        n[at] += gradient**2
 
 
 def _hashed(texts: pa.Array) -> dict[str, pa.Array]:
@@ -78,21 +75,17 @@ def _hashed(texts: pa.Array) -> dict[str, pa.Array]:
     return {"buckets": pa.array(found, pa.binary())}
 
 
-def _train_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(bucket, weight) of one model for all rows (label, buckets); the buckets wait in a file, not in memory."""
-    labels, sizes = [], []
-    with tempfile.TemporaryFile() as file:
+def _epoch(z: np.ndarray, n: np.ndarray):
+    """A pass over all rows (label, buckets) from the state ``z``, ``n``; returns the buckets seen so far with theirs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, squares = z.copy(), n.copy()
         for batch in batches:
-            labels += batch.column("label").to_pylist()
-            for value in batch.column("buckets"):
-                sizes.append(file.write(value.as_buffer()) // 4)
-        if not labels:
-            return
-        file.flush()
-        buckets = np.memmap(file, np.int32, "r") if any(sizes) else np.zeros(0, np.int32)
-        weights = train(np.split(buckets, np.cumsum(sizes)[:-1]), np.array(labels, float))
-    used = np.flatnonzero(weights)
-    yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(weights[used])], ["bucket", "weight"])
+            update(sums, squares, ((label.as_py(), np.frombuffer(value.as_py(), np.int32)) for label, value in zip(batch.column("label"), batch.column("buckets"))))
+        seen = np.flatnonzero(squares)
+        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(sums[seen]), pa.array(squares[seen])], ["bucket", "z", "n"])
+
+    return run
 
 
 def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic") -> np.ndarray | None:
@@ -104,12 +97,15 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic") -> np.ndar
     sample = usable.select("doc_id", F.col(label_col).alias("label"), F.xxhash64("doc_id").alias("draw")).orderBy("draw", "label").limit(TRAINING_ROWS)
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(sample), "doc_id")
     hashed = append_columns(rows.select("draw", "label", "text"), "text", _hashed, "buckets binary").drop("text")
-    found = hashed.repartition(1).sortWithinPartitions("draw", "label", "buckets").select("label", "buckets").mapInArrow(_train_all, "bucket int, weight double").toPandas()
-    if found.empty:
-        return None
-    weights = np.zeros(BUCKETS, np.float32)
-    weights[found["bucket"]] = found["weight"]
-    return weights
+    stored = materialize(hashed, "labelled")
+    z, n = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for epoch in range(EPOCHS):
+        shuffled = stored.repartition(1).sortWithinPartitions(F.xxhash64("draw", F.lit(epoch)), "label", "buckets")
+        state = shuffled.select("label", "buckets").mapInArrow(_epoch(z, n), "bucket int, z double, n double").toPandas()  # at most BUCKETS rows
+        if state.empty:
+            return None
+        z[state["bucket"]], n[state["bucket"]] = state["z"], state["n"]
+    return _weights(z, n).astype(np.float32)
 
 
 def score(docs: DataFrame, weights: np.ndarray | None) -> DataFrame:
