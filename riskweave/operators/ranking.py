@@ -8,8 +8,9 @@ while spreading the work:
   values of each group into ordered range buckets (split points from
   ``percentile_approx``; they only affect balance, never the result), takes
   running sums inside each bucket and adds the broadcast bucket offsets.
-* ``exact_quantiles`` reads the order statistics around ``(n - 1) q`` from
-  those cumulative counts and interpolates linearly.
+* ``exact_quantiles`` brackets the order statistics around ``(n - 1) q`` with a
+  sketch, counts the values inside the brackets one by one and all others as
+  a whole, then interpolates linearly.  It reads its input twice.
 * ``rank_rows`` gives an exact 1-based rank by range-partitioning on the sort
   key, numbering rows inside each partition and adding partition offsets.
   The range-partitioned rows are written first, so a lost executor
@@ -33,6 +34,10 @@ from pyspark.sql.window import Window
 from riskweave.session import store_once
 
 
+#: How much further than the sketch's error a bracket reaches on both sides of a quantile.
+BRACKET_REACH = 3
+
+
 def _part_window(part: list[str]) -> Window:
     return Window.partitionBy(*part) if part else Window.partitionBy()
 
@@ -93,14 +98,48 @@ def long_values(df: DataFrame, cols, group_cols=(), name: str = "column_name", v
     return stacked.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
 
 
-def exact_quantiles_long(longdf: DataFrame, part: list[str], qs, value: str = "value") -> DataFrame:
+def _bracketed_counts(longdf: DataFrame, part: list[str], qs: list[float], value: str, accuracy: int) -> DataFrame:
+    """Rows per (part..., value) near the quantiles ``qs``; values between two brackets count as their largest one.
+
+    The sketch is off by at most one row in ``accuracy``; brackets reach ``BRACKET_REACH`` times as far.  Groups too
+    small for that to cover the neighbouring rows are counted value by value.  So is everything if a
+    bracket should still miss its quantile.
+    """
+    v = F.col(value)
+    margin = BRACKET_REACH / accuracy
+    ends = [max(0.0, q - margin) for q in qs] + [min(1.0, q + margin) for q in qs]
+    sketch = [F.count(F.lit(1)).alias("_n"), F.percentile_approx(v, ends, accuracy).alias("_ends")]
+    lows, highs = F.slice("_ends", 1, len(qs)), F.slice("_ends", len(qs) + 1, len(qs))
+    brackets = longdf.groupBy(*part).agg(*sketch).select(*part, (F.col("_n") <= 20 * accuracy).alias("_all"), lows.alias("_lows"), highs.alias("_highs"))
+    rows = longdf.join(F.broadcast(brackets), part)
+    inside = F.col("_all") | F.exists(F.arrays_zip("_lows", "_highs"), lambda b: (b["_lows"] <= v) & (v <= b["_highs"]))
+    slot = F.when(F.col("_all"), 0).otherwise(F.size(F.filter("_highs", lambda high: high < v)))
+    found = rows.select(*part, v, slot.alias("_slot"), F.when(inside, v).alias("_own"))
+    counts = store_once(found.groupBy(*part, "_slot", "_own").agg(F.count(F.lit(1)).alias("n"), F.max(v).alias(value)), "bracketed")
+
+    # in the order of values, each slot has its unlisted rows first
+    sizes = counts.groupBy(*part, "_slot").agg(F.sum(F.when(F.col("_own").isNull(), F.col("n")).otherwise(0)).alias("rest"), F.sum("n").alias("n"))
+    groups: dict[tuple, list] = {}
+    for row in sizes.orderBy("_slot").collect():  # one row per group and quantile at most
+        groups.setdefault(tuple(row[: len(part)]), []).append((row["rest"], row["n"]))
+    for slots in groups.values():
+        total, before = sum(n for _, n in slots), 0
+        at = {min(int((total - 1) * q) + up, total - 1) for q in qs for up in (0, 1)}
+        for rest, n in slots:
+            if any(before <= r < before + rest for r in at):
+                return longdf.groupBy(*part, value).agg(F.count(F.lit(1)).alias("n"))
+            before += n
+    return counts.select(*part, value, "n")
+
+
+def exact_quantiles_long(longdf: DataFrame, part: list[str], qs, value: str = "value", accuracy: int = 10_000) -> DataFrame:
     """Exact linear-interpolation quantiles at (n - 1) q for each group of a long table.
 
-    Returns (part..., q, quantile).  Work and memory are spread over range
-    buckets of distinct values, so no task holds a whole column.
+    Returns (part..., q, quantile).  ``accuracy`` is that of the sketch that finds where to count: it
+    changes the work, never the result.
     """
     part = list(part)
-    counts = longdf.groupBy(*part, value).agg(F.count(F.lit(1)).alias("n"))
+    counts = _bracketed_counts(longdf, part, sorted(map(float, qs)), value, accuracy)
     cum = cumulative_counts(counts, part, value, ["n"])
     totals = counts.groupBy(*part).agg(F.sum("n").alias("_total"))
     spark = longdf.sparkSession

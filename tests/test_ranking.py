@@ -28,6 +28,19 @@ def test_top_k_capture_matches_sort(spark):
         assert got[(g, kid)] == sum(r[3] for r in ordered[:k]), (g, k)
 
 
+@pytest.mark.parametrize("reach", [3, 0])  # without reach the brackets miss, and every value is counted
+def test_bracketed_quantiles_match_numpy(spark, monkeypatch, reach):
+    monkeypatch.setattr(ranking, "BRACKET_REACH", reach)
+    rnd = np.random.default_rng(5)
+    groups = {"smooth": rnd.normal(size=6000), "tied": rnd.integers(0, 9, 5000).astype(float), "mostly zero": np.append(np.zeros(4000), rnd.exponential(5, 900)), "small": rnd.normal(size=7), "one": np.ones(1)}
+    df = spark.createDataFrame([(g, float(v)) for g, values in groups.items() for v in values], "g string, value double").repartition(5)
+    qs = [0.0, 0.25, 0.5, 0.501, 0.95, 0.999, 1.0]
+    got = {(r["g"], r["q"]): r["quantile"] for r in ranking.exact_quantiles_long(df, ["g"], qs, accuracy=100).collect()}
+    assert len(got) == len(groups) * len(qs)
+    for g, q in got:
+        assert got[g, q] == pytest.approx(np.quantile(groups[g], q), rel=1e-12, abs=1e-15)
+
+
 def test_exact_quantiles_match_numpy(spark):
     rnd = np.random.default_rng(3)
     vals = np.concatenate([rnd.exponential(10, 500).round(1), np.zeros(50), [1e7]])
