@@ -98,70 +98,62 @@ def long_values(df: DataFrame, cols, group_cols=(), name: str = "column_name", v
     return stacked.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
 
 
-def _bracketed_counts(longdf: DataFrame, part: list[str], qs: list[float], value: str, accuracy: int) -> DataFrame:
-    """Rows per (part..., value) near the quantiles ``qs``; values between two brackets count as their largest one.
+def _bracketed_counts(longdf: DataFrame, part: list[str], qs: list[float], value: str, accuracy: int, reach: float) -> DataFrame:
+    """(part..., _slot, value, n): rows per value near the quantiles ``qs``, and all others of a slot as one null value.
 
-    The sketch is off by at most one row in ``accuracy``; brackets reach ``BRACKET_REACH`` times as far.  Groups too
-    small for that to cover the neighbouring rows are counted value by value.  So is everything if a
-    bracket should still miss its quantile.
+    Slots follow the order of values, and each has its null first.  Groups too small for a bracket to
+    cover the rows next to a quantile are counted value by value.
     """
     v = F.col(value)
-    margin = BRACKET_REACH / accuracy
-    ends = [max(0.0, q - margin) for q in qs] + [min(1.0, q + margin) for q in qs]
-    sketch = [F.count(F.lit(1)).alias("_n"), F.percentile_approx(v, ends, accuracy).alias("_ends")]
-    lows, highs = F.slice("_ends", 1, len(qs)), F.slice("_ends", len(qs) + 1, len(qs))
-    brackets = longdf.groupBy(*part).agg(*sketch).select(*part, (F.col("_n") <= 20 * accuracy).alias("_all"), lows.alias("_lows"), highs.alias("_highs"))
+    ends = [max(0.0, q - reach / accuracy) for q in qs] + [min(1.0, q + reach / accuracy) for q in qs]
+    sketch = longdf.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx(v, ends, accuracy).alias("_ends"))
+    small = F.col("_n") <= 4 * accuracy
+    brackets = sketch.select(*part, F.when(~small, F.slice("_ends", 1, len(qs))).alias("_lows"), F.when(~small, F.slice("_ends", len(qs) + 1, len(qs))).alias("_highs"))
     rows = longdf.join(F.broadcast(brackets), part)
-    inside = F.col("_all") | F.exists(F.arrays_zip("_lows", "_highs"), lambda b: (b["_lows"] <= v) & (v <= b["_highs"]))
-    slot = F.when(F.col("_all"), 0).otherwise(F.size(F.filter("_highs", lambda high: high < v)))
-    found = rows.select(*part, v, slot.alias("_slot"), F.when(inside, v).alias("_own"))
-    counts = store_once(found.groupBy(*part, "_slot", "_own").agg(F.count(F.lit(1)).alias("n"), F.max(v).alias(value)), "bracketed")
-
-    # in the order of values, each slot has its unlisted rows first
-    sizes = counts.groupBy(*part, "_slot").agg(F.sum(F.when(F.col("_own").isNull(), F.col("n")).otherwise(0)).alias("rest"), F.sum("n").alias("n"))
-    groups: dict[tuple, list] = {}
-    for row in sizes.orderBy("_slot").collect():  # one row per group and quantile at most
-        groups.setdefault(tuple(row[: len(part)]), []).append((row["rest"], row["n"]))
-    for slots in groups.values():
-        total, before = sum(n for _, n in slots), 0
-        at = {min(int((total - 1) * q) + up, total - 1) for q in qs for up in (0, 1)}
-        for rest, n in slots:
-            if any(before <= r < before + rest for r in at):
-                return longdf.groupBy(*part, value).agg(F.count(F.lit(1)).alias("n"))
-            before += n
-    return counts.select(*part, value, "n")
+    above = F.size(F.filter("_highs", lambda high: high < v))  # brackets that end below the value
+    inside = F.col("_highs").isNull() | (F.get("_lows", above) <= v)
+    slot = F.when(F.col("_highs").isNull(), 0).otherwise(above)
+    return rows.select(*part, slot.alias("_slot"), F.when(inside, v).alias(value)).groupBy(*part, "_slot", value).agg(F.count(F.lit(1)).alias("n"))
 
 
 def exact_quantiles_long(longdf: DataFrame, part: list[str], qs, value: str = "value", accuracy: int = 10_000) -> DataFrame:
     """Exact linear-interpolation quantiles at (n - 1) q for each group of a long table.
 
-    Returns (part..., q, quantile).  ``accuracy`` is that of the sketch that finds where to count: it
-    changes the work, never the result.
+    Returns (part..., q, quantile).  A sketch tells within one row in ``accuracy`` where to count, which
+    changes the work, never the result: should a bracket miss its quantile, wider ones follow.  One task
+    sorts the distinct values of a bracket, some ten-thousandths of a group.
     """
-    part = list(part)
-    counts = _bracketed_counts(longdf, part, sorted(map(float, qs)), value, accuracy)
-    cum = cumulative_counts(counts, part, value, ["n"])
-    totals = counts.groupBy(*part).agg(F.sum("n").alias("_total"))
-    spark = longdf.sparkSession
-    qdf = spark.createDataFrame([(float(q),) for q in qs], "q double")
-    pos = (F.col("_total") - 1) * F.col("q")
-    targets = (
-        totals.crossJoin(F.broadcast(qdf))
-        .withColumn("_lo", F.floor(pos).cast("long"))
-        .withColumn("_frac", pos - F.col("_lo"))
-        .withColumn("_hi", F.least(F.col("_lo") + 1, F.col("_total") - 1))
-    )
-
-    def value_at(rank_col: str, alias: str) -> DataFrame:
-        t = targets.select(*[F.col(p).alias(f"_t_{p}") for p in part], "q", F.col(rank_col).alias("_r"))
-        c = cum.select(*part, F.col(value).alias(alias), "n_before", "n_upto")
-        cond = [F.col(p) == F.col(f"_t_{p}") for p in part] + [F.col("n_before") <= F.col("_r"), F.col("_r") < F.col("n_upto")]
-        return c.join(F.broadcast(t), cond).select(*part, "q", alias)
-
-    lo = value_at("_lo", "_vlo")
-    hi = value_at("_hi", "_vhi")
-    res = targets.select(*part, "q", "_frac").join(lo, [*part, "q"]).join(hi, [*part, "q"])
-    return res.select(*part, "q", (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias("quantile"))
+    part, qs = list(part), sorted(map(float, qs))
+    reach = BRACKET_REACH
+    while True:
+        counts = store_once(_bracketed_counts(longdf, part, qs, value, accuracy, reach), "bracketed")
+        # one row per group and bracket
+        slots = counts.groupBy(*part, "_slot").agg(F.sum(F.when(F.col(value).isNull(), F.col("n")).otherwise(0)).alias("rest"), F.sum("n").alias("n")).collect()
+        groups: dict[tuple, list] = {}
+        for *group, slot, rest, n in sorted(slots, key=lambda row: row["_slot"]):
+            groups.setdefault(tuple(group), []).append((slot, rest, n))
+        wanted, missed = [], False
+        for group, found in groups.items():
+            last = sum(n for *_, n in found) - 1
+            for q in qs:
+                low = int(last * q)
+                for rank, upper in ((low, False), (min(low + 1, last), True)):
+                    for slot, rest, n in found:
+                        if rank < n:
+                            break
+                        rank -= n
+                    missed |= rank < rest
+                    wanted.append((*group, slot, q, last * q - low, upper, rank))
+        if not missed:
+            break
+        reach = 10 * reach or 1
+    kinds = ", ".join(f"`{c}` {counts.schema[c].dataType.simpleString()}" for c in part)
+    targets = longdf.sparkSession.createDataFrame(wanted, f"{kinds}, _slot int, q double, _frac double, _upper boolean, _rank long")
+    upto = F.sum("n").over(Window.partitionBy(*part, "_slot").orderBy(F.col(value).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    hit = (F.col("_rank") < F.col("_upto")) & (F.col("_rank") >= F.col("_upto") - F.col("n"))
+    found = counts.withColumn("_upto", upto).join(F.broadcast(targets), [*part, "_slot"]).where(hit)
+    low, high = (F.max(F.when(F.col("_upper") == up, F.col(value))) for up in (False, True))
+    return found.groupBy(*part, "q").agg((low + (high - low) * F.max("_frac")).alias("quantile"))
 
 
 def exact_quantiles(df: DataFrame, cols, qs, group_cols=()) -> DataFrame:
