@@ -3,8 +3,8 @@
 Every coordinate has its own learning rate, and the L1 term keeps coordinates with little evidence
 at exactly zero, so the fitted model is a small sparse vector that each task can hold.
 
-Fitting reads a bounded sample of labelled documents.  They are hashed in parallel and written once; in
-every epoch one task reads them all, in another order, and hands on the model's state.  L1 thus weighs a
+Fitting reads a bounded sample of labelled documents.  They are hashed in parallel and written once, in
+random order; in every epoch one task reads them all and hands on the model's state.  L1 thus weighs a
 word's evidence from the whole sample, however thinly it is spread, and no task holds more than a batch.
 """
 
@@ -71,7 +71,8 @@ def update(z: np.ndarray, n: np.ndarray, texts: Iterable[tuple[int, np.ndarray]]
 
 
 def _hashed(texts: pa.Array) -> dict[str, pa.Array]:
-    found = [part.tobytes() for _, n, of, bucket in features(texts) for part in np.split(bucket, np.searchsorted(of, np.arange(1, n)))]
+    """Each text's buckets as the steps from one to the next, which compress well."""
+    found = [np.diff(part, prepend=np.int32(0)).tobytes() for _, n, of, bucket in features(texts) for part in np.split(bucket, np.searchsorted(of, np.arange(1, n)))]
     return {"buckets": pa.array(found, pa.binary())}
 
 
@@ -81,7 +82,7 @@ def _epoch(z: np.ndarray, n: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums, squares = z.copy(), n.copy()
         for batch in batches:
-            update(sums, squares, ((label.as_py(), np.frombuffer(value.as_py(), np.int32)) for label, value in zip(batch.column("label"), batch.column("buckets"))))
+            update(sums, squares, ((label.as_py(), np.cumsum(np.frombuffer(value.as_py(), np.int32))) for label, value in zip(batch.column("label"), batch.column("buckets"))))
         seen = np.flatnonzero(squares)
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(sums[seen]), pa.array(squares[seen])], ["bucket", "z", "n"])
 
@@ -97,11 +98,10 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic") -> np.ndar
     sample = usable.select("doc_id", F.col(label_col).alias("label"), F.xxhash64("doc_id").alias("draw")).orderBy("draw", "label").limit(TRAINING_ROWS)
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(sample), "doc_id")
     hashed = append_columns(rows.select("draw", "label", "text"), "text", _hashed, "buckets binary").drop("text")
-    stored = materialize(hashed, "labelled")
+    stored = materialize(hashed.repartition(1).sortWithinPartitions("draw", "label", "buckets").select("label", "buckets"), "labelled").coalesce(1)
     z, n = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    for epoch in range(EPOCHS):
-        shuffled = stored.repartition(1).sortWithinPartitions(F.xxhash64("draw", F.lit(epoch)), "label", "buckets")
-        state = shuffled.select("label", "buckets").mapInArrow(_epoch(z, n), "bucket int, z double, n double").toPandas()  # at most BUCKETS rows
+    for _ in range(EPOCHS):
+        state = stored.mapInArrow(_epoch(z, n), "bucket int, z double, n double").toPandas()  # at most BUCKETS rows
         if state.empty:
             return None
         z[state["bucket"]], n[state["bucket"]] = state["z"], state["n"]
