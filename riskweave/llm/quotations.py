@@ -42,17 +42,6 @@ def _chain(blocks: Column, base: int) -> Column:
     return F.when(F.exists(blocks, lambda x: x["level"] == base), chain)
 
 
-#: Keys over which the answers to one message are spread.
-SPREAD = 16
-
-
-def _look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """``rows`` joined to ``table``, which has each ``key`` once; a third of all rows may share one key."""
-    spread = rows.withColumn("_part", F.pmod(F.xxhash64("message_id"), F.lit(SPREAD)))
-    copies = table.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
-    return spread.join(copies, [key, "_part"], how).drop("_part")
-
-
 def link_quotations(messages: DataFrame) -> DataFrame:
     """Conversations of ``messages`` (message_id, sent_at of any orderable type, text), one row per message.
 
@@ -93,18 +82,19 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     parents = by_block.join(by_line, "message_id", "full").select("message_id", F.coalesce("block_parent", "line_parent")["message_id"].alias("parent_id"))
     parents = materialize(parents, "parents")
 
-    # distance to the start of the conversation, by pointers that reach twice as far in every round
+    # distance to the start of the conversation, by pointers that reach twice as far in every round;
+    # those that have arrived stay out of the next join, where they would all meet at a few messages
     above = parents.select("message_id", F.col("parent_id").alias("at"), F.lit(1).alias("depth"), F.lit(True).alias("moved"))
     while True:
         step = above.select(F.col("message_id").alias("at"), F.col("at").alias("next"), F.col("depth").alias("more"))
-        moving = _look_up(above.where("moved"), step, "at", "left").select("message_id", F.coalesce("next", "at").alias("at"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("moved"))
+        moving = above.where("moved").join(step, "at", "left").select("message_id", F.coalesce("next", "at").alias("at"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("moved"))
         above = materialize(moving.unionByName(above.where("not moved")), "depths")
         if not above.where("moved").head(1):
             break
 
     # every chain of answers now ends at the message that started its conversation
     starts = above.groupBy("at").agg(F.min("message_id").alias("least")).select("at", F.least("at", "least").alias("conversation_id"))
-    replies = _look_up(above, starts, "at").join(parents, "message_id").select("message_id", "conversation_id", "parent_id", "depth")
+    replies = above.join(starts, "at").join(parents, "message_id").select("message_id", "conversation_id", "parent_id", "depth")
     placed = replies.unionByName(starts.withColumnRenamed("at", "message_id"), allowMissingColumns=True)
     found = parsed.select("message_id", "sent_at", "text").join(placed, "message_id", "left")
     return found.select("message_id", "sent_at", F.coalesce("conversation_id", "message_id").alias("conversation_id"), "parent_id", F.coalesce("depth", F.lit(0)).alias("depth"), "text")
