@@ -19,15 +19,30 @@ from pyspark.sql.types import DoubleType
 
 
 
+def normal_cdf_array(z: np.ndarray) -> np.ndarray:
+    """Standard normal CDF of a whole array, to 12 digits in both tails; NaN stays NaN.
+
+    A power series around zero, and a continued fraction from three deviations on.
+    """
+    a = np.minimum(np.abs(z), 40.0)
+    density = np.exp(-a * a / 2) / math.sqrt(2 * math.pi)
+    near = np.minimum(a, 3.0)
+    term = total = near
+    for k in range(3, 101, 2):
+        term = term * near * near / k
+        total = total + term
+    far = np.maximum(a, 3.0)
+    fraction = far
+    for k in range(100, 0, -1):
+        fraction = far + k / fraction
+    upper = np.where(a < 3, 0.5 - density * total, density / fraction)
+    return np.where(np.isnan(z), np.nan, np.where(z > 0, 1 - upper, upper))
+
+
 @pandas_udf(DoubleType())
 def normal_cdf(z: pd.Series) -> pd.Series:
-    """Standard normal CDF, 0.5 * erfc(-z / sqrt(2)), accurate in both tails."""
-    vals = z.to_numpy(dtype="float64", na_value=np.nan)
-    out = np.full(vals.shape, np.nan)
-    ok = ~np.isnan(vals)
-    root2 = math.sqrt(2.0)
-    out[ok] = [0.5 * math.erfc(-v / root2) for v in vals[ok]]
-    return pd.Series(out)
+    """Standard normal CDF."""
+    return pd.Series(normal_cdf_array(z.to_numpy(dtype="float64", na_value=np.nan)))
 
 
 @pandas_udf(DoubleType())

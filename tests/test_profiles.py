@@ -1,3 +1,4 @@
+import math
 import os
 
 import duckdb
@@ -5,9 +6,11 @@ import numpy as np
 import pytest
 
 from riskweave.config import NUMERIC_COLUMNS
+from riskweave.functions.special import normal_cdf_array
 from riskweave.operators import association as a
 from riskweave.operators import distributions as d
 from riskweave.operators import profile as p
+from riskweave.operators.checks import split_balance
 from tests.helpers import assert_same_rows
 
 CASES = [
@@ -89,7 +92,6 @@ def test_ks_and_omnibus_are_sane(spark, sf001):
 
 
 def test_ks_matches_brute_force(spark, sf001):
-    import math
 
     v = duckdb.sql(f"SELECT transaction_amount FROM (SELECT DISTINCT * FROM read_parquet('{sf001}/card_txns.parquet')) WHERE transaction_amount IS NOT NULL").fetchnumpy()["transaction_amount"]
     z = np.sort((v - v.mean()) / v.std(ddof=1))
@@ -101,6 +103,19 @@ def test_ks_matches_brute_force(spark, sf001):
     assert got["transaction_amount"] == pytest.approx(max(dplus, dminus), rel=1e-9)
 
 
+def test_normal_cdf_is_accurate_in_both_tails():
+    z = np.linspace(-37, 37, 5001)
+    assert np.allclose(normal_cdf_array(z), [0.5 * math.erfc(-t / math.sqrt(2)) for t in z], rtol=1e-12, atol=0)
+    assert np.isnan(normal_cdf_array(np.array([np.nan])))[0] and list(normal_cdf_array(np.array([-np.inf, 0, np.inf]))) == [0, 0.5, 1]
+
+
+def test_split_balance_flags_a_split_with_another_rate(spark):
+    rows = [("train", i % 10 == 0) for i in range(1000)] + [("test", i % 5 == 0) for i in range(20)]
+    splits = spark.createDataFrame([(name, int(fraud)) for name, fraud in rows], "split string, is_fraud int")
+    found = {r["split"]: (r["rows"], round(r["fraud_rate"], 6), r["passed"]) for r in split_balance(splits, tol=0.01).collect()}
+    assert found == {"train": (1000, 0.1, True), "test": (20, 0.2, False)}
+
+
 def test_qq_points_shape(spark, sf001):
     rows = d.qq_points(spark, sf001, cols=("credit_score",), n=500).collect()
     assert len(rows) == 500
