@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from riskweave.llm.storage import materialize
 
+#: A message that more than one in so many messages refer to is looked up by broadcast.
+FREQUENT = 1000
+
 
 def _passages(text: Column) -> Column:
     """The lines of a text as array<struct<level, line>>: how many quote marks precede it, and the rest."""
@@ -42,6 +45,18 @@ def _chain(blocks: Column, base: int) -> Column:
     return F.when(F.exists(blocks, lambda x: x["level"] == base), chain)
 
 
+def _look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """``rows``, which are stored, left-joined to ``table``, which has every ``key`` once.
+
+    Long conversations make many rows ask for one key.  Fewer than ``FREQUENT`` keys can have more than their
+    share of 1 / ``FREQUENT`` of all rows; these are broadcast, so their rows stay where they are.
+    """
+    counts = rows.groupBy(key).agg(F.count("*").alias("rows"))
+    frequent = F.broadcast(counts.where(F.col("rows") * FREQUENT > rows.count()).select(key))
+    common = rows.join(frequent, key, "left_semi").join(F.broadcast(table.join(frequent, key, "left_semi")), key, "left")
+    return common.unionByName(rows.join(frequent, key, "left_anti").join(table, key, "left"))
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
     """Conversations of ``messages`` (message_id, sent_at of any orderable type, text), one row per message.
 
@@ -87,14 +102,14 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     above = parents.select("message_id", F.col("parent_id").alias("at"), F.lit(1).alias("depth"), F.lit(True).alias("moved"))
     while True:
         step = above.select(F.col("message_id").alias("at"), F.col("at").alias("next"), F.col("depth").alias("more"))
-        moving = above.where("moved").join(step, "at", "left").select("message_id", F.coalesce("next", "at").alias("at"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("moved"))
+        moving = _look_up(above.where("moved"), step, "at").select("message_id", F.coalesce("next", "at").alias("at"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("moved"))
         above = materialize(moving.unionByName(above.where("not moved")), "depths")
         if not above.where("moved").head(1):
             break
 
     # every chain of answers now ends at the message that started its conversation
     starts = above.groupBy("at").agg(F.min("message_id").alias("least")).select("at", F.least("at", "least").alias("conversation_id"))
-    replies = above.join(starts, "at").join(parents, "message_id").select("message_id", "conversation_id", "parent_id", "depth")
+    replies = _look_up(above, starts, "at").join(parents, "message_id").select("message_id", "conversation_id", "parent_id", "depth")
     placed = replies.unionByName(starts.withColumnRenamed("at", "message_id"), allowMissingColumns=True)
     found = parsed.select("message_id", "sent_at", "text").join(placed, "message_id", "left")
     return found.select("message_id", "sent_at", F.coalesce("conversation_id", "message_id").alias("conversation_id"), "parent_id", F.coalesce("depth", F.lit(0)).alias("depth"), "text")

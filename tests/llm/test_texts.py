@@ -214,3 +214,17 @@ def test_shared_lines_do_not_join_conversations(spark):
     ]
     found = quotations.link_quotations(spark.createDataFrame(rows, "message_id string, sent_at int, text string")).collect()
     assert {r.message_id: r.parent_id for r in found} == {"a": None, "b": None, "c": "b", "d": "a", "e": "c", "f": "e", "g": None, "h": "g"}
+
+
+def test_quotations_of_one_popular_message(spark, monkeypatch):
+    """Made-up mail: forty answers to one message and a chain of eight, with either way to look messages up."""
+    rows = [("start", 0, "who comes along?")]
+    rows += [(f"a{i:02}", 1 + i, f"I do, says number {i}\n> who comes along?") for i in range(40)]
+    rows += [("c0", 100, "first of a chain")] + [(f"c{i}", 100 + i, f"link {i}\n> {'first of a chain' if i == 1 else f'link {i - 1}'}") for i in range(1, 9)]
+    table = spark.createDataFrame(rows, "message_id string, sent_at int, text string")
+    for frequent in (3, 1000):  # only the popular message is broadcast, then all are
+        monkeypatch.setattr(quotations, "FREQUENT", frequent)
+        found = {r["message_id"]: (r["conversation_id"], r["parent_id"], r["depth"]) for r in quotations.link_quotations(table).collect()}
+        assert len(found) == len(rows)
+        assert all(found[f"a{i:02}"] == ("a00", "start", 1) for i in range(40)) and found["start"] == ("a00", None, 0)
+        assert all(found[f"c{i}"] == ("c0", f"c{i - 1}", i) for i in range(1, 9))
