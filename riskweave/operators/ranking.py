@@ -16,7 +16,7 @@ while spreading the work:
   The range-partitioned rows are written first, so a lost executor
   cannot reshuffle rows between the two passes.
 * ``top_k_capture`` counts positives among the first k rows of each group for
-  any number of k, ranking only the tie groups that straddle a cut.
+  any number of k; in a tie group at a cut it counts ids by their first characters.
 
 Broadcast tables here hold one row per (group, bucket) or per requested k:
 their size is set by parameters, never by the data volume.
@@ -37,6 +37,9 @@ from riskweave.session import store_once
 #: How much further than the sketch's error a bracket reaches on both sides of a quantile.
 BRACKET_REACH = 3
 
+#: Characters by which the start of an id at a cut grows from one count to the next.
+START_STEP = 3
+
 
 def _part_window(part: list[str]) -> Window:
     return Window.partitionBy(*part) if part else Window.partitionBy()
@@ -189,6 +192,49 @@ def rank_rows(df: DataFrame, partition_cols, order_cols: list[Column], rank_col:
     return out.withColumn(rank_col, F.col("_off") + F.col("_at")).drop("_pid", "_at", "_off")
 
 
+def _common_start(first: str, last: str) -> int:
+    """How many characters all texts between two texts, both included, begin with alike."""
+    return next((i for i, (a, b) in enumerate(zip(first, last)) if a != b), min(len(first), len(last)))
+
+
+def _positives_within_ties(df: DataFrame, keys: list[str], tie: str, label: str, cuts: list[tuple], direct: int) -> list[int]:
+    """Positives among the first m rows by ``tie`` of the tie group that each of ``cuts`` (key values..., n rows, m) names.
+
+    Ids are counted by their first characters; only those that begin like the id at the cut are counted
+    again, by more characters.  A range of up to ``direct`` rows is counted id by id.
+    """
+    spark = df.sparkSession
+    kinds = ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in keys)
+    caught = [0] * len(cuts)
+    pending = {i: (tuple(group), "", n, m) for i, (*group, n, m) in enumerate(cuts)}
+    shared = 0
+    if any(n > direct for _, _, n, _ in pending.values()):
+        shared = _common_start(*df.where(F.col(tie).isNotNull()).agg(F.min(tie), F.max(tie)).first())
+    while pending:
+        shared += START_STEP
+        ranges = {(*group, start, None if n <= direct else shared) for group, start, n, _ in pending.values()}
+        opened = spark.createDataFrame(list(ranges), f"{kinds}, _start string, _length int")
+        wanted = spark.createDataFrame([(*group, start, i, m) for i, (group, start, _, m) in pending.items()], f"{kinds}, _start string, _cut int, _m long")
+        id_ = F.coalesce(F.col(tie), F.lit(""))
+        rows = df.withColumn("_id", id_).join(F.broadcast(opened), keys).where(F.col("_id").startswith(F.col("_start")))
+        part = F.when(F.col("_length").isNull(), F.col("_id")).otherwise(F.left("_id", F.col("_length")))
+        counts = rows.groupBy(*keys, "_start", part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col(label) == 1).alias("_p"))
+        upto = Window.partitionBy(*keys, "_start").orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        sums = counts.withColumns({"_upto": F.sum("_n").over(upto), "_caught": F.sum("_p").over(upto)})
+        at_cut = (F.col("_m") <= F.col("_upto")) & (F.col("_m") > F.col("_upto") - F.col("_n"))
+        # one row for each cut
+        for r in sums.join(F.broadcast(wanted), [*keys, "_start"]).where(at_cut).collect():
+            group, _, size, m = pending.pop(r["_cut"])
+            left = r["_upto"] - m
+            if left == 0 or size <= direct or len(r["_part"]) < shared:
+                # rows that share an id as well: those with the label come last
+                caught[r["_cut"]] += r["_caught"] - min(left, r["_p"])
+            else:
+                caught[r["_cut"]] += r["_caught"] - r["_p"]
+                pending[r["_cut"]] = (group, r["_part"], r["_n"], m - (r["_upto"] - r["_n"]))
+    return caught
+
+
 def top_k_capture(
     df: DataFrame,
     group_cols,
@@ -197,56 +243,34 @@ def top_k_capture(
     label: str,
     ks: DataFrame,
     buckets: int | None = None,
+    direct: int = 100_000,
 ) -> DataFrame:
     """Positives among the first k rows of each group, for every requested k.
 
-    Rows are ordered by ``score`` descending, then ``tie`` ascending.  ``ks``
-    holds (group..., kid, k).  Returns (group..., kid, k, positives).  Rows
-    above a cut are counted from per-score totals; only the tie groups that
-    contain a cut are ranked row by row, over range partitions.  The cut
-    descriptions (one per requested k) are collected, so that the counts
-    behind them are not taken again.
+    Rows are ordered by ``score`` descending, then by the text ``tie`` ascending (null like an empty text).
+    ``ks`` holds (group..., kid, k).  Returns (group..., kid, k, positives).  Rows above a cut are counted from
+    per-score totals, and those of the tie group at the cut by ranges of their ids: no row is ranked,
+    shuffled or stored.  ``df`` is read a few times, so pass a stored table.  The cuts
+    (one per requested k) are collected.
     """
     g = list(group_cols)
     spark = df.sparkSession
-    pos = F.col(label) == 1
-    counts = df.groupBy(*g, score).agg(F.count(F.lit(1)).alias("n"), F.count_if(pos).alias("p"))
+    counts = df.groupBy(*g, score).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == 1).alias("p"))
     cum = cumulative_counts(counts, g, score, ["n", "p"], descending=True, buckets=buckets)
     klists = ks.groupBy(*g).agg(F.array_sort(F.collect_list(F.struct("k", "kid"))).alias("_ks"))
     c = cum.join(F.broadcast(klists), g) if g else cum.crossJoin(F.broadcast(klists))
     lo = F.size(F.filter("_ks", lambda s: s["k"] <= F.col("n_before")))
     hi = F.size(F.filter("_ks", lambda s: s["k"] <= F.col("n_upto")))
-    c = c.withColumn("_lo", lo).withColumn("_hi", hi).where(F.col("_hi") > F.col("_lo"))
-    bound_df = c.select(
-        *g,
-        score,
-        "n",
-        "n_before",
-        "p_before",
-        F.explode(F.slice("_ks", F.col("_lo") + 1, F.col("_hi") - F.col("_lo"))).alias("_kk"),
-    ).select(*g, score, "n", F.col("_kk.kid").alias("kid"), F.col("_kk.k").alias("k"), (F.col("_kk.k") - F.col("n_before")).alias("m"), "p_before")
-    bound_rows = bound_df.collect()
-    totals = counts.groupBy(*g).agg(F.sum("n").alias("_N"), F.sum("p").alias("_P"))
-    kschema = ks.schema
-    if bound_rows:
-        bound = spark.createDataFrame(bound_rows, bound_df.schema)
-        tie_groups = bound.select(*g, score).distinct()
-        tied = df.join(F.broadcast(tie_groups), [*g, score]).select(*g, score, tie, label)
-        ranked = rank_rows(tied, [*g, score], [F.col(tie).asc()], rank_col="_r").where(F.col(label) == 1)
-        mlists = bound.groupBy(*g, score).agg(F.array_sort(F.collect_list("m")).alias("_ms"))
-        r = ranked.join(F.broadcast(mlists), [*g, score]).withColumn("_idx", F.size(F.filter("_ms", lambda m: m < F.col("_r"))))
-        per_idx = r.groupBy(*g, score, "_idx").agg(F.count(F.lit(1)).alias("_c"))
-        b = bound.join(F.broadcast(mlists), [*g, score]).withColumn("_pos", F.array_position("_ms", F.col("m")) - 1)
-        joined = b.join(per_idx, [*g, score], "left")
-        hit = F.when(F.col("_idx") <= F.col("_pos"), F.col("_c")).otherwise(F.lit(0))
-        tie_caught = joined.groupBy(*g, "kid", "k", "p_before").agg(F.sum(hit).alias("_tc"))
-        found = tie_caught.select(*g, "kid", "k", (F.col("p_before") + F.coalesce(F.col("_tc"), F.lit(0))).cast("long").alias("positives"))
-    else:
-        found = spark.createDataFrame([], ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kschema if f.name in g] + ["kid long", "k long", "positives long"]))
-        found = found.select(*g, F.col("kid").cast(kschema["kid"].dataType), F.col("k").cast(kschema["k"].dataType), "positives")
-    # k = 0 (or k beyond every row) has no straddling tie group.
-    found_keys = found.select(*g, "kid")
-    missing = ks.join(found_keys, [*g, "kid"], "left_anti")
+    c = c.withColumn("_at", F.explode(F.slice("_ks", lo + 1, hi - lo)))
+    cuts = c.select(*g, score, "n", "p", "p_before", F.col("_at.kid").alias("kid"), F.col("_at.k").alias("k"), (F.col("_at.k") - F.col("n_before")).alias("m")).collect()
+    inside = [r for r in cuts if r["m"] < r["n"]]
+    within = iter(_positives_within_ties(df, [*g, score], tie, label, [(*(r[c] for c in (*g, score)), r["n"], r["m"]) for r in inside], direct))
+    found = [(*(r[c] for c in g), r["kid"], r["k"], r["p_before"] + (next(within) if r["m"] < r["n"] else r["p"])) for r in cuts]
+    kinds = "".join(f"`{c}` {ks.schema[c].dataType.simpleString()}, " for c in [*g, "kid", "k"])
+    found = spark.createDataFrame(found, f"{kinds}positives long")
+    # k = 0 and k beyond every row cut no group of scores
+    totals = counts.groupBy(*g).agg(F.sum("p").alias("_P"))
+    missing = ks.join(F.broadcast(found.select(*g, "kid")), [*g, "kid"], "left_anti")
     missing = missing.join(F.broadcast(totals), g, "left") if g else missing.crossJoin(F.broadcast(totals))
     filler = missing.select(*g, "kid", "k", F.when(F.col("k") <= 0, F.lit(0)).otherwise(F.coalesce(F.col("_P"), F.lit(0))).cast("long").alias("positives"))
-    return found.select(*g, "kid", "k", "positives").unionByName(filler)
+    return found.unionByName(filler)

@@ -17,17 +17,30 @@ def _rows(seed=7, n=400):
     ]
 
 
-def test_top_k_capture_matches_sort(spark):
+@pytest.mark.parametrize("direct", [100_000, 4])  # tie groups counted id by id, or by ranges of ids first
+def test_top_k_capture_matches_sort(spark, direct):
     rows = _rows()
     df = spark.createDataFrame(rows, "g string, tid string, s double, y int")
     ks_list = [(g, i, k) for g in ("a", "b") for i, k in enumerate([0, 1, 5, 37, 100, 199, 200, 399, 400, 1000])]
     ks = spark.createDataFrame(ks_list, "g string, kid int, k long")
-    got = {(r["g"], r["kid"]): r["positives"] for r in ranking.top_k_capture(df, ["g"], "s", "tid", "y", ks).collect()}
+    got = {(r["g"], r["kid"]): r["positives"] for r in ranking.top_k_capture(df, ["g"], "s", "tid", "y", ks, direct=direct).collect()}
     for g, kid, k in ks_list:
         ordered = sorted([r for r in rows if r[0] == g], key=lambda r: (-r[2], r[1]))
         assert got[(g, kid)] == sum(r[3] for r in ordered[:k]), (g, k)
 
 
+def test_top_k_capture_of_odd_ids(spark):
+    """One score for all: ids of unlike lengths and alphabets, one the start of another; and no rows at all."""
+    ids = ["", "a", "ab", "abc", "abcd", "abcde", "abcdefgh", "abcdefgi", "b", "é", "éa", "日本", "日本語の長い名前", "日本語の長い名札", "\U0001f600"]
+    rows = [(t, 1, int(i % 3 == 0)) for i, t in enumerate(sorted(ids))]
+    ks = spark.createDataFrame([(k, k) for k in range(len(rows) + 2)], "kid int, k long")
+    table = spark.createDataFrame(rows, "tid string, s int, y int")
+    for direct in (1, 100):
+        got = {r["k"]: r["positives"] for r in ranking.top_k_capture(table, [], "s", "tid", "y", ks, direct=direct).collect()}
+        assert got == {k: sum(y for *_, y in rows[:k]) for k in range(len(rows) + 2)}
+    assert {r["positives"] for r in ranking.top_k_capture(table.limit(0), [], "s", "tid", "y", ks).collect()} == {0}
+
+
 @pytest.mark.parametrize("reach", [3, 0])  # without reach the brackets miss, and every value is counted
 def test_bracketed_quantiles_match_numpy(spark, monkeypatch, reach):
     monkeypatch.setattr(ranking, "BRACKET_REACH", reach)
