@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from riskweave.functions.columns import norm_text, parse_txn_date
+from riskweave.functions.columns import cents, norm_text, parse_txn_date
 from riskweave.operators import sqltext as q
 from riskweave.sources.tables import transactions
 
@@ -97,9 +97,43 @@ def customer_behavior_features(spark: SparkSession, base: str) -> DataFrame:
     return behavior_features(transactions(spark, base))
 
 
-CUSTOMER_BEHAVIOR_FEATURES_SQL = f"""WITH {q.UNIQUE_TXNS},
+def rapid_sequences(txns: DataFrame, minutes: int = 60) -> DataFrame:
+    """Runs of two or more transactions of a customer, each at most ``minutes`` after the one before.
+
+    Rows without a customer or a readable date and time are in no run.  Runs are found day by day: a day needs only the
+    customer's last event time and the last start of a run from the days before it.
+    """
+    rows = txns.select("customer_id", event_second().alias("at"), cents().alias("cents"), norm_text("merchant_category").alias("merchant"), (F.col("is_fraud") == 1).alias("fraud"))
+    rows = rows.where("customer_id is not null and at is not null").withColumn("day", F.floor(F.col("at") / DAY)).repartition("customer_id", "day")
+    key = ["customer_id", "day"]
+    earlier = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    ends = rows.groupBy(*key).agg(F.max("at").alias("end")).select(*key, F.max("end").over(earlier).alias("end_before"))
+    today = Window.partitionBy(*key).orderBy("at")
+    gap = F.col("at") - F.coalesce(F.lag("at").over(today), "end_before")
+    opened = rows.join(ends, key).withColumn("start", F.when(gap.isNull() | (gap > 60 * minutes), F.col("at")))
+    opened = opened.withColumn("start", F.max("start").over(today))
+    starts = opened.groupBy(*key).agg(F.max("start").alias("start")).select(*key, F.max("start").over(earlier).alias("start_before"))
+    runs = opened.join(starts, key).groupBy("customer_id", F.coalesce("start", "start_before").alias("start")).agg(
+        F.max("at").alias("end"),
+        F.count("at").alias("transactions"),
+        (F.coalesce(F.sum("cents"), F.lit(0)) / 100.0).cast("double").alias("total_amount"),
+        F.count_distinct("merchant").alias("merchants"),
+        F.count_if("fraud").alias("fraud_cases"),
+    )
+    times = (F.timestamp_seconds("start").alias("started_at"), F.timestamp_seconds("end").alias("ended_at"))
+    return runs.where("transactions > 1").select("customer_id", *times, "transactions", "total_amount", "merchants", "fraud_cases")
+
+
+def rapid_transaction_sequences(spark: SparkSession, base: str, minutes: int = 60) -> DataFrame:
+    """Each customer's runs of transactions in quick succession, as cases for account review."""
+    return rapid_sequences(transactions(spark, base), minutes)
+
+
+_EVENTS_SQL = f"""{q.UNIQUE_TXNS},
 p AS (SELECT *, coalesce(try_strptime(transaction_date, '%Y-%m-%d'), try_strptime(transaction_date, '%d/%m/%Y')) AS d,
-             coalesce(try_strptime(transaction_time, '%H:%M:%S'), try_strptime(transaction_time, '%H:%M')) AS c FROM t),
+             coalesce(try_strptime(transaction_time, '%H:%M:%S'), try_strptime(transaction_time, '%H:%M')) AS c FROM t)"""
+
+CUSTOMER_BEHAVIOR_FEATURES_SQL = f"""WITH {_EVENTS_SQL},
 e AS (SELECT transaction_id, customer_id, d + (c - date_trunc('day', c)) AS at, {q.norm("merchant_category")} AS m,
              CASE WHEN NOT isnan(transaction_amount) THEN transaction_amount END AS amount FROM p)
 SELECT a.transaction_id, a.customer_id, a.at AS event_time,
@@ -109,3 +143,13 @@ SELECT a.transaction_id, a.customer_id, a.at AS event_time,
        CASE WHEN a.at IS NOT NULL AND a.m IS NOT NULL THEN count(b.at) FILTER (WHERE b.m = a.m) END AS prior_same_merchant,
        CASE WHEN a.at IS NOT NULL THEN count(b.at) FILTER (WHERE hour(b.at) = hour(a.at)) END AS prior_same_hour
 FROM e a LEFT JOIN e b ON a.customer_id = b.customer_id AND b.at < a.at GROUP BY a.transaction_id, a.customer_id, a.at, a.m"""
+
+RAPID_TRANSACTION_SEQUENCES_SQL = f"""WITH {_EVENTS_SQL},
+e AS (SELECT customer_id, d + (c - date_trunc('day', c)) AS event_time, {q.norm("merchant_category")} AS m, is_fraud,
+             CASE WHEN NOT isnan(transaction_amount) THEN transaction_amount::DECIMAL(18, 2) END AS amount FROM p),
+g AS (SELECT *, coalesce(event_time > lag(event_time) OVER w + INTERVAL 1 HOUR, true) AS opens FROM e
+      WHERE event_time IS NOT NULL AND customer_id IS NOT NULL WINDOW w AS (PARTITION BY customer_id ORDER BY event_time)),
+r AS (SELECT *, max(CASE WHEN opens THEN event_time END) OVER (PARTITION BY customer_id ORDER BY event_time) AS started_at FROM g)
+SELECT customer_id, started_at, max(event_time) AS ended_at, count(*) AS transactions, coalesce(sum(amount), 0)::DOUBLE AS total_amount,
+       count(DISTINCT m) AS merchants, count(*) FILTER (WHERE is_fraud = 1) AS fraud_cases
+FROM r GROUP BY customer_id, started_at HAVING count(*) > 1"""

@@ -3,9 +3,9 @@
 Threshold metrics come from one conditional aggregate per model.  Ranking
 metrics (ROC and PR areas, PR curve, best F1) come from per-model counts at
 each distinct score, accumulated with the bucketed running sums of
-``ranking.cumulative_counts``; queue metrics (top-k capture and lift) rank
-only the tie groups that straddle a cut.  Nothing is collected to the Spark
-driver and no window spans a whole model's rows.
+``ranking.cumulative_counts``; queue metrics (top-k capture and lift) count
+ids by range in the tie group at a cut.  At most one row per cut is collected
+to the Spark driver and no window spans a whole model's rows.
 """
 
 from __future__ import annotations
@@ -14,16 +14,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.config import DECISION_THRESHOLDS, PRODUCTION_MODEL_ID, REVIEW_SCENARIOS, TIER_1, TIER_2, TIER_3, TIER_EDGES
-from riskweave.functions.columns import half_up, pct_half_up, risk_score
+from riskweave.functions.columns import cents, half_up, norm_text, pct_half_up, risk_score
 from riskweave.operators import sqltext
 from riskweave.operators.ranking import cumulative_counts, exact_quantiles_long, floor_rate, quantile_columns, rank_rows, top_k_capture
 from riskweave.operators.rules import capture_and_lift, queue_capture
 from riskweave.session import store_once
-from riskweave.sources.scores import SCORED_SQL, scored_transactions
+from riskweave.sources.scores import SCORED_SQL, latest_scores, scored_transactions
 from riskweave.sources.tables import read_table, transactions
 
 INF = float("inf")
 
+#: Features by whose levels a model's results are reported.
+REVIEW_SEGMENTS = ("country", "merchant_category", "payment_method", "device_type")
+
 
 def _fraud() -> Column:
     return F.col("is_fraud") == 1
@@ -277,6 +280,47 @@ def lift_curve(spark: SparkSession, base: str, steps: int = 100) -> DataFrame:
     ).orderBy("Model", "pct")
 
 
+def segment_results(scored: DataFrame, features=REVIEW_SEGMENTS, threshold: float = 0.5) -> DataFrame:
+    """What a model catches, misses and blocks at ``threshold`` in every level of each of ``features``.
+
+    ``scored`` holds fraud_probability, is_fraud, transaction_amount and the features.  Levels are trimmed and
+    lower-cased, and null is one of them.  Rows are summed up once for each combination of levels, and
+    those sums once for each feature.
+    """
+    flag = F.col("fraud_probability") >= threshold
+    sums = {
+        "transactions": F.count(F.lit(1)),
+        "fraud_cases": F.count_if(_fraud()),
+        "flagged": F.count_if(flag),
+        "fraud_caught": F.count_if(flag & _fraud()),
+        "_missed": F.coalesce(F.sum(F.when(~flag & _fraud(), cents())), F.lit(0)).cast("long"),
+    }
+    combined = scored.groupBy(*(norm_text(c).alias(c) for c in features)).agg(*(value.alias(name) for name, value in sums.items()))
+    levels = F.inline(F.array(*(F.struct(F.lit(c).alias("feature"), F.col(c).alias("level")) for c in features)))
+    found = combined.select(levels, *sums).groupBy("feature", "level").agg(*(F.sum(name).alias(name) for name in sums))
+    legit, blocked = F.col("transactions") - F.col("fraud_cases"), F.col("flagged") - F.col("fraud_caught")
+    return found.select(
+        "feature",
+        "level",
+        "transactions",
+        "fraud_cases",
+        "flagged",
+        "fraud_caught",
+        F.try_divide(F.col("fraud_caught") * 100.0, F.col("fraud_cases").cast("double")).cast("double").alias("recall_pct"),
+        blocked.alias("legit_blocked"),
+        F.try_divide(blocked * 100.0, legit.cast("double")).cast("double").alias("legit_blocked_pct"),
+        (F.col("_missed") / 100.0).cast("double").alias("missed_loss_usd"),
+    )
+
+
+def model_results_by_segment(spark: SparkSession, base: str, model_id: int = PRODUCTION_MODEL_ID, threshold: float = 0.5) -> DataFrame:
+    """Where the production model misses fraud, what that costs, and where it blocks good customers, on the test set."""
+    log = read_table(spark, base, "score_log").where((F.col("model_id") == model_id) & (F.col("eval_set") == "test"))
+    scores = latest_scores(log).where("fraud_probability is not null").select("transaction_id", "fraud_probability")
+    rows = transactions(spark, base).select("transaction_id", "is_fraud", "transaction_amount", *REVIEW_SEGMENTS)
+    return segment_results(scores.join(rows, "transaction_id"), threshold=threshold)
+
+
 def production_scores(spark: SparkSession, base: str, model_id: int = PRODUCTION_MODEL_ID, eval_set: str = "test") -> DataFrame:
     return scored_transactions(spark, base, eval_set, model_ids=[model_id])
 
@@ -597,3 +641,14 @@ o AS (SELECT *, row_number() OVER (ORDER BY queue_source, CASE queue_source WHEN
              count(*) OVER () AS n FROM s)
 SELECT transaction_id, queue_position, queue_source, fraud_probability, risk_score, is_fraud FROM o
 WHERE queue_source = 'model' OR queue_position <= n * 27 // 100"""
+
+MODEL_RESULTS_BY_SEGMENT_SQL = f"""WITH {sqltext.UNIQUE_TXNS}, {SCORED_SQL},
+s AS (SELECT t.*, sc.fraud_probability >= 0.5 AS flag FROM sc JOIN t USING (transaction_id) WHERE sc.model_id = {PRODUCTION_MODEL_ID} AND sc.eval_set = 'test'),
+l AS ({' UNION ALL '.join(f"SELECT '{c}' AS feature, {sqltext.norm(c)} AS level, flag, is_fraud = 1 AS fraud, transaction_amount AS a FROM s" for c in REVIEW_SEGMENTS)})
+SELECT feature, level, count(*) AS transactions, count(*) FILTER (WHERE fraud) AS fraud_cases, count(*) FILTER (WHERE flag) AS flagged,
+       count(*) FILTER (WHERE flag AND fraud) AS fraud_caught,
+       100.0 * count(*) FILTER (WHERE flag AND fraud) / nullif(count(*) FILTER (WHERE fraud), 0) AS recall_pct,
+       count(*) FILTER (WHERE flag AND NOT fraud) AS legit_blocked,
+       100.0 * count(*) FILTER (WHERE flag AND NOT fraud) / nullif(count(*) FILTER (WHERE NOT fraud), 0) AS legit_blocked_pct,
+       coalesce(sum(a::DECIMAL(18, 2)) FILTER (WHERE fraud AND NOT flag AND NOT isnan(a)), 0)::DOUBLE AS missed_loss_usd
+FROM l GROUP BY feature, level"""

@@ -1,11 +1,14 @@
 """Jobs that publish what they compute: each writes its files to a fresh folder and returns the stored rows.
 
-The folder lies under the session's checkpoint location.  To publish elsewhere,
+The folder lies under the session's checkpoint location.  The snapshot and the table with the feed merged in
+are versioned tables with a fixed place instead, where a new run takes the place of the one before.  To publish elsewhere,
 call the writing function itself with an output path.
 """
 
 from __future__ import annotations
 
+from hashlib import md5
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +18,20 @@ from riskweave.ml.models import SEED, scratch_dir
 from riskweave.operators import behavior, checks, distributions, evaluation, features
 from riskweave.operators.sampling import build_model_splits
 from riskweave.plans import exports
+from riskweave.session import lasting_folder
 from riskweave.sources import feed, tables
 from riskweave.sources.scores import scored_transactions
 
 
+def table_place(spark: SparkSession, base: str, name: str) -> str:
+    """Where the published table ``name`` made from ``card_txns`` of ``base`` lies, in every run and session.
+
+    Once the source table is written anew, its results go to another place.
+    """
+    state = "|".join(map(str, tables.table_state(spark, base, "card_txns")))
+    return f"{lasting_folder(spark)}/published/{name}-{md5(state.encode()).hexdigest()}"
+
+
 def final_model_evaluation(spark: SparkSession, base: str) -> DataFrame:
     """The test-set comparison, after a check of the test fraud rate, also published as CSV."""
     return exports.run_final_evaluation(spark, base, scratch_dir(spark, "final-evaluation"))
@@ -93,8 +106,7 @@ def ingest_feed_files(spark: SparkSession, base: str) -> DataFrame:
 
 def upsert_feed_into_transactions(spark: SparkSession, base: str) -> DataFrame:
     """The transaction table after the feed, published as a new version; invalid lines go to quarantine."""
-    out = scratch_dir(spark, "upsert")
-    return feed.run_upsert_job(spark, base, f"{out}/card_txns", f"{out}/quarantine")
+    return feed.run_upsert_job(spark, base, table_place(spark, base, "updated"), f"{scratch_dir(spark, 'upsert')}/quarantine")
 
 
 def model_splits(spark: SparkSession, base: str, seed: int = SEED) -> DataFrame:
@@ -127,7 +139,7 @@ def publish_snapshot(spark: SparkSession, base: str, table_root: str) -> DataFra
 
 def write_unique_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """The de-duplicated transaction snapshot, published and read back."""
-    return publish_snapshot(spark, base, f"{scratch_dir(spark, 'snapshot')}/card_txns")
+    return publish_snapshot(spark, base, table_place(spark, base, "snapshot"))
 
 
 def customer_behavior_features(spark: SparkSession, base: str) -> DataFrame:

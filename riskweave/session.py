@@ -45,6 +45,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def lasting_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names, the same for every session that is set up alike.
+
+    (Spark gives each session a folder of its own in it for checkpoints.)  Without the setting, the session's own.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return (configured or ensure_checkpoint_dir(spark)).rstrip("/")
+
+
 def store_once(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the checkpoint folder and read it back, for results that several passes need.
 

@@ -20,6 +20,7 @@ CASES = [
     (e.metric_drift, e.METRIC_DRIFT_SQL),
     (e.final_model_evaluation, e.FINAL_MODEL_EVALUATION_SQL),
     (e.model_vs_rules, e.MODEL_VS_RULES_SQL),
+    (e.model_results_by_segment, e.MODEL_RESULTS_BY_SEGMENT_SQL),
 ]
 
 

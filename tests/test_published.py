@@ -8,7 +8,7 @@ from riskweave.ml import isolation, models
 from riskweave.operators import evaluation, sampling
 from riskweave.plans import published
 from riskweave.sources import feed, tables
-from tests.helpers import normalize
+from tests.helpers import data_dir, normalize
 
 
 @pytest.mark.parametrize(
@@ -57,3 +57,28 @@ def test_saved_models_score_both_sets(spark, sf001):
     for name, scores in trained.items():
         again = {i: p for (i, _, _), p in found[name].items()}
         assert all(abs(again[r.transaction_id] - r.fraud_probability) < 1e-6 for r in scores.collect())
+
+
+@pytest.mark.parametrize("job, name", [(published.write_unique_snapshot, "snapshot"), (published.upsert_feed_into_transactions, "updated")])
+def test_a_new_run_replaces_the_published_table(spark, job, name):
+    base = data_dir("sf0.001")
+    place = published.table_place(spark, base, name)
+    first = job(spark, base)
+    version = feed.current_version(spark, place)
+    second = job(spark, base)
+    assert feed.current_version(spark, place) > version
+    stored = normalize(feed.current_table(spark, place).collect())
+    # whoever still reads the first version gets all of it
+    assert stored == normalize(second.collect()) == normalize(first.collect())
+    assert len(stored) == len({r[0] for r in first.select("transaction_id").collect()})
+
+
+def test_an_incomplete_snapshot_is_not_published(spark, tmp_path, monkeypatch):
+    base = data_dir("sf0.001")
+    published.publish_snapshot(spark, base, str(tmp_path / "table"))
+    version = feed.current_version(spark, str(tmp_path / "table"))
+    whole = tables.transactions(spark, base)
+    monkeypatch.setattr(published.tables, "transactions", lambda *_: whole.limit(10))
+    with pytest.raises(published.checks.CheckFailed):
+        published.publish_snapshot(spark, base, str(tmp_path / "table"))
+    assert feed.current_version(spark, str(tmp_path / "table")) == version
