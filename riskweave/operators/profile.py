@@ -89,9 +89,25 @@ def value_ranges(spark: SparkSession, base: str, cols=RANGE_COLUMNS) -> DataFram
 
 def distinct_counts(spark: SparkSession, base: str) -> DataFrame:
     """Exact number of distinct non-null stored values per column."""
-    df = raw_transactions(spark, base)
-    a = df.agg(*[F.count_distinct(F.col(c)).alias(f"distinct_count__{c}") for c in df.columns])
-    return _stack(a, df.columns, {"distinct_count": "long"})
+    return count_distinct_values(raw_transactions(spark, base))
+
+
+def count_distinct_values(df: DataFrame, few: int = 2000) -> DataFrame:
+    """(column_name, distinct_count) of every column, exact.
+
+    Counting distinct values of several columns makes Spark copy each row once per column.  A sketch first tells
+    which columns have about ``few`` values or less: those are gathered as sets, and rows are copied for the others only.
+    """
+    rough = df.agg(*[F.approx_count_distinct(F.col(c)).alias(c) for c in df.columns]).first()
+    small = [c for c, n in zip(df.columns, rough) if n <= few]
+    large = [c for c in df.columns if c not in small]
+    types = dict(df.dtypes)
+    # sets keep every NaN and both zeros, but not their texts
+    value = lambda c: (F.col(c) + F.lit(0).cast(types[c])).cast("string") if types[c] in ("double", "float") else F.col(c)
+    found = df.agg(F.count(F.lit(1)), *[F.size(F.collect_set(value(c))).alias(f"distinct_count__{c}") for c in small])
+    if large:
+        found = found.crossJoin(F.broadcast(df.agg(*[F.count_distinct(F.col(c)).alias(f"distinct_count__{c}") for c in large])))
+    return _stack(found, df.columns, {"distinct_count": "long"})
 
 
 def approx_distinct_counts(spark: SparkSession, base: str, lg_k: int = 14) -> DataFrame:

@@ -11,7 +11,7 @@ from riskweave.operators import association as a
 from riskweave.operators import distributions as d
 from riskweave.operators import profile as p
 from riskweave.operators.checks import split_balance
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, duck_rows
 
 CASES = [
     (p.class_balance, p.CLASS_BALANCE_SQL),
@@ -145,3 +145,26 @@ def test_pearson_matrix_keeps_pairs_without_data(spark):
     assert len(got) == 9
     assert got[("a", "a")] == 1.0
     assert all(got[k] is None for k in got if k != ("a", "a"))
+
+
+@pytest.mark.parametrize("few", [0, 3, 2000])  # no column, some, or all as sets
+def test_distinct_counts_of_odd_values(spark, few):
+    rows = [(0.0, "a", 1, None), (-0.0, "A", 1, None), (float("nan"), "", 2, None), (float("nan"), None, None, None), (1.5, "a", 3, None), (None, "b", 4, None)]
+    df = spark.createDataFrame(rows, "x double, s string, i int, empty string")
+    assert {tuple(r) for r in p.count_distinct_values(df, few).collect()} == {("x", 3), ("s", 4), ("i", 4), ("empty", 0)}
+    assert {r["distinct_count"] for r in p.count_distinct_values(df.limit(0), few).collect()} == {0}
+
+
+def test_table_profile_and_distinct_counts(spark, sf001):
+    """Missing and distinct values as counted from the stored file, where NaN is missing but a value of its own."""
+    columns, stored = duck_rows("SELECT * FROM card_txns", sf001)
+    profiled = {r["column_name"]: r for r in p.table_profile(spark, sf001).collect()}
+    distinct = {r["column_name"]: r["distinct_count"] for r in p.distinct_counts(spark, sf001).collect()}
+    assert set(profiled) == set(distinct) == set(columns)
+    for name, values in zip(columns, zip(*stored)):
+        present = [v for v in values if v is not None]
+        numbers = [v for v in present if v == v]
+        r = profiled[name]
+        assert (r["null_count"], r["row_count"], r["column_count"]) == (len(values) - len(numbers), len(stored), len(columns))
+        assert distinct[name] == len(set(numbers)) + (len(numbers) < len(present)), name
+    assert profiled["is_fraud"]["data_type"] == "int" and profiled["received_at"]["data_type"] == "timestamp"
