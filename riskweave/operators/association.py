@@ -12,6 +12,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -186,21 +187,56 @@ def cramers_v(spark: SparkSession, base: str) -> DataFrame:
     return chi.select("feature", F.col("n").cast("long").alias("n"), "chi2", v.alias("cramers_v")).orderBy("feature")
 
 
+#: What two columns a and b share: rows with both values, means, sums of squared deviations and of their products.
+MOMENTS = ("n", "mean_a", "mean_b", "aa", "bb", "ab")
+
+
+def _merge_moments(x, y):
+    """Moments of two sets of rows together, from those of each; for numbers, arrays and columns alike."""
+    n = x["n"] + y["n"]
+    share, a, b = y["n"] / n, y["mean_a"] - x["mean_a"], y["mean_b"] - x["mean_b"]
+    means = {"n": n, "mean_a": x["mean_a"] + a * share, "mean_b": x["mean_b"] + b * share}
+    weight = x["n"] * share
+    return means | {"aa": x["aa"] + y["aa"] + a * a * weight, "bb": x["bb"] + y["bb"] + b * b * weight, "ab": x["ab"] + y["ab"] + a * b * weight}
+
+
+def _pair_moments(x: np.ndarray, y: np.ndarray) -> dict[str, float] | None:
+    """Moments of the rows where neither value is missing; exactly zero deviations for a constant."""
+    both = ~(np.isnan(x) | np.isnan(y))
+    if not both.any():
+        return None
+    x, y = x[both], y[both]
+    a, b = x - x[0], y - y[0]
+    mean_a, mean_b = a.mean(), b.mean()
+    a, b = a - mean_a, b - mean_b
+    return {"n": float(len(x)), "mean_a": x[0] + mean_a, "mean_b": y[0] + mean_b, "aa": a @ a, "bb": b @ b, "ab": a @ b}
+
+
 def _pair_stats(df: DataFrame, cols) -> DataFrame:
     """Pairwise-complete covariance and variances: one row per (col_a, col_b) with col_a <= col_b.
 
-    Each row is stacked into one (a, b, x, y) entry per pair and aggregated
-    by pair, so the partial aggregate keeps one small buffer per pair and the
-    shuffle carries only those buffers, whatever the row count.  (One wide
-    aggregate row of every pair's moments is several times slower: its code
-    is too large for whole-stage code generation.)
+    Every task sums up its rows in one set of moments per pair, and only these are shuffled and merged.
     """
     pairs = [(a, a) for a in cols] + list(combinations(cols, 2))
-    entries = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), _clean(a).alias("_x"), _clean(b).alias("_y")) for a, b in pairs]
-    stacked = df.select(F.inline(F.array(*entries))).where(F.col("_x").isNotNull() & F.col("_y").isNotNull())
-    stats = stacked.groupBy("col_a", "col_b").agg(
-        F.covar_samp("_x", "_y").alias("_cov"), F.var_samp("_x").alias("_va"), F.var_samp("_y").alias("_vb")
-    )
+
+    def sum_up(batches):
+        found: dict[tuple[str, str], dict] = {}
+        for batch in batches:
+            values = {c: batch.column(c).to_numpy(zero_copy_only=False) for c in cols}
+            for a, b in pairs:
+                if (new := _pair_moments(values[a], values[b])) is not None:
+                    found[a, b] = _merge_moments(found[a, b], new) if (a, b) in found else new
+        if found:
+            yield pa.RecordBatch.from_pylist([{"col_a": a, "col_b": b} | moments for (a, b), moments in found.items()], schema)
+
+    schema = pa.schema([("col_a", pa.string()), ("col_b", pa.string()), *((m, pa.float64()) for m in MOMENTS)])
+    parts = df.select(*(_clean(c).alias(c) for c in cols)).mapInArrow(sum_up, "col_a string, col_b string, " + ", ".join(f"{m} double" for m in MOMENTS))
+    none = F.struct(*(F.lit(0.0).alias(m) for m in MOMENTS))
+    merge = lambda x, y: F.struct(*(value.alias(m) for m, value in _merge_moments(x, y).items()))
+    # one entry per task
+    merged = parts.groupBy("col_a", "col_b").agg(F.aggregate(F.collect_list(F.struct(*MOMENTS)), none, merge).alias("m"))
+    sample = lambda name: F.when(F.col("m.n") > 1, F.col(f"m.{name}") / (F.col("m.n") - 1))
+    stats = merged.select("col_a", "col_b", sample("ab").alias("_cov"), sample("aa").alias("_va"), sample("bb").alias("_vb"))
     # Every pair keeps a row (null moments) even when no row has both values.
     every = df.sparkSession.createDataFrame(pairs, "col_a string, col_b string")
     return F.broadcast(every).join(stats, ["col_a", "col_b"], "left")

@@ -168,3 +168,17 @@ def test_table_profile_and_distinct_counts(spark, sf001):
         assert (r["null_count"], r["row_count"], r["column_count"]) == (len(values) - len(numbers), len(stored), len(columns))
         assert distinct[name] == len(set(numbers)) + (len(numbers) < len(present)), name
     assert profiled["is_fraud"]["data_type"] == "int" and profiled["received_at"]["data_type"] == "timestamp"
+
+
+def test_correlations_merged_over_tasks_match_numpy(spark):
+    """Large offsets, missing values, a constant, and a column that is constant wherever another has values."""
+    rnd = np.random.default_rng(11)
+    x = rnd.normal(size=900)
+    y = np.where(rnd.random(900) < 0.3, np.nan, 1e6 + x + rnd.normal(size=900))
+    half = np.where(np.isnan(y), x, 0.1)
+    df = spark.createDataFrame([tuple(map(float, r)) for r in zip(x, y, half, np.full(900, 0.3))], "x double, y double, half double, one double").repartition(7)
+    got = {(r["col_a"], r["col_b"]): r["r"] for r in a.pearson_matrix(df, ["x", "y", "half", "one"]).collect()}
+    both = ~np.isnan(y)
+    assert len(got) == 16 and got["x", "y"] == got["y", "x"] == pytest.approx(np.corrcoef(x[both], y[both])[0, 1], rel=1e-8)
+    assert got["x", "half"] == pytest.approx(np.corrcoef(x, half)[0, 1], rel=1e-10)
+    assert got["y", "half"] is None and got["one", "one"] is None and got["x", "one"] is None and got["x", "x"] == 1
