@@ -17,6 +17,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every round links each node's larger neighbours to its smallest neighbour, then its smaller
     neighbours to the smallest of them, so paths shorten by about half a round and hubs keep one
     edge per neighbour.  Neighbour lists are only ever reduced to their minimum, never collected.
+
+    Both sides of the joins grow with the graph, so they are merged: sending one of them to every task would
+    first gather it on Spark's driver, once a round.
     """
     a, b = (F.col(f"`{c}`") for c in edges.columns)
     stars = materialize(edges.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(), "links")
@@ -24,9 +27,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.join(lowest, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = both.join(lowest.hint("merge"), "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(lowest, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+        small = large.join(lowest.hint("merge"), "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
         stars = materialize(small.unionByName(lowest.withColumnRenamed("m", "v")).distinct(), "links")
         now = _fingerprint(stars)
         if now == seen:

@@ -9,6 +9,9 @@ Copies with equal fingerprints are one node.  In a variant that many fingerprint
 grow with the square of their number.  There, every fingerprint is listed at the points around it
 instead: two that differ by three bits share a point within one bit of the first and two of the
 second, and all fingerprints at a point link to one in its middle.
+
+Every table here grows with the number of texts, so joins merge sorted rows and gather none of them on
+Spark's driver.
 """
 
 from __future__ import annotations
@@ -81,16 +84,16 @@ def similar_fingerprints(prints: DataFrame, pairwise: int = PAIRWISE) -> DataFra
     """
     variants = prints.select("print", F.posexplode(F.lit(_VARIANTS)).alias("bit", "others")).select("bit", F.col("print").bitwiseAND(F.col("others")).alias("rest"), "print")
     shared = variants.groupBy("bit", "rest").agg(F.count("*").alias("members")).where("members > 1")
-    members = materialize(variants.join(shared, ["bit", "rest"]), "variants")
+    members = materialize(variants.join(shared.hint("merge"), ["bit", "rest"]), "variants")
 
     few = members.where(F.col("members") <= pairwise)
     x, y = (few.select("bit", "rest", F.col("print").alias(side)) for side in "ab")
     differing = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    pairs = x.join(y, ["bit", "rest"]).where((F.col("a") < F.col("b")) & (differing <= MAX_BITS)).select("a", "b")
+    pairs = x.join(y.hint("merge"), ["bit", "rest"]).where((F.col("a") < F.col("b")) & (differing <= MAX_BITS)).select("a", "b")
 
     crowded = materialize(members.where(F.col("members") > pairwise).select("print").distinct(), "crowded")
     middles = _changed(crowded, _NEAREST).groupBy("point").agg(F.min("print").alias("b"))
-    around = _changed(crowded, _NEAR).join(middles, "point").where("print != b").select(F.col("print").alias("a"), "b")
+    around = _changed(crowded, _NEAR).join(middles.hint("merge"), "point").where("print != b").select(F.col("print").alias("a"), "b")
     return pairs.unionByName(around).distinct()
 
 
@@ -105,10 +108,10 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = materialize(source.mapInArrow(_fingerprints, f"id {source.schema['id'].dataType.simpleString()}, print long"), "fingerprints")
     classes = materialize(rows.where("id is not null").groupBy("print").agg(F.min("id").alias("least")), "classes")
     found = connected_components(similar_fingerprints(classes.select("print"), pairwise)).withColumnRenamed("node", "print")
-    placed = classes.join(found, "print", "left").withColumn("component", F.coalesce("component", "print"))
-    groups = placed.join(placed.groupBy("component").agg(F.min("least").alias("component_id")), "component").select("print", "component_id")
+    placed = classes.join(found.hint("merge"), "print", "left").withColumn("component", F.coalesce("component", "print"))
+    groups = placed.join(placed.groupBy("component").agg(F.min("least").alias("component_id")).hint("merge"), "component").select("print", "component_id")
     component = F.when(F.col("id").isNotNull(), F.col("component_id")).alias("component_id")
-    return rows.join(groups, "print", "left").select(F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), component)
+    return rows.join(groups.hint("merge"), "print", "left").select(F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), component)
 
 
 def document_simhash(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from riskweave.llm import components as graph
+from riskweave.llm import simhash
 from riskweave.llm.simhash import fingerprint, simhash_groups, similar_fingerprints
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -94,3 +96,21 @@ def test_missing_and_repeated_ids(spark):
     found = simhash_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.component_id) for r in found if r.doc_id) == [(3, 3), (3, 3), (4, 4), (5, 4)]
     assert [r.component_id for r in found if r.doc_id is None] == [None]
+
+
+def test_no_table_is_gathered_on_the_driver(spark, monkeypatch):
+    """Broadcasts would hold tables that grow with the texts, also where those of a test are small."""
+    plans = []
+    store = simhash.materialize
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, name)
+
+    monkeypatch.setattr(simhash, "materialize", noted)
+    monkeypatch.setattr(graph, "materialize", noted)
+    docs = spark.createDataFrame([(i, f"some words of text {i % 7}") for i in range(50)], "doc_id long, text string")
+    found = simhash_groups(docs, pairwise=1)
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert sum("SortMergeJoin" in plan for plan in plans) >= 3
+    assert not any("Broadcast" in plan for plan in plans)
