@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskweave.config import CATEGORY_COLUMNS, FLAG_COLUMNS
-from riskweave.ml.features import FeatureEncoder
+from riskweave.ml.features import FeatureEncoder, one_hot
 from riskweave.operators import checks, features, sampling
 from riskweave.plans import published
 from tests.helpers import assert_same_rows
@@ -37,6 +37,19 @@ def test_tree_vector_layout(spark, sf001):
     assert widths == {53}
 
 
+def test_each_category_is_looked_up_once_a_row(spark, sf001):
+    """More copies of the look-up make the generated code too long to be compiled."""
+    for encode in (features.encode_linear_features, features.encode_tree_features):
+        plan = encode(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("array_position(") == len(CATEGORY_COLUMNS)
+
+
+def test_one_hot_marks_known_levels_only(spark):
+    rows = spark.createDataFrame([("a",), ("c",), ("x",), (None,)], "level string")
+    found = rows.select(one_hot(F.col("level"), ["a", "b", "c"]), one_hot(F.col("level"), [])).collect()
+    assert [tuple(r) for r in found] == [([1, 0, 0], []), ([0, 0, 1], []), ([0, 0, 0], []), ([0, 0, 0], [])]
+
+
 def test_stratified_sample_exact(spark, sf001):
     s = sampling.stratified_sample(spark, sf001, n=2000)
     got = {r["is_fraud"]: r["c"] for r in s.groupBy("is_fraud").agg(F.count("*").alias("c")).collect()}
