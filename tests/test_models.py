@@ -96,3 +96,14 @@ def test_importance_by_group_of_a_saved_model(spark, sf001, monkeypatch):
     assert sum(r["total_importance"] for r in groups.values()) == pytest.approx(1, abs=1e-9)
     assert models.trained_model_path(spark, base, "boosted_trees_v1") == models.trained_model_path(spark, base, "boosted_trees_v1")
     models._SAVED.clear()  # the small model must not serve other tests
+
+
+def test_production_model_comes_with_the_rows_of_its_training(spark, monkeypatch, tmp_path):
+    """They are read from where the training stored them, not split again."""
+    rows = spark.createDataFrame([("a", 0, "train"), ("b", 1, "validation")], "transaction_id string, is_fraud int, split string")
+    rows.write.partitionBy("split").parquet(f"{tmp_path}/split_rows")
+    monkeypatch.setattr(models, "trained_model_path", lambda *_: f"{tmp_path}/{models.PRODUCTION}")
+    monkeypatch.setattr(models, "load_model", lambda path: path)
+    monkeypatch.setattr(models, "load_meta", lambda *_: {"feature_names": []})
+    found = models.production_model(spark, "no such folder")[2]
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, rows.collect()))
