@@ -20,6 +20,7 @@ from riskweave.config import CATEGORY_COLUMNS, NUMERIC_COLUMNS
 from riskweave.functions.columns import norm_text
 from riskweave.operators import sqltext as q
 from riskweave.operators.ranking import exact_quantiles, long_values, quantile_columns
+from riskweave.session import store_once
 from riskweave.sources.tables import transactions
 
 CORRELATION_COLUMNS = NUMERIC_COLUMNS + ("hour_of_day",)
@@ -417,55 +418,31 @@ def mutual_information_knn(spark: SparkSession, base: str, features=KNN_FEATURES
     """Nearest-neighbour (Ross, 2014) mutual information in nats between each feature and the label.
 
     All features are treated as continuous.  Ties are broken by a tiny
-    seeded jitter (1e-10 of the feature's mean magnitude).  For each point the
-    distance d to its k-th nearest neighbour of the same class comes from
-    exact positions within (feature, class), found with the range-partitioned
-    rank and equi-joins at offsets 1..k; the number m of points of any class
-    strictly within d comes from cumulative counts at x - d and x + d.  Then
+    seeded jitter (1e-10 of the feature's mean magnitude).  For each point, m is
+    the number of points of any class strictly closer than its k-th nearest neighbour of
+    the same class (``riskweave.operators.neighbors``).  Then
     MI = psi(N) + mean psi(k) - mean psi(N_class) - mean psi(m), floored at 0;
     points alone in their class are left out.
     """
     from riskweave.functions.special import digamma_int
-    from riskweave.operators.ranking import cumulative_counts, rank_rows
-
-    df = transactions(spark, base)
-    longdf = df.select(
-        "transaction_id", "is_fraud",
-        F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x")) for c in features])).alias("s"),
-    ).select("transaction_id", "is_fraud", "s.feature", "s.x").where(F.col("x").isNotNull() & ~F.isnan("x"))
-    scale = longdf.groupBy("feature").agg(F.greatest(F.lit(1.0), F.avg(F.abs("x"))).alias("_scale"))
-    unit = F.pmod(F.xxhash64(F.lit(seed), F.col("feature"), F.col("transaction_id")), F.lit(1 << 30)) / float(1 << 30) - 0.5
-    pts = longdf.join(F.broadcast(scale), "feature").withColumn("x", F.col("x") + 1e-10 * F.col("_scale") * unit).drop("_scale")
-    class_n = pts.groupBy("feature", "is_fraud").agg(F.count(F.lit(1)).alias("n_class"))
-    pts = pts.join(F.broadcast(class_n), ["feature", "is_fraud"]).where(F.col("n_class") > 1)
-    pts = pts.withColumn("k_eff", F.least(F.lit(k), F.col("n_class") - 1))
-    ranked = rank_rows(pts, ["feature", "is_fraud"], [F.col("x").asc(), F.col("transaction_id").asc()], rank_col="pos")
-    offsets = [o for o in range(-k, k + 1) if o != 0]
-    probes = ranked.select("feature", "is_fraud", "transaction_id", "x", "pos", "k_eff", F.explode(F.array(*[F.lit(o) for o in offsets])).alias("off"))
-    probes = probes.withColumn("npos", F.col("pos") + F.col("off"))
-    others = ranked.select("feature", "is_fraud", F.col("pos").alias("npos"), F.col("x").alias("nx"))
-    dists = probes.join(others, ["feature", "is_fraud", "npos"]).withColumn("dist", F.abs(F.col("x") - F.col("nx")))
-    kth = dists.groupBy("feature", "is_fraud", "transaction_id", "x", "k_eff").agg(F.array_sort(F.collect_list("dist")).alias("_d"))
-    kth = kth.withColumn("radius", F.element_at("_d", F.col("k_eff").cast("int"))).drop("_d")
-    # Counts of points strictly inside (x - radius, x + radius), via cumulative counts at both ends.
-    values = pts.groupBy("feature", F.col("x").alias("v")).agg(F.count(F.lit(1)).alias("n"))
-    lows = kth.select("feature", (F.col("x") - F.col("radius")).alias("v"))
-    highs = kth.select("feature", (F.col("x") + F.col("radius")).alias("v"))
-    keys = values.unionByName(lows.union(highs).distinct().withColumn("n", F.lit(0).cast("long"))).groupBy("feature", "v").agg(F.sum("n").alias("n"))
-    cum = cumulative_counts(keys, ["feature"], "v", ["n"]).select("feature", "v", "n_before", "n_upto")
-    lo_c = cum.select("feature", F.col("v").alias("_lo"), F.col("n_upto").alias("_c_lo"))
-    hi_c = cum.select("feature", F.col("v").alias("_hi"), F.col("n_before").alias("_c_hi"))
-    m = (
-        kth.withColumn("_lo", F.col("x") - F.col("radius")).withColumn("_hi", F.col("x") + F.col("radius"))
-        .join(lo_c, ["feature", "_lo"]).join(hi_c, ["feature", "_hi"])
-        .withColumn("m", F.col("_c_hi") - F.col("_c_lo"))
-        .join(F.broadcast(class_n), ["feature", "is_fraud"])
-    )
-    agg = m.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(digamma_int(F.col("k_eff"))).alias("_pk"),
-        F.avg(digamma_int(F.col("n_class"))).alias("_pc"),
-        F.avg(digamma_int(F.greatest(F.col("m"), F.lit(1)))).alias("_pm"),
-    )
+    from riskweave.operators.neighbors import points_within_reach
+
+    rows = store_once(transactions(spark, base).select("transaction_id", "is_fraud", *(_clean(c).alias(c) for c in features)), "neighbor-rows")
+    scale = rows.agg(*(F.greatest(F.lit(1.0), F.avg(F.abs(c))) for c in features)).first()
+    # one row for each class
+    sizes = rows.where("is_fraud is not null").groupBy("is_fraud").agg(*(F.count(c) for c in features)).collect()
+    classes = [(i, label, n) for label, *counts in sizes for i, n in enumerate(counts) if n > 1]
+    unit = lambda c: F.pmod(F.xxhash64(F.lit(seed), F.lit(c), F.col("transaction_id")), F.lit(1 << 30)) / float(1 << 30) - 0.5
+
+    def point(i: int, c: str):
+        usable = F.col("is_fraud").isin([label for at, label, _ in classes if at == i])
+        return F.struct(F.lit(i).alias("feature"), F.when(usable, F.col(c) + 1e-10 * scale[i] * unit(c)).alias("x"))
+
+    points = rows.select(F.col("is_fraud").alias("label"), F.inline(F.array(*(point(i, c) for i, c in enumerate(features)))))
+    reached = points_within_reach(points.select("feature", "label", "x").where("x is not null"), sum(n for *_, n in classes), k)
+    near = reached.groupBy("feature").agg((F.sum(F.col("n") * digamma_int(F.greatest("m", F.lit(1)))) / F.sum("n")).alias("_pm"))
+    known = spark.createDataFrame([(i, features[i], n) for i, _, n in classes], "_i int, feature string, n_class long")
+    mean = lambda v: F.sum(F.col("n_class") * digamma_int(v)) / F.sum("n_class")
+    parts = known.groupBy("_i", "feature").agg(F.sum("n_class").alias("n"), mean(F.least(F.lit(k), F.col("n_class") - 1)).alias("_pk"), mean(F.col("n_class")).alias("_pc"))
     mi = digamma_int(F.col("n")) + F.col("_pk") - F.col("_pc") - F.col("_pm")
-    return agg.select("feature", F.greatest(mi, F.lit(0.0)).alias("mi"), "n").orderBy(F.desc("mi"))
+    return parts.join(near.withColumnRenamed("feature", "_i"), "_i").select("feature", F.greatest(mi, F.lit(0.0)).alias("mi"), "n").orderBy(F.desc("mi"))

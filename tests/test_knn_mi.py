@@ -1,11 +1,12 @@
 """Nearest-neighbour mutual information against a brute-force 1-D implementation."""
 
 import math
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from riskweave.operators import association
+from riskweave.operators import association, neighbors
 
 
 def _digamma(n):
@@ -55,3 +56,20 @@ def test_knn_mi_matches_brute_force(spark, sf001, tmp_path):
     xj = np.array([v + 1e-10 * scale * jit[i] for v, i in zip(x, ids)])
     assert math.isclose(got["mi"], brute_mi(xj, y), rel_tol=1e-9, abs_tol=1e-12)
     assert got["n"] == len(rows)
+
+
+def test_points_at_the_ends_of_ranges_are_counted_like_all_others(spark):
+    draw = np.random.default_rng(8)
+    x = np.concatenate([draw.lognormal(0, 2, 400), np.repeat([3.0, 7.0], 20)])
+    label = (draw.random(440) < 0.06).astype(int)
+    assert label.sum() > 3
+    points = spark.createDataFrame([(0, int(y), float(v)) for y, v in zip(label, x)], "feature int, label int, x double")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "23")
+    try:
+        found = neighbors.points_within_reach(points, len(x), 3).groupBy("m").agg(F.sum("n")).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    reach = [np.sort(np.abs(x[label == y] - v))[3] for y, v in zip(label, x)]
+    expected = Counter(int(np.sum(x < v + r) - np.sum(x <= v - r)) for v, r in zip(x, reach))
+    assert {m: n for m, n in found} == expected
