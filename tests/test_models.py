@@ -88,6 +88,14 @@ def test_forest_importance(spark, sf001):
     assert "failed_attempts" in {r["feature"] for r in rows if r["rank"] <= 5}
 
 
+def test_chosen_rows_come_once_and_are_picked_before_any_shuffle(spark, tmp_path):
+    spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), ("c", 3)], "transaction_id string, v int").write.parquet(f"{tmp_path}/card_txns.parquet")
+    rows = models.rows_of(spark, str(tmp_path), spark.createDataFrame([("a",), ("c",)], "transaction_id string"))
+    assert sorted(map(tuple, rows.collect())) == [("a", 1), ("c", 3)]
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Join LeftSemi")
+
+
 def test_importance_by_group_of_a_saved_model(spark, sf001, monkeypatch):
     base = sf001.replace("sf0.01", "sf0.001")
     monkeypatch.setattr(models, "BOOSTED", BoostingSettings(rounds=3, step=0.1))  # 3 trees are enough here
