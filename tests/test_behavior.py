@@ -59,3 +59,9 @@ def test_rapid_sequences_cross_days(spark):
         ("a", "31 22:30:00", "02 00:30:00", 27, 2.7, 1, 13),
         ("c", "01 09:00:00", "01 09:00:00", 2, 0.0, 0, 2),
     ]
+
+
+def test_transactions_are_parsed_once(spark, sf001):
+    """All histories are read from the stored events, not from the transaction table again."""
+    plan = behavior.customer_behavior_features(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "transaction_date" not in plan

@@ -68,3 +68,13 @@ def test_narrow_types(spark):
     assert rows[2]["transaction_date"] is None and rows[2]["customer_age"] is None
     with pytest.raises(Exception):
         checks.narrow_types(spark.createDataFrame([(300,)], "hour_of_day int")).collect()
+
+
+def test_only_repeated_rows_are_shuffled_to_drop_repeats(spark, tmp_path, monkeypatch):
+    rows = [("a", 1), ("b", 2), ("a", 1), ("c", 3), (None, 4), (None, 4)]
+    spark.createDataFrame(rows, "transaction_id string, v int").write.parquet(f"{tmp_path}/card_txns.parquet")
+    found = tables.unique_transactions(spark, str(tmp_path))
+    assert sorted(map(str, found.collect())) == sorted(map(str, tables.transactions(spark, str(tmp_path)).collect()))
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(tables, "REPEATED_KEYS", 0)
+    assert tables.unique_transactions(spark, str(tmp_path)).count() == 4
