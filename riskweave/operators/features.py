@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.config import CATEGORY_COLUMNS
+from riskweave.config import CATEGORY_COLUMNS, RAW_FEATURES
 from riskweave.ml.features import ENGINEERED, LAYOUTS, FeatureEncoder, add_engineered, category_levels, layout_names
 from riskweave.operators import sqltext
-from riskweave.sources.tables import transactions
+from riskweave.sources.tables import raw_transactions, transactions, unique_transactions
 
 
 def engineer_features(spark: SparkSession, base: str) -> DataFrame:
@@ -27,7 +27,7 @@ def simplified_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _encoded(spark: SparkSession, base: str, layout: str) -> tuple[DataFrame, list[str]]:
-    df = transactions(spark, base)
+    df = unique_transactions(spark, base, "transaction_id", *RAW_FEATURES)
     model = FeatureEncoder(layout=layout).fit(df)
     return model.transform_array(df).select("transaction_id", "features"), model.feature_names()
 
@@ -44,7 +44,7 @@ def encode_tree_features(spark: SparkSession, base: str) -> DataFrame:
 
 def encoded_feature_names(spark: SparkSession, base: str, layouts=tuple(LAYOUTS)) -> DataFrame:
     """The name of every position of each layout's vector: (layout, position, feature)."""
-    levels = category_levels(transactions(spark, base), CATEGORY_COLUMNS)
+    levels = category_levels(raw_transactions(spark, base), CATEGORY_COLUMNS)
     named = [(layout, i, name) for layout in layouts for i, name in enumerate(layout_names(layout, levels))]
     return spark.createDataFrame(named, "layout string, position int, feature string")
 
