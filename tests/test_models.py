@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from riskweave.ml import explain, isolation, models
 from riskweave.ml.boosting import BoostingSettings
+from riskweave.operators import sampling
 from riskweave.operators.evaluation import ranking_areas
 from riskweave.plans import published, suites
 
@@ -115,3 +116,16 @@ def test_production_model_comes_with_the_rows_of_its_training(spark, monkeypatch
     monkeypatch.setattr(models, "load_meta", lambda *_: {"feature_names": []})
     found = models.production_model(spark, "no such folder")[2]
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_splits_by_their_ends_are_those_by_rank(spark):
+    rows = spark.range(700).selectExpr("cast(id as string) transaction_id", "cast(id % 9 = 0 as int) is_fraud").union(spark.createDataFrame([("x", 2)], "transaction_id string, is_fraud int"))
+    by_rank = {r["transaction_id"]: r["split"] for r in sampling.assign_splits(rows).collect()}
+    by_end = {r["transaction_id"]: r["split"] for r in rows.withColumn("split", sampling.split_of_rows(rows)).collect()}
+    assert by_end == by_rank and set(by_rank.values()) == {"train", "validation", "test"}
+
+
+def test_isolation_forest_keeps_no_vectors_in_memory(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda *_: pytest.fail("vectors of the whole table were kept"))
+    scores = isolation.train_isolation_job(spark, sf001.replace("sf0.01", "sf0.001"), str(tmp_path), n_trees=5)
+    assert scores.where("fraud_probability between 0 and 1").count() == scores.count() > 0
