@@ -27,9 +27,8 @@ def simplified_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _encoded(spark: SparkSession, base: str, layout: str) -> tuple[DataFrame, list[str]]:
-    df = unique_transactions(spark, base, "transaction_id", *RAW_FEATURES)
-    model = FeatureEncoder(layout=layout).fit(df)
-    return model.transform_array(df).select("transaction_id", "features"), model.feature_names()
+    model = FeatureEncoder(layout=layout).fit(unique_transactions(spark, base, "transaction_id", *RAW_FEATURES))
+    return model.transform_array(transactions(spark, base)).select("transaction_id", "features"), model.feature_names()
 
 
 def encode_linear_features(spark: SparkSession, base: str) -> DataFrame:
