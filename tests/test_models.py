@@ -125,6 +125,13 @@ def test_splits_by_their_ends_are_those_by_rank(spark):
     assert by_end == by_rank and set(by_rank.values()) == {"train", "validation", "test"}
 
 
+def test_splits_are_found_without_ranking_every_row(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "rank_rows", lambda *_, **__: pytest.fail("the whole table was ranked"))
+    rows = spark.range(100).selectExpr("cast(id as string) transaction_id", "cast(id % 2 as int) is_fraud")
+    sizes = {r["split"]: r["count"] for r in rows.groupBy(sampling.split_of_rows(rows).alias("split")).count().collect()}
+    assert sizes == {"test": 16, "validation": 12, "train": 72}
+
+
 def test_isolation_forest_keeps_no_vectors_in_memory(spark, sf001, tmp_path, monkeypatch):
     monkeypatch.setattr(type(spark.range(1)), "persist", lambda *_: pytest.fail("vectors of the whole table were kept"))
     scores = isolation.train_isolation_job(spark, sf001.replace("sf0.01", "sf0.001"), str(tmp_path), n_trees=5)
