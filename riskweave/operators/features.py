@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.config import CATEGORY_COLUMNS, RAW_FEATURES
-from riskweave.ml.features import ENGINEERED, LAYOUTS, FeatureEncoder, add_engineered, category_levels, layout_names
+from riskweave.ml.features import ENGINEERED, LAYOUTS, FeatureEncoder, FeatureEncoderModel, add_engineered, category_levels, layout_names
 from riskweave.operators import sqltext
 from riskweave.sources.tables import raw_transactions, transactions, unique_transactions
 
@@ -26,19 +26,33 @@ def simplified_features(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def _encoded(spark: SparkSession, base: str, layout: str) -> tuple[DataFrame, list[str]]:
-    model = FeatureEncoder(layout=layout).fit(unique_transactions(spark, base, "transaction_id", *RAW_FEATURES))
-    return model.transform_array(transactions(spark, base)).select("transaction_id", "features"), model.feature_names()
+#: Each transaction once, and a linear encoder fitted on them: what the vectors of every layout are made from.
+Prepared = tuple[DataFrame, FeatureEncoderModel]
 
 
-def encode_linear_features(spark: SparkSession, base: str) -> DataFrame:
+def prepare_encoding(spark: SparkSession, base: str) -> Prepared:
+    """Find repeated transactions and fit the statistics once, to encode several layouts."""
+    rows = unique_transactions(spark, base, "transaction_id", *RAW_FEATURES)
+    return rows, FeatureEncoder(layout="linear").fit(rows)
+
+
+def _encoded(spark: SparkSession, base: str, layout: str, prepared: Prepared | None = None) -> tuple[DataFrame, list[str]]:
+    if prepared:
+        rows, model = prepared[0], prepared[1].for_layout(layout)
+    else:
+        model = FeatureEncoder(layout=layout).fit(unique_transactions(spark, base, "transaction_id", *RAW_FEATURES))
+        rows = transactions(spark, base)
+    return model.transform_array(rows).select("transaction_id", "features"), model.feature_names()
+
+
+def encode_linear_features(spark: SparkSession, base: str, prepared: Prepared | None = None) -> DataFrame:
     """The logistic model's design vector (scaled numerics, indicators, flags) per transaction."""
-    return _encoded(spark, base, "linear")[0]
+    return _encoded(spark, base, "linear", prepared)[0]
 
 
-def encode_tree_features(spark: SparkSession, base: str) -> DataFrame:
+def encode_tree_features(spark: SparkSession, base: str, prepared: Prepared | None = None) -> DataFrame:
     """The production boosted model's design vector (indicators, flags, raw numerics) per transaction."""
-    return _encoded(spark, base, "tree")[0]
+    return _encoded(spark, base, "tree", prepared)[0]
 
 
 def encoded_feature_names(spark: SparkSession, base: str, layouts=tuple(LAYOUTS)) -> DataFrame:

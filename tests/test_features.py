@@ -127,6 +127,23 @@ def test_names_match_the_encoded_vectors(spark, odd):
         assert len(row.features) == len(names[layout]) and set_country == [f"country_{row.country.strip().lower()}"]
 
 
+def test_repeats_are_looked_up_once_for_all_layouts(spark, sf001, monkeypatch):
+    looked_up, find = [], features.unique_transactions
+    monkeypatch.setattr(features, "unique_transactions", lambda *args: looked_up.append(args) or find(*args))
+    published.encoded_feature_names(spark, sf001.replace("sf0.01", "sf0.001"))
+    assert len(looked_up) == 1
+
+
+def test_statistics_of_the_linear_layout_serve_the_others(spark):
+    rows = _rows(spark, [None])
+    linear = FeatureEncoder(layout="linear").fit(rows)
+    vectors = lambda model: [r["features"] for r in model.transform_array(rows).orderBy("transaction_amount").collect()]
+    for layout in ("tree", "tree_v1"):
+        own = FeatureEncoder(layout=layout, treeMissing=-1.0).fit(rows)
+        shared = linear.for_layout(layout, -1.0)
+        assert vectors(shared) == vectors(own) and shared.feature_names() == own.feature_names()
+
+
 def test_nan_counts_as_missing(spark):
     """One NaN leaves the scaled values of all other rows as they were; invented rows."""
     columns = [*FeatureEncoder(layout="linear").fit(_rows(spark, [None])).fitted["mean"]]
