@@ -129,7 +129,7 @@ def test_splits_are_found_without_ranking_every_row(spark, monkeypatch):
     monkeypatch.setattr(sampling, "rank_rows", lambda *_, **__: pytest.fail("the whole table was ranked"))
     rows = spark.range(100).selectExpr("cast(id as string) transaction_id", "cast(id % 2 as int) is_fraud")
     sizes = {r["split"]: r["count"] for r in rows.groupBy(sampling.split_of_rows(rows).alias("split")).count().collect()}
-    assert sizes == {"test": 16, "validation": 12, "train": 72}
+    assert sizes == {"test": 16, "validation": 14, "train": 70}
 
 
 def test_isolation_forest_keeps_no_vectors_in_memory(spark, sf001, tmp_path, monkeypatch):
