@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from riskweave.ml import explain, isolation, models
 from riskweave.ml.boosting import BoostingSettings
+from riskweave.ml.features import FeatureEncoder
 from riskweave.operators import sampling
 from riskweave.operators.evaluation import ranking_areas
 from riskweave.plans import published, suites
@@ -132,6 +133,14 @@ def test_splits_are_found_without_ranking_every_row(spark, monkeypatch):
     assert sizes == {"test": 16, "validation": 14, "train": 70}
 
 
+def test_fits_use_statistics_taken_before(spark, sf001, monkeypatch):
+    train = spark.read.parquet(f"{sf001.replace('sf0.01', 'sf0.001')}/card_txns.parquet")
+    encoder = FeatureEncoder(layout="linear").fit(train)
+    monkeypatch.setattr(FeatureEncoder, "_fit", lambda *_: pytest.fail("the statistics were taken again"))
+    names = models.fit_boosted(train, "tree", BoostingSettings(rounds=1, step=0.1), encoder=encoder)[1]
+    assert names == encoder.for_layout("tree").feature_names()
+
+
 def test_isolation_forest_keeps_no_vectors_in_memory(spark, sf001, tmp_path, monkeypatch):
     monkeypatch.setattr(type(spark.range(1)), "persist", lambda *_: pytest.fail("vectors of the whole table were kept"))
     scores = isolation.train_isolation_job(spark, sf001.replace("sf0.01", "sf0.001"), str(tmp_path), n_trees=5)
